@@ -9,6 +9,7 @@ among.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -152,7 +153,8 @@ def train_final_model(spark: SparkSession, data_dir: str) -> DataFrame:
     wf = workflow(spark, data_dir)
     result = wf.tuned()
     paths = _final_paths(spark)
-    result.model.write().save(paths["model"])
+    text_model = PipelineModel(list(wf.term_stages.stages) + list(result.model.stages))
+    text_model.write().save(paths["model"])
     pred = write_table(
         wf.tuned_predictions().select(*PREDICTION_COLUMNS), paths["predictions"]
     )
@@ -184,7 +186,8 @@ def final_model(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, list
     if key not in _FINAL_MODELS:
         train_final_model(spark, data_dir)
     model = PipelineModel.load(_FINAL_MODELS[key])
-    return model, list(model.stages[0].labels)
+    labels = next(s.labels for s in model.stages if isinstance(s, StringIndexerModel))
+    return model, list(labels)
 
 
 def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
