@@ -9,6 +9,7 @@ from slant.operators import audit
 from slant.operators.prepare import combine_text as _combine_text
 from slant.operators.prepare import labelled_rows
 from slant.plans.workflow import workflow
+from slant.plans.sql_fragments import PREPARED as _PREPARED
 from slant.session import new_path, write_table
 from slant.sources.tables import read_table
 
@@ -131,3 +132,92 @@ def validate_article_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_rows(workflow(spark, data_dir).prepared)
+
+
+# -- reference SQL (DuckDB, tables as views under their names) ----------------
+
+DATASET_SHAPE_SQL = """
+SELECT count(*)::BIGINT AS n_rows,
+       (SELECT count(*) FROM information_schema.columns WHERE table_name = 'news_articles')::INTEGER AS n_columns
+FROM news_articles
+"""
+
+NULL_COUNTS_SQL = """
+SELECT 'leaning' AS column_name, count(*) FILTER (WHERE leaning IS NULL)::BIGINT AS null_count FROM news_articles
+UNION ALL SELECT 'clean_title', count(*) FILTER (WHERE clean_title IS NULL) FROM news_articles
+UNION ALL SELECT 'clean_content', count(*) FILTER (WHERE clean_content IS NULL) FROM news_articles
+"""
+
+CLASS_DISTRIBUTION_SQL = "SELECT leaning, count(*)::BIGINT AS count FROM news_articles GROUP BY leaning"
+
+BLANK_TEXT_ROWS_SQL = """
+SELECT article_id, source, leaning, clean_title, clean_content FROM news_articles
+WHERE trim(clean_title, ' ') = '' OR trim(clean_content, ' ') = ''
+"""
+
+COMBINE_TEXT_SQL = """
+SELECT article_id, source, leaning, trim(lower(concat_ws(' ', clean_title, clean_content)), ' ') AS text
+FROM news_articles
+"""
+
+PREPARE_ARTICLE_TEXT_SQL = f"WITH {_PREPARED} SELECT article_id, source, leaning, text FROM prepared"
+
+TEXT_PREVIEW_SQL = r"""
+SELECT article_id, source, leaning,
+       substr(regexp_replace(content, '[\r\n]+', ' ', 'g'), 1, 500) AS content_preview,
+       substr(regexp_replace(clean_content, '[\r\n]+', ' ', 'g'), 1, 500) AS clean_content_preview
+FROM news_articles
+"""
+
+HEAD_ROWS_SQL = (
+    f"WITH {_PREPARED} "
+    + r"""SELECT article_id, leaning, substr(regexp_replace(text, '[\r\n]+', ' ', 'g'), 1, 250) AS text_preview
+FROM prepared ORDER BY article_id, text LIMIT 5"""
+)
+
+RANKED_CLASS_DISTRIBUTION_SQL = f"""WITH {_PREPARED}
+SELECT (row_number() OVER (ORDER BY count DESC, leaning ASC NULLS LAST))::INTEGER AS rank, leaning, count
+FROM (SELECT leaning, count(*)::BIGINT AS count FROM prepared GROUP BY leaning)
+"""
+
+PUBLISHER_CLASS_DISTRIBUTION_SQL = """
+SELECT source, leaning, count, source_rows, count / source_rows AS share FROM (
+  SELECT source, leaning, count(*)::BIGINT AS count,
+         (sum(count(*)) OVER (PARTITION BY source))::BIGINT AS source_rows
+  FROM news_articles GROUP BY source, leaning
+)
+"""
+
+AUDIT_RAW_ARTICLES_SQL = """
+SELECT count(*)::BIGINT AS n_rows,
+  (SELECT count(*) FROM information_schema.columns WHERE table_name = 'news_articles')::INTEGER AS n_columns,
+  count(*) FILTER (WHERE leaning IS NULL)::BIGINT AS null_leaning,
+  count(*) FILTER (WHERE clean_title IS NULL)::BIGINT AS null_clean_title,
+  count(*) FILTER (WHERE clean_content IS NULL)::BIGINT AS null_clean_content,
+  count(*) FILTER (WHERE trim(clean_title, ' ') = '' OR trim(clean_content, ' ') = '')::BIGINT AS blank_text_rows,
+  count(DISTINCT article_id)::BIGINT AS distinct_article_ids,
+  (count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM news_articles)))::BIGINT AS repeated_rows
+FROM news_articles
+"""
+
+QUARANTINE_INVALID_ARTICLES_SQL = """
+SELECT article_id, source, leaning,
+  CASE WHEN leaning IS NULL THEN 'null_label' ELSE 'empty_text' END AS reason
+FROM news_articles
+WHERE leaning IS NULL OR trim(lower(concat_ws(' ', clean_title, clean_content)), ' ') = ''
+"""
+
+VALIDATE_ARTICLE_SCHEMA_SQL = """
+WITH required(pos, column_name, expected_type) AS (VALUES
+  (1, 'article_id', 'bigint'), (2, 'source', 'string'), (3, 'leaning', 'string'),
+  (4, 'clean_title', 'string'), (5, 'clean_content', 'string')),
+actual AS (
+  SELECT column_name, CASE data_type
+    WHEN 'BIGINT' THEN 'bigint' WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int'
+    WHEN 'DOUBLE' THEN 'double' WHEN 'BOOLEAN' THEN 'boolean'
+    WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' ELSE lower(data_type) END AS actual_type
+  FROM information_schema.columns WHERE table_name = 'news_articles'
+)
+SELECT r.column_name, r.expected_type, a.actual_type, coalesce(a.actual_type = r.expected_type, false) AS ok
+FROM required r LEFT JOIN actual a USING (column_name) ORDER BY r.pos
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from slant.operators import evaluation as ev
 from slant.operators.labels import index_to_name
+from slant.plans import sql_fragments as sq
 from slant.plans.workflow import workflow
 from slant.session import new_path, write_table
 from slant.sources.tables import read_table
@@ -143,3 +144,32 @@ def run_experiment_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     best = Window.orderBy(F.desc("weighted_f1"), F.asc("run_id"))
     log = log.withColumn("is_best", F.row_number().over(best) == 1)
     return write_table(log, new_path(spark, "experiment_log"))
+
+
+# -- reference SQL (DuckDB, tables as views under their names) ----------------
+
+
+def _sweep_branch(ratio: float) -> str:
+    return f"""SELECT {ratio!r}::DOUBLE AS ratio, * FROM (
+  WITH {sq.naive_bayes_ctes(ratio=ratio)},
+  cc AS (SELECT label, prediction, count(*) AS n FROM nb_pred GROUP BY label, prediction),
+  per AS (
+    SELECT c, sum(sup) AS support, sum(pr) AS predicted, sum(tp) AS tp FROM (
+      SELECT label AS c, n AS sup, 0 AS pr, CASE WHEN label = prediction THEN n ELSE 0 END AS tp FROM cc
+      UNION ALL SELECT prediction, 0, n, 0 FROM cc
+    ) GROUP BY c
+  ),
+  st AS (
+    SELECT *, CASE WHEN predicted = 0 THEN 0.0 ELSE tp / predicted END AS p,
+              CASE WHEN support = 0 THEN 0.0 ELSE tp / support END AS r FROM per
+  ),
+  st2 AS (SELECT *, CASE WHEN p + r = 0 THEN 0.0 ELSE 2 * p * r / (p + r) END AS f1 FROM st)
+  SELECT (SELECT count(*) FROM split WHERE split = 'train')::BIGINT AS n_train,
+    sum(support)::BIGINT AS n_test, sum(tp) / sum(support) AS accuracy,
+    sum(support * f1) / sum(support) AS weighted_f1, sum(support * p) / sum(support) AS weighted_precision,
+    sum(support * r) / sum(support) AS weighted_recall
+  FROM st2 WHERE support > 0
+)"""
+
+
+SPLIT_RATIO_SWEEP_SQL = "\nUNION ALL\n".join(_sweep_branch(r) for r in SWEEP_RATIOS)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slant.operators import features as feat
+from slant.plans import sql_fragments as sq
 from slant.plans.workflow import workflow
 
 # Relative standard deviation asked of HyperLogLog++ distinct counts; the
@@ -181,3 +182,76 @@ def approx_distinct_articles_per_source(spark: SparkSession, data_dir: str) -> D
         F.count(F.lit(1)).alias("n_rows"),
         F.approx_count_distinct("article_id", DISTINCT_RSD).cast("long").alias("approx_articles"),
     )
+
+
+# -- reference SQL (DuckDB, tables as views under their names) ----------------
+
+_PREP_TOKENS = f"""WITH {sq.PREPARED}, {sq.STOPS},
+ptok AS (
+  SELECT row_number() OVER () AS rid, article_id, leaning, words, {sq.filtered_expr('words')} AS filtered_words
+  FROM (SELECT *, {sq.words_expr('text')} AS words FROM prepared), stops
+)"""
+
+TOKENIZE_SQL = f"{_PREP_TOKENS} SELECT article_id, words FROM ptok"
+
+REMOVE_STOP_WORDS_SQL = f"{_PREP_TOKENS} SELECT article_id, filtered_words FROM ptok"
+
+HASHING_TF_SQL = f"""{_PREP_TOKENS},
+tok AS (SELECT rid, article_id, unnest(filtered_words) AS token FROM ptok),
+{sq.buckets_cte('tok')}
+SELECT t.article_id, b.bucket, count(*)::DOUBLE AS count
+FROM tok t JOIN buckets b USING (token) GROUP BY t.rid, t.article_id, b.bucket
+"""
+
+_NB = f"WITH {sq.naive_bayes_ctes()}"
+
+IDF_WEIGHTS_SQL = f"{_NB} SELECT bucket, doc_freq, idf FROM idf"
+
+TFIDF_FEATURES_SQL = f"{_NB} SELECT s.article_id, s.split, t.bucket, t.value FROM tfidf t JOIN split s USING (rid)"
+
+_TRAIN_TOKENS = f"""WITH {sq.PREPARED}, {sq.split_cte()}, {sq.STOPS},
+ttok AS (
+  SELECT rid, leaning, unnest(fw) AS token FROM (
+    SELECT s.rid, s.leaning, {sq.filtered_expr(f"({sq.words_expr('s.text')})")} AS fw
+    FROM split s, stops WHERE s.split = 'train'
+  )
+)"""
+
+DOCUMENT_FREQUENCY_TOP_TERMS_SQL = f"""{_TRAIN_TOKENS},
+{sq.buckets_cte('ttok')},
+counts AS (
+  SELECT token, count(DISTINCT rid)::BIGINT AS doc_freq, count(*)::BIGINT AS total_count FROM ttok GROUP BY token
+)
+SELECT (row_number() OVER (ORDER BY doc_freq DESC, total_count DESC, token))::INTEGER AS rank,
+       c.token, c.doc_freq, c.total_count, b.bucket
+FROM counts c JOIN buckets b USING (token)
+ORDER BY doc_freq DESC, total_count DESC, token LIMIT 100
+"""
+
+HASH_COLLISION_REPORT_SQL = f"""{_TRAIN_TOKENS},
+{sq.buckets_cte('ttok')}
+SELECT bucket, count(*)::BIGINT AS n_tokens, list(token ORDER BY token) AS tokens
+FROM buckets GROUP BY bucket HAVING count(*) >= 2
+"""
+
+CLASS_TOP_TERMS_SQL = f"""{_NB},
+ttok AS (
+  SELECT s.leaning, t.token FROM tok t JOIN split s USING (rid) WHERE s.split = 'train'
+),
+occ AS (SELECT leaning, token, count(*)::BIGINT AS occurrences FROM ttok GROUP BY leaning, token),
+w AS (
+  SELECT o.leaning, o.token, o.occurrences, o.occurrences * i.idf AS weight
+  FROM occ o JOIN buckets b USING (token) JOIN idf i USING (bucket)
+)
+SELECT leaning, rank, token, occurrences, weight FROM (
+  SELECT *, (row_number() OVER (PARTITION BY leaning ORDER BY weight DESC, token))::INTEGER AS rank FROM w
+) WHERE rank <= 20
+"""
+
+TOKEN_COUNT_PROFILE_SQL = f"""{_PREP_TOKENS}
+SELECT leaning, count(*)::BIGINT AS n_rows,
+  sum(len(words))::BIGINT AS total_tokens, sum(len(filtered_words))::BIGINT AS total_filtered,
+  sum(len(words)) / count(*) AS mean_tokens, max(len(words))::BIGINT AS max_tokens,
+  CASE WHEN sum(len(words)) = 0 THEN 0.0 ELSE 1.0 - sum(len(filtered_words)) / sum(len(words)) END AS stop_share
+FROM ptok GROUP BY leaning
+"""

@@ -11,6 +11,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from slant.plans import sql_fragments as sq
 from slant.plans.models import final_model
 from slant.plans.workflow import workflow
 from slant.session import new_path, write_table
@@ -152,3 +153,62 @@ def upsert_scored_articles(
         .option("checkpointLocation", checkpoint)
     )
     return keyed.read()
+
+
+# -- reference SQL (DuckDB, tables as views under their names) ----------------
+
+INCOMING_KNOWN_ARTICLES_SQL = """
+SELECT d.article_id, d.ingested_at, k.labelled_rows, k.known_leanings
+FROM (SELECT DISTINCT article_id, ingested_at FROM incoming_articles) d
+JOIN (
+  SELECT article_id, count(*)::BIGINT AS labelled_rows,
+         coalesce(list(DISTINCT leaning ORDER BY leaning) FILTER (WHERE leaning IS NOT NULL), []::VARCHAR[]) AS known_leanings
+  FROM news_articles GROUP BY article_id
+) k USING (article_id)
+"""
+
+STREAM_DEDUP_INCOMING_SQL = "SELECT DISTINCT * FROM incoming_articles"
+
+INCOMING_ARRIVALS_PER_HOUR_SQL = """
+SELECT date_trunc('hour', ingested_at) AS window_start,
+       date_trunc('hour', ingested_at) + INTERVAL 1 HOUR AS window_end,
+       count(*)::BIGINT AS n_rows, count(DISTINCT (article_id, ingested_at))::BIGINT AS deliveries
+FROM incoming_articles GROUP BY 1, 2
+"""
+
+LATE_ARRIVAL_REPORT_SQL = """
+SELECT CAST(ingested_at AS DATE) AS day, count(*)::BIGINT AS deliveries,
+  count(*) FILTER (WHERE published_at < ingested_at - INTERVAL 24 HOUR)::BIGINT AS late,
+  count(*) FILTER (WHERE published_at IS NULL)::BIGINT AS no_published,
+  max(epoch_us(ingested_at) - epoch_us(published_at)) / 3600000000.0 AS max_delay_hours
+FROM (SELECT DISTINCT article_id, ingested_at, published_at FROM incoming_articles)
+GROUP BY 1
+"""
+
+_DELIVERY_TARGETS = (
+    "SELECT row_number() OVER () AS sid, article_id, ingested_at, text FROM ("
+    f"SELECT DISTINCT article_id, ingested_at, {sq.TEXT_EXPR} AS text FROM incoming_articles"
+    ") WHERE text <> ''"
+)
+
+_SCORED = f"""WITH {sq.naive_bayes_ctes(targets=_DELIVERY_TARGETS)},
+scored AS (
+  SELECT t.article_id, t.ingested_at, n.prediction, n.predicted_leaning, n.probability
+  FROM targets t JOIN nb_scores n USING (sid)
+)"""
+
+STREAM_SCORE_INCOMING_SQL = f"{_SCORED} SELECT * FROM scored"
+
+STREAM_PREDICTION_SHARE_BY_DAY_SQL = f"""{_SCORED}
+SELECT day, predicted_leaning, deliveries, deliveries / sum(deliveries) OVER (PARTITION BY day) AS share FROM (
+  SELECT CAST(ingested_at AS DATE) AS day, predicted_leaning, count(*)::BIGINT AS deliveries
+  FROM scored GROUP BY 1, 2
+)
+"""
+
+UPSERT_SCORED_ARTICLES_SQL = f"""{_SCORED}
+SELECT article_id, max(ingested_at) AS ingested_at, count(*)::BIGINT AS n_deliveries,
+  arg_max(prediction, ingested_at) AS prediction, arg_max(predicted_leaning, ingested_at) AS predicted_leaning,
+  arg_max(probability, ingested_at) AS probability
+FROM scored GROUP BY article_id
+"""

@@ -34,3 +34,13 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     inferred = read_csv(spark, path)
     rows = [(f.name, f.dataType.simpleString().lower()) for f in inferred.schema.fields]
     return spark.createDataFrame(rows, "column_name string, data_type string")
+
+
+# -- reference SQL (DuckDB, tables as views under their names) ----------------
+
+_STRING_COLUMNS = [f.name for f in NEWS_ARTICLES_SCHEMA.fields if f.dataType.simpleString() == "string"]
+
+CSV_INGEST_ROUNDTRIP_SQL = "SELECT " + ", ".join(
+    f"nullif({f.name}, '') AS {f.name}" if f.name in _STRING_COLUMNS else f.name
+    for f in NEWS_ARTICLES_SCHEMA.fields
+) + " FROM news_articles"

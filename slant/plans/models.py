@@ -17,6 +17,7 @@ from slant.operators import evaluation as ev
 from slant.operators import models
 from slant.operators.labels import label_mapping
 from slant.operators.prepare import labelled_rows
+from slant.plans import sql_fragments as sq
 from slant.plans.workflow import workflow
 from slant.session import new_path, write_table
 
@@ -192,3 +193,111 @@ def final_model(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, list
 
 def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_rows(workflow(spark, data_dir).prepared)
+
+
+# -- reference SQL (DuckDB, tables as views under their names) ----------------
+
+_NB = f"WITH {sq.naive_bayes_ctes()}"
+
+NAIVE_BAYES_MODEL_SQL = f"""{_NB}
+SELECT p.idx AS label_index, p.leaning, r.range::INTEGER AS bucket, p.log_prior,
+       ln((coalesce(scj.s, 0) + 1) / (p.s_c + 20000)) AS log_likelihood
+FROM nb_params p CROSS JOIN range(20000) r LEFT JOIN scj ON scj.idx = p.idx AND scj.bucket = r.range
+"""
+
+NAIVE_BAYES_PREDICTIONS_SQL = f"{_NB} SELECT article_id, leaning, label, prediction, predicted_leaning, probability FROM nb_pred"
+
+SCORE_UNLABELLED_ROWS_SQL = (
+    "WITH "
+    + sq.naive_bayes_ctes(
+        targets="SELECT row_number() OVER () AS sid, article_id, text FROM prepared WHERE leaning IS NULL"
+    )
+    + " SELECT t.article_id, n.prediction, n.predicted_leaning, n.probability FROM targets t JOIN nb_scores n USING (sid)"
+)
+
+CONFUSION_COUNTS_SQL = f"{_NB} SELECT label, prediction, count(*)::BIGINT AS count FROM nb_pred GROUP BY label, prediction"
+
+_STATS = f"""{_NB},
+cc AS (SELECT label, prediction, count(*) AS n FROM nb_pred GROUP BY label, prediction),
+per AS (
+  SELECT c, sum(sup)::BIGINT AS support, sum(pr)::BIGINT AS predicted, sum(tp)::BIGINT AS true_positives FROM (
+    SELECT label AS c, n AS sup, 0 AS pr, CASE WHEN label = prediction THEN n ELSE 0 END AS tp FROM cc
+    UNION ALL SELECT prediction, 0, n, 0 FROM cc
+  ) GROUP BY c
+),
+st AS (
+  SELECT *, CASE WHEN predicted = 0 THEN 0.0 ELSE true_positives / predicted END AS precision,
+            CASE WHEN support = 0 THEN 0.0 ELSE true_positives / support END AS recall
+  FROM per
+),
+st2 AS (
+  SELECT *, CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END AS f1 FROM st
+),
+mets AS (
+  SELECT sum(support)::BIGINT AS n_test, sum(true_positives) / sum(support) AS accuracy,
+    sum(support * f1) / sum(support) AS weighted_f1, sum(support * precision) / sum(support) AS weighted_precision,
+    sum(support * recall) / sum(support) AS weighted_recall
+  FROM st2 WHERE support > 0
+)"""
+
+ACCURACY_SQL = f"{_STATS} SELECT n_test, accuracy FROM mets"
+WEIGHTED_F1_SQL = f"{_STATS} SELECT weighted_f1 FROM mets"
+WEIGHTED_PRECISION_SQL = f"{_STATS} SELECT weighted_precision FROM mets"
+WEIGHTED_RECALL_SQL = f"{_STATS} SELECT weighted_recall FROM mets"
+
+PER_CLASS_METRICS_SQL = f"""{_STATS}
+SELECT c.idx AS label_index, c.leaning, coalesce(s.support, 0)::BIGINT AS support,
+  coalesce(s.predicted, 0)::BIGINT AS predicted, coalesce(s.true_positives, 0)::BIGINT AS true_positives,
+  coalesce(s.precision, 0.0) AS precision, coalesce(s.recall, 0.0) AS recall, coalesce(s.f1, 0.0) AS f1
+FROM classes c LEFT JOIN st2 s ON s.c = c.idx
+"""
+
+MISTAKE_DISTRIBUTION_SQL = f"""{_NB}
+SELECT leaning, mistake_count, ((20000 * mistake_count + total) // (2 * total)) / 100.0 AS mistake_percentage,
+       total AS total_mistakes
+FROM (
+  SELECT leaning, count(*)::BIGINT AS mistake_count, (sum(count(*)) OVER ())::BIGINT AS total
+  FROM nb_pred WHERE label <> prediction GROUP BY leaning
+)
+"""
+
+MISCLASSIFIED_ROWS_SQL = (
+    _NB
+    + r""" SELECT article_id, source, leaning, predicted_leaning, probability,
+       substr(regexp_replace(text, '[\r\n]+', ' ', 'g'), 1, 500) AS text_preview
+FROM nb_pred WHERE label <> prediction"""
+)
+
+ERROR_ANALYSIS_REPORT_SQL = f"""{_NB},
+per AS (
+  SELECT leaning, count(*)::BIGINT AS test_count, count(*) FILTER (WHERE label <> prediction)::BIGINT AS mistake_count
+  FROM nb_pred GROUP BY leaning
+),
+tot AS (SELECT *, sum(test_count) OVER () AS nt, sum(mistake_count) OVER () AS nm FROM per),
+pct AS (
+  SELECT leaning, test_count, ((20000 * test_count + nt) // (2 * nt)) / 100.0 AS test_percentage, mistake_count,
+    CASE WHEN nm = 0 THEN 0.0 ELSE ((20000 * mistake_count + nm) // (2 * nm)) / 100.0 END AS mistake_percentage
+  FROM tot
+)
+SELECT *, mistake_percentage > test_percentage AS over_represented FROM pct
+"""
+
+SOURCE_MISTAKE_RATES_SQL = f"""{_NB}
+SELECT source, test_rows, mistakes, error_rate,
+  (row_number() OVER (ORDER BY error_rate DESC, test_rows DESC, source ASC NULLS LAST))::INTEGER AS rank
+FROM (
+  SELECT source, count(*)::BIGINT AS test_rows, count(*) FILTER (WHERE label <> prediction)::BIGINT AS mistakes,
+         count(*) FILTER (WHERE label <> prediction) / count(*) AS error_rate
+  FROM nb_pred GROUP BY source
+)
+"""
+
+TOP_CONFIDENT_MISTAKES_SQL = f"""{_NB}
+SELECT (row_number() OVER (ORDER BY confidence DESC, article_id, text))::INTEGER AS rank,
+       article_id, leaning, predicted_leaning, confidence
+FROM (
+  SELECT article_id, leaning, predicted_leaning, probability[prediction::INTEGER + 1] AS confidence, text
+  FROM nb_pred WHERE label <> prediction
+)
+ORDER BY rank LIMIT 20
+"""

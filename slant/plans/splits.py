@@ -10,6 +10,8 @@ from slant.operators import weights
 from slant.operators.labels import label_mapping as _label_mapping
 from slant.operators.prepare import labelled_rows
 from slant.plans.workflow import workflow
+from slant.plans.sql_fragments import PREPARED as _PREPARED
+from slant.plans.sql_fragments import split_cte as _split_cte
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,3 +60,52 @@ def index_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     wf = workflow(spark, data_dir)
     return _label_mapping(spark, wf.labels, "leaning")
+
+
+# -- reference SQL (DuckDB, tables as views under their names) ----------------
+
+_SPLIT = f"WITH {_PREPARED}, {_split_cte(0.85, 42)}"
+
+TRAIN_TEST_SPLIT_SQL = f"{_SPLIT} SELECT article_id, leaning, text, u, split FROM split"
+
+SPLIT_SIZES_SQL = f"{_SPLIT} SELECT split, count(*)::BIGINT AS n_rows FROM split GROUP BY split"
+
+SPLIT_LEAKAGE_CHECK_SQL = f"""{_SPLIT}
+SELECT t.article_id, t.leaning, count(*)::BIGINT AS train_copies, bool_or(r.leaning = t.leaning) AS same_label
+FROM split t JOIN split r ON r.text = t.text AND r.split = 'train'
+WHERE t.split = 'test'
+GROUP BY t.rid, t.article_id, t.leaning
+"""
+
+TEST_DISTRIBUTION_SQL = f"""{_SPLIT}
+SELECT leaning, test_count, ((20000 * test_count + total) // (2 * total)) / 100.0 AS test_percentage FROM (
+  SELECT leaning, count(*)::BIGINT AS test_count, sum(count(*)) OVER ()::BIGINT AS total
+  FROM split WHERE split = 'test' GROUP BY leaning
+)
+"""
+
+CLASS_WEIGHTS_SQL = f"""{_SPLIT}
+SELECT leaning, train_count, sum(train_count) OVER () / (count(*) OVER () * train_count) AS class_weight FROM (
+  SELECT leaning, count(*)::BIGINT AS train_count FROM split WHERE split = 'train' GROUP BY leaning
+)
+"""
+
+ATTACH_CLASS_WEIGHTS_SQL = f"""{_SPLIT},
+w AS (
+  SELECT leaning, sum(n) OVER () / (count(*) OVER () * n) AS class_weight FROM (
+    SELECT leaning, count(*) AS n FROM split WHERE split = 'train' GROUP BY leaning
+  )
+)
+SELECT s.article_id, s.leaning, w.class_weight FROM split s JOIN w USING (leaning) WHERE s.split = 'train'
+"""
+
+_CLASSES = """classes AS (
+  SELECT leaning, (row_number() OVER (ORDER BY n DESC, leaning) - 1)::INTEGER AS idx
+  FROM (SELECT leaning, count(*) AS n FROM split WHERE split = 'train' GROUP BY leaning)
+)"""
+
+INDEX_LABELS_SQL = f"""{_SPLIT}, {_CLASSES}
+SELECT s.article_id, s.leaning, s.split, c.idx::DOUBLE AS label FROM split s JOIN classes c USING (leaning)
+"""
+
+LABEL_MAPPING_SQL = f"{_SPLIT}, {_CLASSES} SELECT idx AS label_index, leaning FROM classes"

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slant.functions.text import combined_text
@@ -11,6 +11,12 @@ from slant.operators.models import scored
 
 DELIVERY_KEY = ["article_id", "ingested_at"]
 LATE_AFTER_HOURS = 24
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_day(ts: str) -> Column:
+    """Calendar day of an instant in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
 def with_text(deliveries: DataFrame) -> DataFrame:
@@ -71,7 +77,7 @@ def daily_lateness(deliveries: DataFrame) -> DataFrame:
     late = F.col("published_at") < F.col("ingested_at") - F.expr(f"INTERVAL {LATE_AFTER_HOURS} HOURS")
     return (
         distinct_deliveries(deliveries)
-        .groupBy(F.to_date("ingested_at").alias("day"))
+        .groupBy(utc_day("ingested_at").alias("day"))
         .agg(
             F.count(F.lit(1)).alias("deliveries"),
             F.count_if(F.coalesce(late, F.lit(False))).alias("late"),
@@ -83,5 +89,5 @@ def daily_lateness(deliveries: DataFrame) -> DataFrame:
 
 def daily_prediction_counts(scored_deliveries: DataFrame) -> DataFrame:
     return scored_deliveries.groupBy(
-        F.to_date("ingested_at").alias("day"), "predicted_leaning"
+        utc_day("ingested_at").alias("day"), "predicted_leaning"
     ).agg(F.count(F.lit(1)).alias("deliveries"))
