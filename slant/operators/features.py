@@ -73,23 +73,29 @@ def vector_entries(df: DataFrame, vector: str, keep: Sequence[str], index: str =
     return df.select(*keep, F.inline(F.arrays_zip(idx.alias(index), u["values"].alias(value))))
 
 
-def idf_table(spark: SparkSession, model: IDFModel) -> DataFrame:
-    """``(bucket, doc_freq, idf)`` for every bucket of a fitted IDF model.
+def idf_table(spark: SparkSession, train: DataFrame, model: IDFModel, vector: str = "raw_features") -> DataFrame:
+    """``(bucket, doc_freq, idf)`` for every bucket, computed on the executors.
 
-    The model holds ``num_features`` values on the driver by construction;
-    this exposes exactly those values, so reports agree with the model.
+    Document frequencies are counted from the training rows' stored entries
+    (one grouped count, combined map-side), every bucket of the hash width
+    comes from ``range``, and ``idf = ln((m + 1) / (doc_freq + 1))`` with the
+    model's own document count ``m`` -- the formula the fitted model uses.
     """
-    import pandas as pd
-
-    idf = model.idf.toArray()
-    pdf = pd.DataFrame(
-        {
-            "bucket": range(len(idf)),
-            "doc_freq": [int(v) for v in model.docFreq],
-            "idf": idf,
-        }
-    ).astype({"bucket": "int32", "doc_freq": "int64", "idf": "float64"})
-    return spark.createDataFrame(pdf, "bucket int, doc_freq bigint, idf double")
+    m = float(model.numDocs)
+    width = len(model.idf)
+    doc_freq = (
+        vector_entries(train, vector, [], "bucket", "value")
+        .filter(F.col("value") != 0)
+        .groupBy("bucket")
+        .agg(F.count(F.lit(1)).alias("doc_freq"))
+    )
+    buckets = spark.range(width).select(F.col("id").cast("int").alias("bucket"))
+    df_col = F.coalesce(F.col("doc_freq"), F.lit(0)).cast("long")
+    return buckets.join(doc_freq, "bucket", "left").select(
+        "bucket",
+        df_col.alias("doc_freq"),
+        F.log((F.lit(m) + 1.0) / (df_col + 1.0)).alias("idf"),
+    )
 
 
 def bucket_of_terms(spark: SparkSession, terms: DataFrame, term: str, num_features: int) -> DataFrame:

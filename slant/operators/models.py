@@ -22,7 +22,7 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import IDF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slant.operators.labels import index_to_name, label_indexer
@@ -72,29 +72,65 @@ def scored(
     return out.select(*cols)
 
 
-def naive_bayes_parameters(spark: SparkSession, model: NaiveBayesModel, labels: list[str]) -> DataFrame:
-    """``(label_index, leaning, bucket, log_prior, log_likelihood)`` for every class and bucket.
-
-    These are the fitted model's own K x num_features values (held on the
-    driver by MLlib); the table is their long form.
+def naive_bayes_parameters(
+    spark: SparkSession,
+    train: DataFrame,
+    labels: list[str],
+    num_features: int,
+    smoothing: float = 1.0,
+    features: str = "features",
+    label: str = "label",
+    name: str = "leaning",
+) -> DataFrame:
+    """``(label_index, leaning, bucket, log_prior, log_likelihood)`` for every
+    class and bucket, from the sufficient statistics the model is fitted on.
+
+    Per-class feature sums come from one grouped sum over the training rows'
+    stored entries; the K x num_features grid comes from ``range`` on the
+    executors, so nothing of model size passes through the driver.
+    ``log_prior = ln((n_c + s) / (m + K s))``,
+    ``log_likelihood = ln((S_cb + s) / (S_c + num_features * s))``.
     """
-    import numpy as np
-    import pandas as pd
-
-    theta = model.theta.toArray()
-    pi = model.pi.toArray()
-    k, f = theta.shape
-    pdf = pd.DataFrame(
-        {
-            "label_index": np.repeat(np.arange(k, dtype="int32"), f),
-            "leaning": np.repeat(np.array(labels[:k], dtype=object), f),
-            "bucket": np.tile(np.arange(f, dtype="int32"), k),
-            "log_prior": np.repeat(pi, f),
-            "log_likelihood": theta.reshape(-1),
-        }
+    from slant.operators.features import vector_entries
+
+    k, f, s = len(labels), int(num_features), float(smoothing)
+    entries = vector_entries(train, features, [label], "bucket", "value")
+    s_cb = entries.groupBy(F.col(label).cast("int").alias("label_index"), "bucket").agg(
+        F.sum("value").alias("s_cb")
+    )
+    per_class = train.groupBy(F.col(label).cast("int").alias("label_index")).agg(
+        F.count(F.lit(1)).alias("n_c")
+    )
+    s_c = s_cb.groupBy("label_index").agg(F.sum("s_cb").alias("s_c"))
+    names = F.array(*[F.lit(v) for v in labels])
+    classes = (
+        spark.range(k)
+        .select(F.col("id").cast("int").alias("label_index"))
+        .join(per_class, "label_index", "left")
+        .join(s_c, "label_index", "left")
+        .select(
+            "label_index",
+            F.element_at(names, F.col("label_index") + 1).alias(name),
+            F.coalesce("n_c", F.lit(0)).alias("n_c"),
+            F.coalesce("s_c", F.lit(0.0)).alias("s_c"),
+        )
+    )
+    m = F.sum("n_c").over(Window.partitionBy())
+    classes = classes.withColumn("log_prior", F.log((F.col("n_c") + s) / (m + k * s)))
+    grid = spark.range(k * f).select(
+        (F.col("id") / f).cast("int").alias("label_index"),
+        (F.col("id") % f).cast("int").alias("bucket"),
     )
-    return spark.createDataFrame(
-        pdf, "label_index int, leaning string, bucket int, log_prior double, log_likelihood double"
+    return (
+        grid.join(F.broadcast(classes), "label_index")
+        .join(s_cb, ["label_index", "bucket"], "left")
+        .select(
+            "label_index",
+            name,
+            "bucket",
+            "log_prior",
+            F.log((F.coalesce("s_cb", F.lit(0.0)) + s) / (F.col("s_c") + f * s)).alias("log_likelihood"),
+        )
     )
 
 

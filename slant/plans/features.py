@@ -36,7 +36,7 @@ def hashing_tf(spark: SparkSession, data_dir: str) -> DataFrame:
 def idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Document frequency and IDF of every bucket, from training rows."""
     wf = workflow(spark, data_dir)
-    return feat.idf_table(spark, wf.idf_model)
+    return feat.idf_table(spark, wf.train, wf.idf_model)
 
 
 def tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +102,7 @@ def class_top_terms(spark: SparkSession, data_dir: str, n: int = 20) -> DataFram
         .agg(F.count(F.lit(1)).alias("occurrences"))
     )
     buckets = feat.bucket_of_terms(spark, occ.select("token").distinct(), "token", wf.num_features)
-    idf = feat.idf_table(spark, wf.idf_model).select("bucket", "idf")
+    idf = feat.idf_table(spark, wf.train, wf.idf_model).select("bucket", "idf")
     weighted = (
         occ.join(buckets, "token")
         .join(F.broadcast(idf), "bucket")

@@ -28,7 +28,7 @@ LR_COLUMNS = ("article_id", "leaning", "label", "prediction", "probability")
 def naive_bayes_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class log priors and per-bucket log likelihoods of the fitted model."""
     wf = workflow(spark, data_dir)
-    return models.naive_bayes_parameters(spark, wf.nb_model, wf.labels)
+    return models.naive_bayes_parameters(spark, wf.train_features, wf.labels, wf.num_features)
 
 
 def naive_bayes_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

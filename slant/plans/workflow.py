@@ -28,6 +28,7 @@ from slant.operators import features as feat
 from slant.operators import models, split, weights
 from slant.operators.labels import fit_label_index
 from slant.operators.prepare import labelled_rows, prepare_text
+from slant.session import spread
 from slant.sources.tables import read_table
 
 _LOCK = threading.Lock()
@@ -101,7 +102,7 @@ class ArticleWorkflow:
     @cached_property
     def prepared(self) -> DataFrame:
         """Prepared rows: article_id, source, label, text (empty text dropped)."""
-        return prepare_text(self.news, keep=("article_id", "source", self.label))
+        return spread(prepare_text(self.news, keep=("article_id", "source", self.label)))
 
     @cached_property
     def keyed(self) -> DataFrame:

@@ -52,3 +52,18 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least ``min_partitions`` partitions (default: the
+    cluster's parallelism) when the scan gave fewer.
+
+    Large inputs already arrive in many file splits and pass through
+    unchanged.  A few large row groups would otherwise leave tokenizing and
+    hashing to a handful of tasks; they are then redistributed round-robin,
+    which cannot skew whatever the key distribution.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
