@@ -94,25 +94,37 @@ def audit_articles(
 ) -> DataFrame:
     """One-row audit: size, label and text NULLs, blank rows, keys and repeats.
 
-    The table is grouped once on all of its columns (NULLs group together),
-    which both finds repeated rows and shrinks runs of copies map-side; every
-    figure is then one aggregate over those groups, weighted by their size.
-    Counts are exact: an audit must not guess.
+    Repeated rows are found by grouping on a SHA-256 digest of the whole row
+    (a JSON rendering that keeps NULLs, full double precision and
+    microseconds) together with the key, so the shuffle moves a few dozen
+    bytes per row instead of every column, and runs of copies are combined
+    map-side.  Each group carries the counts of its rows; one final
+    aggregate sums them.  Distinct rows are distinct digests: a SHA-256
+    collision among real rows is not a practical concern.
     """
     blank = F.lit(False)
     for c in text_cols:
         blank = blank | is_blank(c)
+    digest = F.sha2(
+        F.to_json(
+            F.struct(*[F.col(c) for c in df.columns]),
+            {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"},
+        ),
+        256,
+    )
+    groups = df.groupBy(digest.alias("_row"), F.col(key)).agg(
+        F.count(F.lit(1)).alias("_copies"),
+        F.count_if(F.col(label).isNull()).alias("_null_label"),
+        *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in text_cols],
+        F.count_if(blank).alias("_blank"),
+    )
     n = F.col("_copies")
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     return groups.agg(
         F.coalesce(F.sum(n), F.lit(0)).alias("n_rows"),
         F.lit(len(df.columns)).cast("int").alias("n_columns"),
-        F.coalesce(F.sum(F.when(F.col(label).isNull(), n)), F.lit(0)).alias(f"null_{label}"),
-        *[
-            F.coalesce(F.sum(F.when(F.col(c).isNull(), n)), F.lit(0)).alias(f"null_{c}")
-            for c in text_cols
-        ],
-        F.coalesce(F.sum(F.when(blank, n)), F.lit(0)).alias("blank_text_rows"),
+        F.coalesce(F.sum("_null_label"), F.lit(0)).alias(f"null_{label}"),
+        *[F.coalesce(F.sum(f"_null_{c}"), F.lit(0)).alias(f"null_{c}") for c in text_cols],
+        F.coalesce(F.sum("_blank"), F.lit(0)).alias("blank_text_rows"),
         F.count_distinct(key).alias("distinct_article_ids"),
         F.coalesce(F.sum(n) - F.count(F.lit(1)), F.lit(0)).alias("repeated_rows"),
     )

@@ -90,10 +90,11 @@ def hash_collision_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def class_top_terms(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """Per class, the ``n`` tokens with most TF-IDF weight in its training rows.
 
-    Token occurrences are counted per (class, token) with map-side combining;
-    each distinct token is hashed once; the IDF lookup (one row per bucket,
-    so bounded by the hash width) is broadcast; the per-class top-n is a
-    windowed rank that Spark limits per partition before the shuffle.
+    Token occurrences are counted per (class, token) with map-side combining,
+    and each aggregated row is hashed to its bucket (no second tokenizing
+    pass); the IDF lookup (one row per bucket, so bounded by the hash width)
+    is broadcast; the per-class top-n is a windowed rank that Spark limits
+    per partition before the shuffle.
     """
     wf = workflow(spark, data_dir)
     occ = (
@@ -101,10 +102,9 @@ def class_top_terms(spark: SparkSession, data_dir: str, n: int = 20) -> DataFram
         .groupBy("leaning", "token")
         .agg(F.count(F.lit(1)).alias("occurrences"))
     )
-    buckets = feat.bucket_of_terms(spark, occ.select("token").distinct(), "token", wf.num_features)
     idf = feat.idf_table(spark, wf.train, wf.idf_model).select("bucket", "idf")
     weighted = (
-        occ.join(buckets, "token")
+        feat.bucket_of_terms(spark, occ, "token", wf.num_features)
         .join(F.broadcast(idf), "bucket")
         .withColumn("weight", F.col("occurrences") * F.col("idf"))
     )
