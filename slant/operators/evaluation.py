@@ -134,27 +134,32 @@ def misclassified_rows(pred: DataFrame, text: str = "text", text_len: int = 500)
 
 
 def confusion_matrix(confusion: DataFrame, labels: list[str], name: str = "leaning") -> DataFrame:
-    """Named K x K matrix: true class per row (index order), predicted classes as
-    columns in index order, missing cells 0.
+    """Named K x K matrix: every true class as a row (index order), predicted
+    classes as columns in index order, missing cells 0.
 
     Pivot values are the known class indexes, so the pivot needs no extra
     pass to discover them and every class gets a column.
     """
     k = len(labels)
     wide = (
-        confusion.groupBy("label")
+        confusion.groupBy(F.col("label").cast("int").alias("label_index"))
         .pivot("prediction", [float(i) for i in range(k)])
         .agg(F.sum("count"))
     )
+    classes = confusion.sparkSession.range(k).select(F.col("id").cast("int").alias("label_index"))
     names = F.array(*[F.lit(v) for v in labels])
     cols = [
         F.coalesce(F.col(f"`{float(i)}`"), F.lit(0)).cast("long").alias(labels[i]) for i in range(k)
     ]
-    return wide.select(
-        F.col("label").cast("int").alias("label_index"),
-        F.element_at(names, F.col("label").cast("int") + 1).alias(name),
-        *cols,
-    ).orderBy("label_index")
+    return (
+        classes.join(wide, "label_index", "left")
+        .select(
+            "label_index",
+            F.element_at(names, F.col("label_index") + 1).alias(name),
+            *cols,
+        )
+        .orderBy("label_index")
+    )
 
 
 def source_mistake_rates(pred: DataFrame, source: str = "source") -> DataFrame:

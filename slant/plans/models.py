@@ -114,6 +114,13 @@ def error_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.mistake_comparison(pred, "leaning")
 
 
+def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Named, zero-filled confusion matrix of the test predictions: one row per
+    true class in index order, one count column per predicted class."""
+    wf = workflow(spark, data_dir)
+    return ev.confusion_matrix(ev.confusion_counts(wf.nb_predictions), wf.labels, "leaning")
+
+
 def source_mistake_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.source_mistake_rates(workflow(spark, data_dir).nb_predictions, "source")
 

@@ -105,3 +105,14 @@ def test_run_experiment_suite(spark, sf001):
             s = sweep[r.train_ratio]
             assert (r.n_train, r.n_test) == (s.n_train, s.n_test)
             assert r.weighted_f1 == pytest.approx(s.weighted_f1)
+
+
+def test_confusion_matrix_matches_counts(spark, sf001):
+    wf = workflow(spark, sf001)
+    matrix = jobs.confusion_matrix(spark, sf001).collect()
+    counts = {(r.label, r.prediction): r["count"] for r in jobs.confusion_counts(spark, sf001).collect()}
+    assert [r.label_index for r in matrix] == list(range(len(matrix)))
+    for r in matrix:
+        assert r.leaning == wf.labels[r.label_index]
+        for j, name in enumerate(wf.labels):
+            assert r[name] == counts.get((float(r.label_index), float(j)), 0)
