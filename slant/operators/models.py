@@ -11,21 +11,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark import StorageLevel
 from pyspark.ml.classification import (
     LogisticRegression,
     LogisticRegressionModel,
     NaiveBayes,
     NaiveBayesModel,
 )
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import IDF
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from slant.operators.labels import index_to_name, label_indexer
+from slant.functions.split import unit_hash
+from slant.operators.labels import index_to_name
 
 REG_GRID = (0.0, 0.01, 0.1)
 ITER_GRID = (10, 20)
@@ -136,13 +134,25 @@ def naive_bayes_parameters(
 
 @dataclass
 class TuningResult:
-    model: PipelineModel
+    """Outcome of a grid search: the winning settings and every candidate's
+    ``(reg_param, max_iter, validation_f1)`` in grid order."""
+
     reg_param: float
     max_iter: int
     candidates: list[tuple[float, int, float]]
 
 
-def tune_weighted_lr(
+def inner_split(df: DataFrame, ratio: float, seed: int, key: str = "article_id") -> DataFrame:
+    """Adds ``inner``: True for the inner fitting rows, False for validation.
+
+    A second key hash, independent of the outer split, so the inner sets do
+    not depend on partitioning and copies of an article stay together.
+    """
+    u = unit_hash(F.concat(F.lit("inner:"), F.col(key).cast("string")), seed)
+    return df.withColumn("inner", u < F.lit(float(ratio)))
+
+
+def tune_lr(
     train: DataFrame,
     weight_col: str | None = "class_weight",
     reg_grid: Sequence[float] = REG_GRID,
@@ -155,37 +165,42 @@ def tune_weighted_lr(
 ) -> TuningResult:
     """Grid search over L2 strength x iteration limit on one inner holdout.
 
-    The searched estimator is label index -> IDF -> logistic regression over
-    the already-hashed terms, so class order and IDF are refitted on each
-    inner fitting set (validation rows never leak into them) while tokens are
-    hashed only once.  Validation F1 is unweighted.  The first best candidate
-    is refitted on all of ``train``.  Candidates are fitted ``parallelism``
-    at a time.
+    ``train`` holds the outer training rows with hashed term counts (and the
+    row weight).  They are split again by key hash; class order and IDF are
+    fitted once on the inner fitting rows (validation rows never reach
+    them), both inner sets are transformed once and persisted, and every
+    candidate is fitted on the same frame, ``parallelism`` at a time.  Each
+    candidate is scored by unweighted weighted-F1 from one confusion
+    aggregate.  Ties go to the first candidate in grid order (reg_param,
+    then max_iter).
     """
-    lr = logistic_regression(weight_col=weight_col)
-    estimator = Pipeline(
-        stages=[label_indexer(label, "label"), IDF(inputCol=raw_features, outputCol="features"), lr]
-    )
-    grid = (
-        ParamGridBuilder()
-        .addGrid(lr.regParam, [float(r) for r in reg_grid])
-        .addGrid(lr.maxIter, [int(i) for i in iter_grid])
-        .build()
-    )
-    evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName="f1")
-    tvs = TrainValidationSplit(
-        estimator=estimator,
-        estimatorParamMaps=grid,
-        evaluator=evaluator,
-        trainRatio=inner_ratio,
-        seed=seed,
-        parallelism=parallelism,
-    )
-    fitted = tvs.fit(train)
-    best = fitted.bestModel
-    lr_model: LogisticRegressionModel = best.stages[-1]
-    candidates = [
-        (float(pm[lr.regParam]), int(pm[lr.maxIter]), float(m))
-        for pm, m in zip(grid, fitted.validationMetrics)
-    ]
-    return TuningResult(best, float(lr_model.getRegParam()), int(lr_model.getMaxIter()), candidates)
+    from concurrent.futures import ThreadPoolExecutor
+
+    from slant.operators.evaluation import confusion_counts, metrics_row
+    from slant.operators.features import fit_idf
+    from slant.operators.labels import fit_label_index
+
+    rows = inner_split(train, inner_ratio, seed)
+    fit_rows = rows.filter(F.col("inner"))
+    indexer = fit_label_index(fit_rows, label, "label")
+    idf = fit_idf(fit_rows, raw_features, "features")
+    prepared = idf.transform(indexer.setHandleInvalid("skip").transform(rows))
+    prepared = prepared.select("label", "features", "inner", *([weight_col] if weight_col else []))
+    prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fit_part = prepared.filter(F.col("inner"))
+        valid_part = prepared.filter(~F.col("inner"))
+        grid = [(float(r), int(i)) for r in reg_grid for i in iter_grid]
+
+        def score(candidate: tuple[float, int]) -> float:
+            reg, iters = candidate
+            model = logistic_regression(max_iter=iters, reg_param=reg, weight_col=weight_col).fit(fit_part)
+            row = metrics_row(confusion_counts(model.transform(valid_part))).first()
+            return float(row.weighted_f1) if row and row.weighted_f1 is not None else 0.0
+
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            scores = list(pool.map(score, grid))
+    finally:
+        prepared.unpersist()
+    best = max(range(len(grid)), key=lambda i: (scores[i], -i))
+    return TuningResult(grid[best][0], grid[best][1], [(r, i, f) for (r, i), f in zip(grid, scores)])

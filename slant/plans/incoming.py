@@ -30,8 +30,7 @@ SCORED_SCHEMA = (
 def naive_bayes_text_model(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, list[str]]:
     """The Naive Bayes model of the 85% split as one text-to-prediction pipeline."""
     wf = workflow(spark, data_dir)
-    stages = list(wf.term_stages.stages) + [wf.idf_model, wf.nb_model]
-    return PipelineModel(stages), wf.labels
+    return wf.text_model(wf.nb_model), wf.labels
 
 
 def incoming_known_articles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -161,11 +161,8 @@ def train_final_model(spark: SparkSession, data_dir: str) -> DataFrame:
     wf = workflow(spark, data_dir)
     result = wf.tuned()
     paths = _final_paths(spark)
-    text_model = PipelineModel(list(wf.term_stages.stages) + list(result.model.stages))
-    text_model.write().save(paths["model"])
-    pred = write_table(
-        wf.tuned_predictions().select(*PREDICTION_COLUMNS), paths["predictions"]
-    )
+    wf.text_model(wf.tuned_model()).write().save(paths["model"])
+    pred = write_table(wf.tuned_predictions().select(*PREDICTION_COLUMNS), paths["predictions"])
     n = dict(wf.split_counts())
     metrics = ev.metrics_row(ev.confusion_counts(pred))
     row = metrics.select(

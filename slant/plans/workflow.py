@@ -77,18 +77,12 @@ class ArticleWorkflow:
         self.seed = int(seed)
         self.num_features = int(num_features)
         self.label = label
-        self._persisted: list[DataFrame] = []
         self._lock = threading.RLock()
 
-    def _keep(self, df: DataFrame) -> DataFrame:
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        self._persisted.append(df)
-        return df
-
     def release(self) -> None:
-        for df in self._persisted:
-            df.unpersist()
-        self._persisted.clear()
+        """Forget fitted models; the shared hashed frame is released by :func:`release_all`."""
+        for name in ("_lr_models", "_tuned"):
+            self.__dict__.pop(name, None)
 
     # -- inputs -------------------------------------------------------------
     @cached_property
@@ -223,12 +217,13 @@ class ArticleWorkflow:
         return weights.attach_class_weights(self.train, self.class_weights, self.label)
 
     def tuned(self, reg_grid=models.REG_GRID, iter_grid=models.ITER_GRID, inner_ratio: float = 0.8, weighted: bool = True):
+        """Grid search on an inner holdout of the training rows (memoized)."""
         key = (tuple(float(r) for r in reg_grid), tuple(int(i) for i in iter_grid), float(inner_ratio), bool(weighted))
         with self._lock:
             cache = self.__dict__.setdefault("_tuned", {})
             if key not in cache:
                 train = self.weighted_train_hashed if weighted else self.train
-                cache[key] = models.tune_weighted_lr(
+                cache[key] = models.tune_lr(
                     train,
                     weight_col="class_weight" if weighted else None,
                     reg_grid=reg_grid,
@@ -239,9 +234,17 @@ class ArticleWorkflow:
                 )
             return cache[key]
 
-    def tuned_predictions(self, **kw) -> DataFrame:
-        result = self.tuned(**kw)
-        return models.scored(result.model, self.test, self.labels, ("article_id", "source", "leaning", "label", "text"))
+    def tuned_model(self, weighted: bool = True, **kw):
+        """The winning settings refitted on all training rows."""
+        result = self.tuned(weighted=weighted, **kw)
+        return self.lr_model(weighted, result.reg_param, result.max_iter)
+
+    def tuned_predictions(self, weighted: bool = True, **kw) -> DataFrame:
+        return self.score(self.tuned_model(weighted, **kw), self.test_features)
+
+    def text_model(self, classifier) -> PipelineModel:
+        """Text-to-prediction pipeline: term stages, label index, IDF, ``classifier``."""
+        return PipelineModel(list(self.term_stages.stages) + [self.indexer, self.idf_model, classifier])
 
     # -- prepared rows with tokens -------------------------------------------
     @cached_property
