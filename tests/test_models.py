@@ -116,3 +116,25 @@ def test_confusion_matrix_matches_counts(spark, sf001):
         assert r.leaning == wf.labels[r.label_index]
         for j, name in enumerate(wf.labels):
             assert r[name] == counts.get((float(r.label_index), float(j)), 0)
+
+
+def test_logistic_regression_scores_are_softmax_of_coefficients(spark, sf001):
+    import numpy as np
+
+    wf = workflow(spark, sf001)
+    model = wf.lr_model(weighted=True)
+    w = model.coefficientMatrix.toArray()
+    b = model.interceptVector.toArray()
+    rows = (
+        model.transform(wf.test_features)
+        .select("features", "prediction", F.col("probability"))
+        .collect()
+    )
+    assert rows
+    for r in rows:
+        x = r.features.toArray()
+        z = w @ x + b
+        p = np.exp(z - z.max())
+        p /= p.sum()
+        assert np.allclose(p, r.probability.toArray(), atol=1e-9)
+        assert r.prediction == float(np.argmax(p))
