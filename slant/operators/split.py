@@ -66,18 +66,25 @@ def leakage_check(
 ) -> DataFrame:
     """Test rows whose exact text also occurs among training rows.
 
-    Training rows are first reduced to one row per (text, label) with its
-    count, then rolled up per text (copies and whether the test row's label
-    is among them).  A text repeated by a third of all rows therefore
-    becomes one aggregated row before the join, never a fan-out.
+    Texts are matched by their SHA-256 digest, so the shuffles move 32 bytes
+    per row instead of whole articles (a digest collision between different
+    real texts is not a practical concern).  Training rows are first reduced
+    to one row per (digest, label) with its count, then per digest (copies,
+    and the set of labels, at most the number of classes), so a text
+    repeated by a third of all rows becomes one row before the join.
     """
-    train = train_rows(split_df).groupBy(text, label).agg(F.count(F.lit(1)).alias("_n"))
-    per_text = train.groupBy(text).agg(
+    digest = F.sha2(F.col(text), 256)
+    train = (
+        train_rows(split_df)
+        .groupBy(digest.alias("_text"), F.col(label))
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    per_text = train.groupBy("_text").agg(
         F.sum("_n").alias("train_copies"),
         F.collect_set(label).alias("_labels"),
     )
-    test = test_rows(split_df).select(key, label, text)
-    joined = test.join(per_text, on=text, how="inner")
+    test = test_rows(split_df).select(key, label, digest.alias("_text"))
+    joined = test.join(per_text, on="_text", how="inner")
     return joined.select(
         key,
         label,

@@ -2,10 +2,9 @@
 
 One :class:`ArticleWorkflow` exists per (session, data folder, split ratio,
 seed, hash width, label column).  It builds each stage on first use and
-keeps it: the hashed term frame is persisted once and every model, report
-and experiment of that configuration reuses it, and each model is fitted
-once per session.  Persisted blocks that are lost with an executor are
-recomputed from the Parquet scan by Spark.
+keeps it: the hashed term frame is written once as a Parquet table in the
+shared workspace and every model, report and experiment of that
+configuration reads it, and each model is fitted once per session.
 
 Stages, in dependency order::
 
@@ -18,7 +17,6 @@ from __future__ import annotations
 import threading
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,14 +26,14 @@ from slant.operators import features as feat
 from slant.operators import models, split, weights
 from slant.operators.labels import fit_label_index
 from slant.operators.prepare import labelled_rows, prepare_text
-from slant.session import spread
+from slant.session import new_path, spread, write_table
 from slant.sources.tables import read_table
 
 _LOCK = threading.Lock()
 _WORKFLOWS: dict[tuple, "ArticleWorkflow"] = {}
 _HASHED: dict[tuple, DataFrame] = {}
 
-# Columns of the persisted hashed frame; token arrays are recomputed on
+# Columns of the written hashed table; token arrays are recomputed on
 # demand rather than kept, since only the sparse counts feed the models.
 _HASHED_COLUMNS = ("article_id", "source", "leaning", "text", "u", "raw_features")
 
@@ -59,13 +57,11 @@ def workflow(
 
 
 def release_all() -> None:
-    """Unpersist every shared stage and forget the workflows."""
+    """Forget every shared stage and workflow (written tables stay in the workspace)."""
     with _LOCK:
         for wf in _WORKFLOWS.values():
             wf.release()
         _WORKFLOWS.clear()
-        for df in _HASHED.values():
-            df.unpersist()
         _HASHED.clear()
 
 
@@ -121,8 +117,11 @@ class ArticleWorkflow:
     def hashed(self) -> DataFrame:
         """Labelled rows with hashed term counts and ``split``.
 
-        The hashed frame is persisted once per seed and hash width and shared
-        by every split ratio, since neither tokens nor ``u`` depend on it.
+        Tokenized and hashed once per seed and hash width, written as a
+        Parquet table in the shared workspace and read back: every model,
+        report and split ratio starts from it, the lineage is cut (a lost
+        executor costs a re-read, not a re-tokenize), and column pruning
+        lets fits read only the label and vector columns.
         """
         key = (
             self.spark.sparkContext.applicationId, self.data_dir.rstrip("/"),
@@ -131,8 +130,8 @@ class ArticleWorkflow:
         with _LOCK:
             base = _HASHED.get(key)
             if base is None:
-                base = self.term_stages.transform(self.keyed).select(*_HASHED_COLUMNS)
-                base = base.persist(StorageLevel.MEMORY_AND_DISK)
+                terms = self.term_stages.transform(self.keyed).select(*_HASHED_COLUMNS)
+                base = write_table(terms, new_path(self.spark, "hashed_terms"))
                 _HASHED[key] = base
         return self._with_split(base)
 
