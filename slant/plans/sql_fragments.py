@@ -2,7 +2,7 @@
 
 Each job module states, as ``<NAME>_SQL`` constants, what its job returns
 in plain SQL over the same tables (registered as views under their table
-names).  The tests run both and compare.  These fragments are the common
+names).  The tests run both and compare.  These fragments are the shared
 common-table expressions: prepared text, the key-hash split, tokens, the
 hashed bucket of each token (MurmurHash3 x86_32, seed 42, written out in
 SQL), TF-IDF and Naive Bayes scoring.
