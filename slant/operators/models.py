@@ -179,12 +179,17 @@ def tune_lr(
     fit_rows = rows.filter(F.col("inner"))
     indexer = fit_label_index(fit_rows, label, "label")
     idf = fit_idf(fit_rows, raw_features, "features")
-    prepared = idf.transform(indexer.setHandleInvalid("skip").transform(rows))
-    prepared = prepared.select("label", "features", "inner", *([weight_col] if weight_col else []))
-    prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
+    # Validation rows of a class the inner fitting rows lack get the extra
+    # index K: no candidate predicts it, so they count as mistakes.
+    keep_unseen = indexer.copy().setHandleInvalid("keep")
+    cols = ["label", "features", *([weight_col] if weight_col else [])]
+    fit_part = idf.transform(indexer.transform(fit_rows)).select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+    valid_part = (
+        idf.transform(keep_unseen.transform(rows.filter(~F.col("inner"))))
+        .select(*cols)
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     try:
-        fit_part = prepared.filter(F.col("inner"))
-        valid_part = prepared.filter(~F.col("inner"))
         grid = [(float(r), int(i)) for r in reg_grid for i in iter_grid]
 
         def score(candidate: tuple[float, int]) -> float:
@@ -196,6 +201,7 @@ def tune_lr(
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
             scores = list(pool.map(score, grid))
     finally:
-        prepared.unpersist()
+        fit_part.unpersist()
+        valid_part.unpersist()
     best = max(range(len(grid)), key=lambda i: (scores[i], -i))
     return TuningResult(grid[best][0], grid[best][1], [(r, i, f) for (r, i), f in zip(grid, scores)])

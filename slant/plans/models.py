@@ -19,7 +19,7 @@ from slant.operators.labels import label_mapping
 from slant.operators.prepare import labelled_rows
 from slant.plans import sql_fragments as sq
 from slant.plans.workflow import workflow
-from slant.session import new_path, write_table
+from slant.session import new_path, path_exists, write_table
 
 PREDICTION_COLUMNS = ("article_id", "leaning", "label", "prediction", "predicted_leaning", "probability")
 LR_COLUMNS = ("article_id", "leaning", "label", "prediction", "probability")
@@ -188,7 +188,7 @@ def final_model(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, list
     """Load the model saved by :func:`train_final_model`, training it first if
     this session has not saved one for ``data_dir``."""
     key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
-    if key not in _FINAL_MODELS:
+    if key not in _FINAL_MODELS or not path_exists(spark, _FINAL_MODELS[key]):
         train_final_model(spark, data_dir)
     model = PipelineModel.load(_FINAL_MODELS[key])
     labels = next(s.labels for s in model.stages if isinstance(s, StringIndexerModel))

@@ -26,12 +26,12 @@ from slant.operators import features as feat
 from slant.operators import models, split, weights
 from slant.operators.labels import fit_label_index
 from slant.operators.prepare import labelled_rows, prepare_text
-from slant.session import new_path, spread, write_table
+from slant.session import new_path, path_exists, spread, write_table
 from slant.sources.tables import read_table
 
 _LOCK = threading.Lock()
 _WORKFLOWS: dict[tuple, "ArticleWorkflow"] = {}
-_HASHED: dict[tuple, DataFrame] = {}
+_HASHED: dict[tuple, tuple[DataFrame, str]] = {}
 
 # Columns of the written hashed table; token arrays are recomputed on
 # demand rather than kept, since only the sparse counts feed the models.
@@ -50,7 +50,7 @@ def workflow(
     key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), float(ratio), int(seed), int(num_features), label)
     with _LOCK:
         wf = _WORKFLOWS.get(key)
-        if wf is None:
+        if wf is None or wf.stale():
             wf = ArticleWorkflow(spark, data_dir, ratio, seed, num_features, label)
             _WORKFLOWS[key] = wf
         return wf
@@ -75,6 +75,11 @@ class ArticleWorkflow:
         self.label = label
         self._lock = threading.RLock()
 
+    def stale(self) -> bool:
+        """True when the written hashed table this workflow reads has gone."""
+        path = self.__dict__.get("_hashed_path")
+        return path is not None and not path_exists(self.spark, f"{path}/_SUCCESS")
+
     def release(self) -> None:
         """Forget fitted models; the shared hashed frame is released by :func:`release_all`."""
         for name in ("_lr_models", "_tuned"):
@@ -128,12 +133,14 @@ class ArticleWorkflow:
             self.seed, self.num_features, self.label,
         )
         with _LOCK:
-            base = _HASHED.get(key)
-            if base is None:
+            known = _HASHED.get(key)
+            if known is None or not path_exists(self.spark, f"{known[1]}/_SUCCESS"):
+                path = new_path(self.spark, "hashed_terms")
                 terms = self.term_stages.transform(self.keyed).select(*_HASHED_COLUMNS)
-                base = write_table(terms, new_path(self.spark, "hashed_terms"))
-                _HASHED[key] = base
-        return self._with_split(base)
+                known = (write_table(terms, path), path)
+                _HASHED[key] = known
+        self._hashed_path = known[1]
+        return self._with_split(known[0])
 
     def split_counts(self) -> list[tuple[str, int]]:
         """``[(split, rows)]``: two aggregate rows."""

@@ -138,3 +138,40 @@ def test_logistic_regression_scores_are_softmax_of_coefficients(spark, sf001):
         p /= p.sum()
         assert np.allclose(p, r.probability.toArray(), atol=1e-9)
         assert r.prediction == float(np.argmax(p))
+
+
+def test_workflow_rebuilds_when_its_table_is_gone(spark, sf0001, scratch):
+    import shutil
+
+    first = workflow(spark, sf0001)
+    n = first.hashed.count()
+    path = first._hashed_path
+    shutil.rmtree(path)
+    again = workflow(spark, sf0001)
+    assert again is not first
+    assert again.hashed.count() == n
+    assert again._hashed_path != path
+
+
+def test_tuning_counts_validation_rows_of_unseen_classes(spark):
+    from slant.operators.features import hashing_tf
+
+    rows = models.inner_split(spark.range(600).withColumnRenamed("id", "article_id"), 0.8, 42)
+    label = (
+        F.when(~F.col("inner") & (F.col("article_id") % 4 == 0), F.lit("z"))
+        .when(F.col("article_id") % 2 == 0, F.lit("a"))
+        .otherwise(F.lit("b"))
+    )
+    rows = rows.withColumn("leaning", label).withColumn("filtered_words", F.array(F.col("leaning")))
+    hashed = hashing_tf(1000).transform(rows).drop("inner")
+    result = models.tune_lr(hashed, weight_col=None, reg_grid=[0.0], iter_grid=[10])
+    f1 = result.candidates[0][2]
+    # a/b rows are told apart by their token; every z row carries only a token
+    # unseen in fitting, so all z rows get one prediction, a or b, and count
+    # as mistakes: weighted F1 is one of two closed forms.
+    valid = {r.leaning: r["count"] for r in rows.filter(~F.col("inner")).groupBy("leaning").count().collect()}
+    n_a, n_b, n_z = valid["a"], valid["b"], valid["z"]
+    n = n_a + n_b + n_z
+    as_a = (n_a * 2 * n_a / (2 * n_a + n_z) + n_b) / n
+    as_b = (n_b * 2 * n_b / (2 * n_b + n_z) + n_a) / n
+    assert f1 == pytest.approx(as_a) or f1 == pytest.approx(as_b)
