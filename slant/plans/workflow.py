@@ -33,9 +33,11 @@ _LOCK = threading.Lock()
 _WORKFLOWS: dict[tuple, "ArticleWorkflow"] = {}
 _HASHED: dict[tuple, tuple[DataFrame, str]] = {}
 
-# Columns of the written hashed table; token arrays are recomputed on
-# demand rather than kept, since only the sparse counts feed the models.
-_HASHED_COLUMNS = ("article_id", "source", "leaning", "text", "u", "raw_features")
+
+def _hashed_columns(label: str) -> tuple[str, ...]:
+    """Columns of the written hashed table; token arrays are recomputed on
+    demand rather than kept, since only the sparse counts feed the models."""
+    return ("article_id", "source", label, "text", "u", "raw_features")
 
 
 def workflow(
@@ -136,7 +138,7 @@ class ArticleWorkflow:
             known = _HASHED.get(key)
             if known is None or not path_exists(self.spark, f"{known[1]}/_SUCCESS"):
                 path = new_path(self.spark, "hashed_terms")
-                terms = self.term_stages.transform(self.keyed).select(*_HASHED_COLUMNS)
+                terms = self.term_stages.transform(self.keyed).select(*_hashed_columns(self.label))
                 known = (write_table(terms, path), path)
                 _HASHED[key] = known
         self._hashed_path = known[1]
@@ -192,7 +194,9 @@ class ArticleWorkflow:
         with self._lock:
             return models.naive_bayes().fit(self.train_features)
 
-    def score(self, model, df: DataFrame, keep=("article_id", "source", "leaning", "label", "text")) -> DataFrame:
+    def score(self, model, df: DataFrame, keep=None) -> DataFrame:
+        """Scored rows with id, source, label name and index, and text kept."""
+        keep = keep or ("article_id", "source", self.label, "label", "text")
         return models.scored(model, df, self.labels, keep)
 
     @cached_property
