@@ -177,6 +177,18 @@ def train_final_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def final_model_error_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes the tuned, class-weighted logistic regression gets wrong more
+    often than their share of the test set (its mistake comparison)."""
+    return ev.mistake_comparison(workflow(spark, data_dir).tuned_predictions(), "leaning")
+
+
+def final_model_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Named confusion matrix of the tuned, class-weighted logistic regression."""
+    wf = workflow(spark, data_dir)
+    return ev.confusion_matrix(ev.confusion_counts(wf.tuned_predictions()), wf.labels, "leaning")
+
+
 _FINAL_MODELS: dict[tuple, str] = {}
 
 

@@ -175,3 +175,15 @@ def test_tuning_counts_validation_rows_of_unseen_classes(spark):
     as_a = (n_a * 2 * n_a / (2 * n_a + n_z) + n_b) / n
     as_b = (n_b * 2 * n_b / (2 * n_b + n_z) + n_a) / n
     assert f1 == pytest.approx(as_a) or f1 == pytest.approx(as_b)
+
+
+def test_final_model_reports_agree_with_its_metrics(spark, sf001):
+    final = jobs.train_final_model(spark, sf001).first()
+    comp = jobs.final_model_error_analysis(spark, sf001).collect()
+    assert sum(r.test_count for r in comp) == final.n_test
+    mistakes = sum(r.mistake_count for r in comp)
+    assert 1 - mistakes / final.n_test == pytest.approx(final.accuracy)
+    matrix = jobs.final_model_confusion_matrix(spark, sf001).collect()
+    names = workflow(spark, sf001).labels
+    assert sum(r[n] for r in matrix for n in names) == final.n_test
+    assert sum(r[r.leaning] for r in matrix) == final.n_test - mistakes
