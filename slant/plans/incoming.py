@@ -21,12 +21,20 @@ from slant.streaming import incoming as inc
 from slant.streaming.keyed_table import KeyedPredictionTable
 from slant.streaming.runner import drain, ledger_latest, to_files, to_ledger
 
+# Micro-batch bound: a backlog of files is drained in checkpointed batches of
+# at most this many files rather than one unbounded batch.
+MAX_FILES_PER_TRIGGER = 1000
+
 SCORED_SCHEMA = (
     "article_id bigint, ingested_at timestamp, prediction double, "
     "predicted_leaning string, probability array<double>"
 )
 
 
+def _incoming_stream(spark: SparkSession, data_dir: str, max_files: int) -> DataFrame:
+    return stream_table(spark, data_dir, "incoming_articles", max_files_per_trigger=max_files)
+
+
 def naive_bayes_text_model(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, list[str]]:
     """The Naive Bayes model of the 85% split as one text-to-prediction pipeline."""
     wf = workflow(spark, data_dir)
@@ -74,63 +82,73 @@ def score_incoming_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dedup_incoming(
-    spark: SparkSession, data_dir: str, output: str | None = None, checkpoint: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, checkpoint: str | None = None,
+    max_files_per_trigger: int = MAX_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """One row per distinct delivery, written exactly once to a Parquet table."""
     output = output or new_path(spark, "incoming_deliveries")
     checkpoint = checkpoint or new_path(spark, "checkpoints")
-    stream = inc.distinct_deliveries(stream_table(spark, data_dir, "incoming_articles"))
+    stream = inc.distinct_deliveries(_incoming_stream(spark, data_dir, max_files_per_trigger))
     drain(to_files(stream, output, checkpoint))
     return spark.read.schema(INCOMING_ARTICLES_SCHEMA).parquet(output)
 
 
 def incoming_arrivals_per_hour(
-    spark: SparkSession, data_dir: str, ledger: str | None = None, checkpoint: str | None = None
+    spark: SparkSession, data_dir: str, ledger: str | None = None, checkpoint: str | None = None,
+    max_files_per_trigger: int = MAX_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Rows and distinct deliveries per hour of arrival, kept current as late
     rows arrive."""
     ledger = ledger or new_path(spark, "arrivals_ledger")
     checkpoint = checkpoint or new_path(spark, "checkpoints")
-    drain(to_ledger(inc.hourly_arrivals(stream_table(spark, data_dir, "incoming_articles")), ledger, checkpoint))
+    drain(to_ledger(inc.hourly_arrivals(_incoming_stream(spark, data_dir, max_files_per_trigger)), ledger, checkpoint))
     per_delivery = ledger_latest(spark, ledger, ["w", *inc.DELIVERY_KEY])
     return inc.roll_up_hours(per_delivery)
 
 
 def late_arrival_report(
-    spark: SparkSession, data_dir: str, ledger: str | None = None, checkpoint: str | None = None
+    spark: SparkSession, data_dir: str, ledger: str | None = None, checkpoint: str | None = None,
+    max_files_per_trigger: int = MAX_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Per arrival day: deliveries, late ones, undated ones, longest delay."""
     ledger = ledger or new_path(spark, "lateness_ledger")
     checkpoint = checkpoint or new_path(spark, "checkpoints")
-    drain(to_ledger(inc.daily_lateness(stream_table(spark, data_dir, "incoming_articles")), ledger, checkpoint))
+    drain(to_ledger(inc.daily_lateness(_incoming_stream(spark, data_dir, max_files_per_trigger)), ledger, checkpoint))
     return ledger_latest(spark, ledger, ["day"]).select(
         "day", "deliveries", "late", "no_published", "max_delay_hours"
     )
 
 
 def stream_score_incoming(
-    spark: SparkSession, data_dir: str, output: str | None = None, checkpoint: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, checkpoint: str | None = None,
+    max_files_per_trigger: int = MAX_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Score deliveries as they arrive with the Naive Bayes model; each
     distinct non-empty delivery is appended to the predictions table once."""
     output = output or new_path(spark, "stream_predictions")
     checkpoint = checkpoint or new_path(spark, "checkpoints")
     model, labels = naive_bayes_text_model(spark, data_dir)
-    stream = inc.score_deliveries(stream_table(spark, data_dir, "incoming_articles"), model, labels)
+    stream = inc.score_deliveries(_incoming_stream(spark, data_dir, max_files_per_trigger), model, labels)
     drain(to_files(stream, output, checkpoint))
     return spark.read.schema(SCORED_SCHEMA).parquet(output)
 
 
-def stream_prediction_share_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_prediction_share_by_day(
+    spark: SparkSession, data_dir: str, max_files_per_trigger: int = MAX_FILES_PER_TRIGGER
+) -> DataFrame:
     """Share of each predicted class among scored deliveries per arrival day.
 
     Reads the scored-delivery table as a stream and keeps per-day counts in
     a checkpointed update-mode aggregate; shares are taken over each day.
     """
     predictions = new_path(spark, "stream_predictions")
-    stream_score_incoming(spark, data_dir, output=predictions)
+    stream_score_incoming(spark, data_dir, output=predictions, max_files_per_trigger=max_files_per_trigger)
     ledger = new_path(spark, "prediction_share_ledger")
-    scored = spark.readStream.schema(SCORED_SCHEMA).parquet(predictions)
+    scored = (
+        spark.readStream.schema(SCORED_SCHEMA)
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .parquet(predictions)
+    )
     drain(to_ledger(inc.daily_prediction_counts(scored), ledger, new_path(spark, "checkpoints")))
     counts = ledger_latest(spark, ledger, ["day", "predicted_leaning"])
     day_total = F.sum("deliveries").over(Window.partitionBy("day"))
@@ -138,14 +156,15 @@ def stream_prediction_share_by_day(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def upsert_scored_articles(
-    spark: SparkSession, data_dir: str, table: str | None = None, checkpoint: str | None = None
+    spark: SparkSession, data_dir: str, table: str | None = None, checkpoint: str | None = None,
+    max_files_per_trigger: int = MAX_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Current prediction per incoming article, merged batch by batch."""
     table = table or new_path(spark, "current_predictions")
     checkpoint = checkpoint or new_path(spark, "checkpoints")
     model, labels = naive_bayes_text_model(spark, data_dir)
     keyed = KeyedPredictionTable(spark, table)
-    stream = inc.score_deliveries(stream_table(spark, data_dir, "incoming_articles"), model, labels)
+    stream = inc.score_deliveries(_incoming_stream(spark, data_dir, max_files_per_trigger), model, labels)
     drain(
         stream.writeStream.outputMode("append")
         .foreachBatch(keyed.batch_writer())

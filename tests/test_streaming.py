@@ -5,11 +5,13 @@ from __future__ import annotations
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from slant.plans import incoming
 from slant.sources.tables import read_table
 from slant.streaming.keyed_table import KeyedPredictionTable
+from tests.compare import assert_same_rows, duck
 
 
 def test_dedup_resumes_without_loss_or_repeats(spark, sf001, scratch):
@@ -80,3 +82,39 @@ def test_stream_score_equals_batch_scoring_of_distinct_deliveries(spark, sf001):
     upserted = incoming.upsert_scored_articles(spark, sf001)
     assert upserted.count() == keys.select("article_id").distinct().count()
     assert upserted.agg(F.sum("n_deliveries")).first()[0] == keys.count()
+
+
+@pytest.fixture(scope="module")
+def staged(spark, sf001, scratch):
+    """A data folder whose incoming table arrives as four files.
+
+    Files hold hash buckets of the deliveries in turn, the last one also
+    re-sending the first bucket, so later files carry deliveries older than
+    ones already seen (late rows) and copies of delivered rows.
+    """
+    root = os.path.join(scratch, "staged-" + uuid.uuid4().hex)
+    for t in ("news_articles", "stop_terms", "run_configs"):
+        read_table(spark, sf001, t).coalesce(1).write.parquet(os.path.join(root, f"{t}.parquet"))
+    src = read_table(spark, sf001, "incoming_articles")
+    bucket = F.abs(F.hash("article_id", "ingested_at")) % 3
+    folder = os.path.join(root, "incoming_articles.parquet")
+    for part in (src.filter(bucket == 0), src.filter(bucket == 1), src.filter(bucket == 2), src.filter(bucket == 0)):
+        part.coalesce(1).write.mode("append").parquet(folder)
+    return root
+
+
+MULTI_BATCH = [
+    ("stream_dedup_incoming", incoming.stream_dedup_incoming, incoming.STREAM_DEDUP_INCOMING_SQL),
+    ("incoming_arrivals_per_hour", incoming.incoming_arrivals_per_hour, incoming.INCOMING_ARRIVALS_PER_HOUR_SQL),
+    ("late_arrival_report", incoming.late_arrival_report, incoming.LATE_ARRIVAL_REPORT_SQL),
+    ("stream_score_incoming", incoming.stream_score_incoming, incoming.STREAM_SCORE_INCOMING_SQL),
+    ("stream_prediction_share_by_day", incoming.stream_prediction_share_by_day, incoming.STREAM_PREDICTION_SHARE_BY_DAY_SQL),
+    ("upsert_scored_articles", incoming.upsert_scored_articles, incoming.UPSERT_SCORED_ARTICLES_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", MULTI_BATCH, ids=[m[0] for m in MULTI_BATCH])
+def test_one_file_per_micro_batch(spark, staged, name, job, sql):
+    got = job(spark, staged, max_files_per_trigger=1).collect()
+    want = duck(staged).execute(sql).fetchall()
+    assert_same_rows(got, want)
