@@ -134,7 +134,7 @@ def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_rows(workflow(spark, data_dir).prepared)
 
 
-# -- reference SQL (DuckDB, tables as views under their names) ----------------
+# -- the same results in SQL (DuckDB, tables as views under their names) -------
 
 DATASET_SHAPE_SQL = """
 SELECT count(*)::BIGINT AS n_rows,

@@ -146,7 +146,7 @@ def run_experiment_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(log, new_path(spark, "experiment_log"))
 
 
-# -- reference SQL (DuckDB, tables as views under their names) ----------------
+# -- the same results in SQL (DuckDB, tables as views under their names) -------
 
 
 def _sweep_branch(ratio: float) -> str:

@@ -184,7 +184,7 @@ def approx_distinct_articles_per_source(spark: SparkSession, data_dir: str) -> D
     )
 
 
-# -- reference SQL (DuckDB, tables as views under their names) ----------------
+# -- the same results in SQL (DuckDB, tables as views under their names) -------
 
 _PREP_TOKENS = f"""WITH {sq.PREPARED}, {sq.STOPS},
 ptok AS (

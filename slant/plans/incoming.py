@@ -173,7 +173,7 @@ def upsert_scored_articles(
     return keyed.read()
 
 
-# -- reference SQL (DuckDB, tables as views under their names) ----------------
+# -- the same results in SQL (DuckDB, tables as views under their names) -------
 
 INCOMING_KNOWN_ARTICLES_SQL = """
 SELECT d.article_id, d.ingested_at, k.labelled_rows, k.known_leanings

@@ -36,7 +36,7 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "column_name string, data_type string")
 
 
-# -- reference SQL (DuckDB, tables as views under their names) ----------------
+# -- the same results in SQL (DuckDB, tables as views under their names) -------
 
 _STRING_COLUMNS = [f.name for f in NEWS_ARTICLES_SCHEMA.fields if f.dataType.simpleString() == "string"]
 

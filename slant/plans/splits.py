@@ -62,7 +62,7 @@ def label_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     return _label_mapping(spark, wf.labels, "leaning")
 
 
-# -- reference SQL (DuckDB, tables as views under their names) ----------------
+# -- the same results in SQL (DuckDB, tables as views under their names) -------
 
 _SPLIT = f"WITH {_PREPARED}, {_split_cte(0.85, 42)}"
 

@@ -1,4 +1,4 @@
-"""DuckDB SQL building blocks for the reference SQL of the jobs.
+"""DuckDB SQL building blocks for the equivalent SQL of the jobs.
 
 Each job module states, as ``<NAME>_SQL`` constants, what its job returns
 in plain SQL over the same tables (registered as views under their table

@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, on the sf0.01 tables and the odd ones
+"""Each job against its equivalent SQL, on the sf0.01 tables and the odd ones
 (nulls, repeated rows, repeated keys)."""
 
 from __future__ import annotations
