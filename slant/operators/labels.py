@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from slant.session import literal_rows
+
 # A classifier keeps K x num_features coefficients on the driver, so the
 # number of classes is bounded; anything past this is a mislabelled column.
 MAX_CLASSES = 10_000
@@ -31,7 +33,7 @@ def label_mapping(spark: SparkSession, labels: list[str], name: str = "leaning")
     schema = T.StructType(
         [T.StructField("label_index", T.IntegerType(), False), T.StructField(name, T.StringType())]
     )
-    return spark.createDataFrame(list(enumerate(labels)), schema)
+    return literal_rows(spark, list(enumerate(labels)), schema)
 
 
 def index_to_name(index: str | Column, labels: list[str]) -> Column:

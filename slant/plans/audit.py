@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from slant.operators import audit
 from slant.operators.prepare import combine_text as _combine_text
 from slant.operators.prepare import labelled_rows
 from slant.plans.workflow import workflow
 from slant.plans.sql_fragments import PREPARED as _PREPARED
-from slant.session import new_path, write_table
+from slant.session import literal_rows, new_path, write_table
 from slant.sources.tables import read_table
 
 TEXT_COLUMNS = ("clean_title", "clean_content")
@@ -125,9 +126,15 @@ def validate_article_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     bad = [r for r in rows if not r[3]]
     if bad:
         raise ValueError(f"article table fails schema check: {bad}")
-    return spark.createDataFrame(
-        rows, "column_name string, expected_type string, actual_type string, ok boolean"
+    schema = T.StructType(
+        [
+            T.StructField("column_name", T.StringType()),
+            T.StructField("expected_type", T.StringType()),
+            T.StructField("actual_type", T.StringType()),
+            T.StructField("ok", T.BooleanType()),
+        ]
     )
+    return literal_rows(spark, rows, schema)
 
 
 def labelled(spark: SparkSession, data_dir: str) -> DataFrame:

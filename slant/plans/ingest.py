@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
-from slant.session import new_path
+from slant.session import literal_rows, new_path
 from slant.sources.csv import read_csv, write_csv
 from slant.sources.schemas import NEWS_ARTICLES_SCHEMA
 from slant.sources.tables import read_table
@@ -33,7 +34,10 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     write_csv(news, path)
     inferred = read_csv(spark, path)
     rows = [(f.name, f.dataType.simpleString().lower()) for f in inferred.schema.fields]
-    return spark.createDataFrame(rows, "column_name string, data_type string")
+    schema = T.StructType(
+        [T.StructField("column_name", T.StringType()), T.StructField("data_type", T.StringType())]
+    )
+    return literal_rows(spark, rows, schema)
 
 
 # -- the same results in SQL (DuckDB, tables as views under their names) -------

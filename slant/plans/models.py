@@ -12,6 +12,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from slant.operators import evaluation as ev
 from slant.operators import models
@@ -19,7 +20,7 @@ from slant.operators.labels import label_mapping
 from slant.operators.prepare import labelled_rows
 from slant.plans import sql_fragments as sq
 from slant.plans.workflow import workflow
-from slant.session import new_path, path_exists, write_table
+from slant.session import literal_rows, new_path, path_exists, write_table
 
 PREDICTION_COLUMNS = ("article_id", "leaning", "label", "prediction", "predicted_leaning", "probability")
 LR_COLUMNS = ("article_id", "leaning", "label", "prediction", "probability")
@@ -144,7 +145,15 @@ def tuning_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     result = workflow(spark, data_dir).tuned()
     best = max(range(len(result.candidates)), key=lambda i: (result.candidates[i][2], -i))
     rows = [(r, i, f, n == best) for n, (r, i, f) in enumerate(result.candidates)]
-    return spark.createDataFrame(rows, "reg_param double, max_iter int, validation_f1 double, chosen boolean")
+    schema = T.StructType(
+        [
+            T.StructField("reg_param", T.DoubleType()),
+            T.StructField("max_iter", T.IntegerType()),
+            T.StructField("validation_f1", T.DoubleType()),
+            T.StructField("chosen", T.BooleanType()),
+        ]
+    )
+    return literal_rows(spark, rows, schema)
 
 
 def _final_paths(spark: SparkSession) -> dict[str, str]:

@@ -13,6 +13,8 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 WORKSPACE_NAME = "slant"
 
@@ -75,3 +77,19 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def literal_rows(spark: SparkSession, rows: list[tuple], schema: T.StructType) -> DataFrame:
+    """A small DataFrame of driver-known values (a schema report, a class
+    dictionary), built from literals inside the JVM rather than by shipping
+    Python rows.  Meant for a handful of metadata rows, never for data.
+    """
+    fields = schema.fields
+    if not rows:
+        return spark.createDataFrame([], schema)
+    values = [
+        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, fields)]) for row in rows
+    ]
+    return spark.range(1).select(F.inline(F.array(*values))).select(
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in fields]
+    )
