@@ -64,17 +64,24 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path)
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows over at least ``min_partitions`` partitions (default: the
-    cluster's parallelism) when the scan gave fewer.
+# Inputs read in at most this many scan splits (a few GB) are small enough
+# that redistributing them costs less than leaving cores idle.
+SMALL_INPUT_SPLITS = 64
+
 
-    Large inputs already arrive in many file splits and pass through
-    unchanged.  A few large row groups would otherwise leave tokenizing and
-    hashing to a handful of tasks; they are then redistributed round-robin,
-    which cannot skew whatever the key distribution.
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a small input over at least ``min_partitions`` partitions
+    (default: the cluster's parallelism).
+
+    Only inputs that arrive in few scan splits (at most
+    :data:`SMALL_INPUT_SPLITS`) are redistributed: tokenizing them would
+    otherwise leave most cores idle, and moving them is cheap.  Larger inputs
+    already arrive in many splits and pass through without a shuffle.  The
+    redistribution is round-robin, so no key distribution can skew it.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    n = df.rdd.getNumPartitions()
+    if n < target and n <= SMALL_INPUT_SPLITS:
         return df.repartition(target)
     return df
 
