@@ -118,3 +118,27 @@ def test_one_file_per_micro_batch(spark, staged, name, job, sql):
     got = job(spark, staged, max_files_per_trigger=1).collect()
     want = duck(staged).execute(sql).fetchall()
     assert_same_rows(got, want)
+
+
+RESTARTABLE = [
+    ("stream_score_incoming", incoming.stream_score_incoming, incoming.STREAM_SCORE_INCOMING_SQL, "output"),
+    ("upsert_scored_articles", incoming.upsert_scored_articles, incoming.UPSERT_SCORED_ARTICLES_SQL, "table"),
+]
+
+
+@pytest.mark.parametrize("name,job,sql,sink", RESTARTABLE, ids=[r[0] for r in RESTARTABLE])
+def test_resume_after_stop_equals_one_run(spark, sf001, scratch, name, job, sql, sink):
+    root = os.path.join(scratch, f"{name}-" + uuid.uuid4().hex)
+    for t in ("news_articles", "stop_terms", "run_configs"):
+        read_table(spark, sf001, t).coalesce(1).write.parquet(os.path.join(root, f"{t}.parquet"))
+    src = read_table(spark, sf001, "incoming_articles")
+    bucket = F.abs(F.hash("article_id", "ingested_at")) % 4
+    folder = os.path.join(root, "incoming_articles.parquet")
+    state = {sink: os.path.join(root, "sink"), "checkpoint": os.path.join(root, "ckpt")}
+    src.filter(bucket <= 1).coalesce(1).write.mode("append").parquet(folder)
+    job(spark, root, max_files_per_trigger=1, **state)
+    # Stopped; more files arrive, including re-sent copies; the job resumes.
+    src.filter(bucket >= 1).coalesce(1).write.mode("append").parquet(folder)
+    src.filter(bucket == 0).coalesce(1).write.mode("append").parquet(folder)
+    got = job(spark, root, max_files_per_trigger=1, **state).collect()
+    assert_same_rows(got, duck(root).execute(sql).fetchall())
