@@ -59,13 +59,14 @@ def incoming_known_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def score_incoming_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_incoming_batch(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Score every distinct incoming delivery with the saved final model.
 
-    Deliveries with empty text are written to a reject table with a reason;
-    predictions are written to a table and returned from it.
+    ``model_path`` names a saved model (by default the one the final training
+    job saved).  Deliveries with empty text are written to a reject table
+    with a reason; predictions are written to a table and returned from it.
     """
-    model, labels = final_model(spark, data_dir)
+    model, labels = final_model(spark, data_dir, model_path)
     deliveries = inc.with_text(read_table(spark, data_dir, "incoming_articles"))
     rejects = (
         deliveries.filter(F.col("text") == F.lit(""))

@@ -205,13 +205,26 @@ def _remember_final_model(spark: SparkSession, data_dir: str, path: str) -> None
     _FINAL_MODELS[(spark.sparkContext.applicationId, data_dir.rstrip("/"))] = path
 
 
-def final_model(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, list[str]]:
-    """Load the model saved by :func:`train_final_model`, training it first if
-    this session has not saved one for ``data_dir``."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
-    if key not in _FINAL_MODELS or not path_exists(spark, _FINAL_MODELS[key]):
-        train_final_model(spark, data_dir)
-    model = PipelineModel.load(_FINAL_MODELS[key])
+def saved_model_path(spark: SparkSession, data_dir: str) -> str | None:
+    """Where :func:`train_final_model` saved its model in this session, if it did."""
+    return _FINAL_MODELS.get((spark.sparkContext.applicationId, data_dir.rstrip("/")))
+
+
+def final_model(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> tuple[PipelineModel, list[str]]:
+    """Load the saved text-to-prediction model and its class names.
+
+    ``model_path`` names a model saved by an earlier training run; without
+    it, the model :func:`train_final_model` saved in this session is used,
+    training it first if there is none.
+    """
+    if model_path is None:
+        model_path = saved_model_path(spark, data_dir)
+        if model_path is None or not path_exists(spark, model_path):
+            train_final_model(spark, data_dir)
+            model_path = saved_model_path(spark, data_dir)
+    model = PipelineModel.load(model_path)
     labels = next(s.labels for s in model.stages if isinstance(s, StringIndexerModel))
     return model, list(labels)
 

@@ -187,3 +187,17 @@ def test_final_model_reports_agree_with_its_metrics(spark, sf001):
     names = workflow(spark, sf001).labels
     assert sum(r[n] for r in matrix for n in names) == final.n_test
     assert sum(r[r.leaning] for r in matrix) == final.n_test - mistakes
+
+
+def test_scoring_loads_a_saved_model(spark, sf001):
+    from slant.plans import incoming
+
+    jobs.train_final_model(spark, sf001)
+    path = jobs.saved_model_path(spark, sf001)
+    assert path is not None
+    by_path = incoming.score_incoming_batch(spark, sf001, model_path=path)
+    default = incoming.score_incoming_batch(spark, sf001)
+    assert by_path.exceptAll(default).count() == 0 and default.exceptAll(by_path).count() == 0
+    probs = by_path.select("probability", "prediction").collect()
+    assert all(abs(sum(r.probability) - 1.0) < 1e-9 for r in probs)
+    assert all(max(range(len(r.probability)), key=lambda i: (r.probability[i], -i)) == int(r.prediction) for r in probs)
