@@ -102,9 +102,10 @@ def incoming_arrivals_per_hour(
     rows arrive."""
     ledger = ledger or new_path(spark, "arrivals_ledger")
     checkpoint = checkpoint or new_path(spark, "checkpoints")
-    drain(to_ledger(inc.hourly_arrivals(_incoming_stream(spark, data_dir, max_files_per_trigger)), ledger, checkpoint))
-    per_delivery = ledger_latest(spark, ledger, ["w", *inc.DELIVERY_KEY])
-    return inc.roll_up_hours(per_delivery)
+    per_delivery = inc.hourly_arrivals(_incoming_stream(spark, data_dir, max_files_per_trigger))
+    drain(to_ledger(per_delivery, ledger, checkpoint))
+    empty = inc.hourly_arrivals(read_table(spark, data_dir, "incoming_articles").limit(0))
+    return inc.roll_up_hours(ledger_latest(spark, ledger, ["w", *inc.DELIVERY_KEY], empty))
 
 
 def late_arrival_report(
@@ -115,7 +116,8 @@ def late_arrival_report(
     ledger = ledger or new_path(spark, "lateness_ledger")
     checkpoint = checkpoint or new_path(spark, "checkpoints")
     drain(to_ledger(inc.daily_lateness(_incoming_stream(spark, data_dir, max_files_per_trigger)), ledger, checkpoint))
-    return ledger_latest(spark, ledger, ["day"]).select(
+    empty = inc.daily_lateness(read_table(spark, data_dir, "incoming_articles").limit(0))
+    return ledger_latest(spark, ledger, ["day"], empty).select(
         "day", "deliveries", "late", "no_published", "max_delay_hours"
     )
 
@@ -151,7 +153,8 @@ def stream_prediction_share_by_day(
         .parquet(predictions)
     )
     drain(to_ledger(inc.daily_prediction_counts(scored), ledger, new_path(spark, "checkpoints")))
-    counts = ledger_latest(spark, ledger, ["day", "predicted_leaning"])
+    empty = inc.daily_prediction_counts(spark.read.schema(SCORED_SCHEMA).parquet(predictions).limit(0))
+    counts = ledger_latest(spark, ledger, ["day", "predicted_leaning"], empty)
     day_total = F.sum("deliveries").over(Window.partitionBy("day"))
     return counts.select("day", "predicted_leaning", "deliveries", (F.col("deliveries") / day_total).alias("share"))
 

@@ -53,14 +53,16 @@ def to_ledger(stream: DataFrame, path: str, checkpoint: str) -> DataStreamWriter
     )
 
 
-def ledger_latest(spark: SparkSession, path: str, keys: list[str], schema: str | None = None) -> DataFrame:
-    """Latest value of every group in a ledger (the value from its last batch)."""
-    try:
-        df = spark.read.parquet(path)
-    except Exception:
-        if schema is None:
-            raise
-        return spark.createDataFrame([], schema)
+def ledger_latest(spark: SparkSession, path: str, keys: list[str], empty: DataFrame) -> DataFrame:
+    """Latest value of every group in a ledger (the value from its last batch).
+
+    ``empty`` gives the result when the stream produced no batch at all.
+    """
+    from slant.session import path_exists
+
+    if not path_exists(spark, path):
+        return empty
+    df = spark.read.parquet(path)
     values = [c for c in df.columns if c not in keys and c != "batch_id"]
     latest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
     return latest.select(*keys, "_v.*")

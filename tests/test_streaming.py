@@ -142,3 +142,18 @@ def test_resume_after_stop_equals_one_run(spark, sf001, scratch, name, job, sql,
     src.filter(bucket == 0).coalesce(1).write.mode("append").parquet(folder)
     got = job(spark, root, max_files_per_trigger=1, **state).collect()
     assert_same_rows(got, duck(root).execute(sql).fetchall())
+
+
+def test_monitors_on_an_empty_stream(spark, sf001, scratch):
+    root = os.path.join(scratch, "empty-" + uuid.uuid4().hex)
+    for t in ("news_articles", "stop_terms"):
+        read_table(spark, sf001, t).coalesce(1).write.parquet(os.path.join(root, f"{t}.parquet"))
+    read_table(spark, sf001, "incoming_articles").limit(0).coalesce(1).write.parquet(
+        os.path.join(root, "incoming_articles.parquet")
+    )
+    hours = incoming.incoming_arrivals_per_hour(spark, root)
+    assert hours.count() == 0
+    assert hours.columns == ["window_start", "window_end", "n_rows", "deliveries"]
+    assert incoming.late_arrival_report(spark, root).count() == 0
+    assert incoming.stream_prediction_share_by_day(spark, root).count() == 0
+    assert incoming.upsert_scored_articles(spark, root).count() == 0
