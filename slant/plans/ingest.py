@@ -48,3 +48,11 @@ CSV_INGEST_ROUNDTRIP_SQL = "SELECT " + ", ".join(
     f"nullif({f.name}, '') AS {f.name}" if f.name in _STRING_COLUMNS else f.name
     for f in NEWS_ARTICLES_SCHEMA.fields
 ) + " FROM news_articles"
+
+# Re-reading the export infers back each column's stored type.
+CSV_SCHEMA_INFERENCE_SQL = """
+SELECT column_name, CASE data_type
+    WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'DOUBLE' THEN 'double'
+    WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' ELSE 'string' END AS data_type
+FROM information_schema.columns WHERE table_name = 'news_articles' ORDER BY ordinal_position
+"""

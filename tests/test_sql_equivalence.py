@@ -55,6 +55,7 @@ CASES = [
     ("top_confident_mistakes", models.top_confident_mistakes, models.TOP_CONFIDENT_MISTAKES_SQL),
     ("split_ratio_sweep", experiments.split_ratio_sweep, experiments.SPLIT_RATIO_SWEEP_SQL),
     ("csv_ingest_roundtrip", ingest.csv_ingest_roundtrip, ingest.CSV_INGEST_ROUNDTRIP_SQL),
+    ("csv_schema_inference", ingest.csv_schema_inference, ingest.CSV_SCHEMA_INFERENCE_SQL),
     ("incoming_known_articles", incoming.incoming_known_articles, incoming.INCOMING_KNOWN_ARTICLES_SQL),
     ("stream_dedup_incoming", incoming.stream_dedup_incoming, incoming.STREAM_DEDUP_INCOMING_SQL),
     ("incoming_arrivals_per_hour", incoming.incoming_arrivals_per_hour, incoming.INCOMING_ARRIVALS_PER_HOUR_SQL),
@@ -64,7 +65,7 @@ CASES = [
     ("upsert_scored_articles", incoming.upsert_scored_articles, incoming.UPSERT_SCORED_ARTICLES_SQL),
 ]
 
-ORDERED = {"head_rows"}
+ORDERED = {"head_rows", "csv_schema_inference"}
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
