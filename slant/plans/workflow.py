@@ -76,11 +76,14 @@ class ArticleWorkflow:
         self.num_features = int(num_features)
         self.label = label
         self._lock = threading.RLock()
+        self._written: list[str] = []
 
     def stale(self) -> bool:
-        """True when the written hashed table this workflow reads has gone."""
-        path = self.__dict__.get("_hashed_path")
-        return path is not None and not path_exists(self.spark, f"{path}/_SUCCESS")
+        """True when a table this workflow wrote and reads has gone."""
+        paths = list(self._written)
+        if "_hashed_path" in self.__dict__:
+            paths.append(self._hashed_path)
+        return any(not path_exists(self.spark, f"{p}/_SUCCESS") for p in paths)
 
     def release(self) -> None:
         """Forget fitted models; the shared hashed frame is released by :func:`release_all`."""
@@ -201,8 +204,16 @@ class ArticleWorkflow:
 
     @cached_property
     def nb_predictions(self) -> DataFrame:
-        """Test rows scored by Naive Bayes (with source and text for reports)."""
-        return self.score(self.nb_model, self.test_features)
+        """Test rows scored by Naive Bayes (with source and text for reports).
+
+        Scored once and written to the workspace; the many reports on these
+        predictions read that table (mostly just the label columns) instead
+        of each scoring the test rows again.
+        """
+        path = new_path(self.spark, "naive_bayes_test_predictions")
+        scored = write_table(self.score(self.nb_model, self.test_features), path)
+        self._written.append(path)
+        return scored
 
     def lr_model(self, weighted: bool, reg_param: float = 0.0, max_iter: int = 20):
         key = (bool(weighted), float(reg_param), int(max_iter))
