@@ -7,6 +7,7 @@ each run adds only its own split projection, fits and one small aggregate.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,6 +21,8 @@ from slant.session import new_path, write_table
 from slant.sources.tables import read_table
 
 SWEEP_RATIOS = (0.80, 0.85, 0.90)
+# Runs fitted at the same time; each fit's own jobs are spread by Spark.
+PARALLEL_RUNS = 4
 # run_configs is a configuration table, read whole to drive the runs.
 MAX_RUNS = 1_000
 
@@ -43,20 +46,24 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_ratio_sweep(spark: SparkSession, data_dir: str, ratios=SWEEP_RATIOS) -> DataFrame:
-    """Naive Bayes refitted and scored at each training share."""
-    rows = []
-    for r in ratios:
+    """Naive Bayes refitted and scored at each training share.
+
+    The shares' fits are independent, so they run concurrently; all share
+    one hashed-term table.
+    """
+
+    def one(r: float) -> DataFrame:
         wf = workflow(spark, data_dir, ratio=r)
         n = dict(wf.split_counts())
-        rows.append(
-            _metrics(wf.nb_predictions).select(
-                F.lit(float(r)).alias("ratio"),
-                F.lit(n.get("train", 0)).cast("long").alias("n_train"),
-                F.col("n_test"),
-                "accuracy", "weighted_f1", "weighted_precision", "weighted_recall",
-            )
+        return _metrics(wf.nb_predictions).select(
+            F.lit(float(r)).alias("ratio"),
+            F.lit(n.get("train", 0)).cast("long").alias("n_train"),
+            F.col("n_test"),
+            "accuracy", "weighted_f1", "weighted_precision", "weighted_recall",
         )
-    return _union(rows)
+
+    with ThreadPoolExecutor(max_workers=PARALLEL_RUNS) as pool:
+        return _union(list(pool.map(one, ratios)))
 
 
 def _per_class_with_metrics(pred: DataFrame, labels: list[str]) -> DataFrame:
@@ -119,27 +126,31 @@ def _run_predictions(spark: SparkSession, data_dir: str, cfg) -> tuple:
 def run_experiment_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every configured run's split sizes and test scores; best F1 marked.
 
-    The log is written to the workspace and returned from there.
+    ``run_configs`` is a small configuration table read whole; each run is a
+    distributed fit.  The log is written to the workspace and returned from
+    there.
     """
     configs = read_table(spark, data_dir, "run_configs").limit(MAX_RUNS + 1).collect()
     if len(configs) > MAX_RUNS:
         raise ValueError(f"more than {MAX_RUNS} run configurations")
-    rows = []
-    for cfg in sorted(configs, key=lambda c: c["run_id"]):
+    def one(cfg) -> DataFrame:
         wf, pred = _run_predictions(spark, data_dir, cfg)
         n = dict(wf.split_counts())
-        rows.append(
-            _metrics(pred).select(
-                F.lit(cfg["run_id"]).cast("int").alias("run_id"),
-                F.lit(cfg["model"]).alias("model"),
-                F.lit(cfg["train_ratio"]).cast("double").alias("train_ratio"),
-                F.lit(cfg["weighted"]).cast("boolean").alias("weighted"),
-                F.lit(cfg["tuned"]).cast("boolean").alias("tuned"),
-                F.lit(n.get("train", 0)).cast("long").alias("n_train"),
-                F.col("n_test"),
-                "accuracy", "weighted_f1", "weighted_precision", "weighted_recall",
-            )
+        return _metrics(pred).select(
+            F.lit(cfg["run_id"]).cast("int").alias("run_id"),
+            F.lit(cfg["model"]).alias("model"),
+            F.lit(cfg["train_ratio"]).cast("double").alias("train_ratio"),
+            F.lit(cfg["weighted"]).cast("boolean").alias("weighted"),
+            F.lit(cfg["tuned"]).cast("boolean").alias("tuned"),
+            F.lit(n.get("train", 0)).cast("long").alias("n_train"),
+            F.col("n_test"),
+            "accuracy", "weighted_f1", "weighted_precision", "weighted_recall",
         )
+
+    # Independent runs are fitted concurrently (runs on the same split share
+    # that split's fitted stages and take turns on them).
+    with ThreadPoolExecutor(max_workers=PARALLEL_RUNS) as pool:
+        rows = list(pool.map(one, sorted(configs, key=lambda c: c["run_id"])))
     log = _union(rows)
     best = Window.orderBy(F.desc("weighted_f1"), F.asc("run_id"))
     log = log.withColumn("is_best", F.row_number().over(best) == 1)

@@ -210,10 +210,11 @@ class ArticleWorkflow:
         predictions read that table (mostly just the label columns) instead
         of each scoring the test rows again.
         """
-        path = new_path(self.spark, "naive_bayes_test_predictions")
-        scored = write_table(self.score(self.nb_model, self.test_features), path)
-        self._written.append(path)
-        return scored
+        with self._lock:
+            path = new_path(self.spark, "naive_bayes_test_predictions")
+            scored = write_table(self.score(self.nb_model, self.test_features), path)
+            self._written.append(path)
+            return scored
 
     def lr_model(self, weighted: bool, reg_param: float = 0.0, max_iter: int = 20):
         key = (bool(weighted), float(reg_param), int(max_iter))
