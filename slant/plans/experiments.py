@@ -88,15 +88,19 @@ def _per_class_with_metrics(pred: DataFrame, labels: list[str]) -> DataFrame:
 
 
 def class_weight_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Logistic regression with and without balanced class weights."""
+    """Logistic regression with and without balanced class weights.
+
+    The two models are fitted concurrently on the same split and features.
+    """
     wf = workflow(spark, data_dir)
-    rows = [
-        _per_class_with_metrics(wf.lr_predictions(weighted=w), wf.labels).select(
+
+    def one(w: bool) -> DataFrame:
+        return _per_class_with_metrics(wf.lr_predictions(weighted=w), wf.labels).select(
             F.lit(w).alias("weighted"), "*"
         )
-        for w in (False, True)
-    ]
-    return _union(rows)
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        return _union(list(pool.map(one, (False, True))))
 
 
 def _run_predictions(spark: SparkSession, data_dir: str, cfg) -> tuple:

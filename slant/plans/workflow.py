@@ -40,6 +40,21 @@ def _hashed_columns(label: str) -> tuple[str, ...]:
     return ("article_id", "source", label, "text", "u", "raw_features")
 
 
+def _shared(build):
+    """A property built once per workflow under its lock, so concurrent jobs
+    never fit or write the same stage twice."""
+    name = build.__name__
+
+    def get(self):
+        with self._lock:
+            if name not in self.__dict__:
+                self.__dict__[name] = build(self)
+            return self.__dict__[name]
+
+    get.__doc__ = build.__doc__
+    return property(get)
+
+
 def workflow(
     spark: SparkSession,
     data_dir: str,
@@ -95,7 +110,7 @@ class ArticleWorkflow:
     def news(self) -> DataFrame:
         return read_table(self.spark, self.data_dir, "news_articles")
 
-    @cached_property
+    @_shared
     def stop_words(self) -> list[str]:
         return feat.stop_words(read_table(self.spark, self.data_dir, "stop_terms"))
 
@@ -123,7 +138,7 @@ class ArticleWorkflow:
     def term_stages(self) -> PipelineModel:
         return feat.term_pipeline(self.stop_words, self.num_features)
 
-    @cached_property
+    @_shared
     def hashed(self) -> DataFrame:
         """Labelled rows with hashed term counts and ``split``.
 
@@ -160,19 +175,17 @@ class ArticleWorkflow:
         return split.test_rows(self.hashed)
 
     # -- learned from training rows only ------------------------------------
-    @cached_property
+    @_shared
     def indexer(self):
-        with self._lock:
-            return fit_label_index(self.train, self.label, "label")
+        return fit_label_index(self.train, self.label, "label")
 
     @cached_property
     def labels(self) -> list[str]:
         return list(self.indexer.labels)
 
-    @cached_property
+    @_shared
     def idf_model(self):
-        with self._lock:
-            return feat.fit_idf(self.train)
+        return feat.fit_idf(self.train)
 
     @cached_property
     def class_weights(self) -> DataFrame:
@@ -192,17 +205,16 @@ class ArticleWorkflow:
         return split.test_rows(self.features)
 
     # -- models ---------------------------------------------------------------
-    @cached_property
+    @_shared
     def nb_model(self):
-        with self._lock:
-            return models.naive_bayes().fit(self.train_features)
+        return models.naive_bayes().fit(self.train_features)
 
     def score(self, model, df: DataFrame, keep=None) -> DataFrame:
         """Scored rows with id, source, label name and index, and text kept."""
         keep = keep or ("article_id", "source", self.label, "label", "text")
         return models.scored(model, df, self.labels, keep)
 
-    @cached_property
+    @_shared
     def nb_predictions(self) -> DataFrame:
         """Test rows scored by Naive Bayes (with source and text for reports).
 
@@ -210,26 +222,38 @@ class ArticleWorkflow:
         predictions read that table (mostly just the label columns) instead
         of each scoring the test rows again.
         """
+        path = new_path(self.spark, "naive_bayes_test_predictions")
+        scored = write_table(self.score(self.nb_model, self.test_features), path)
+        self._written.append(path)
+        return scored
+
+    def _memo(self, name: str, key: tuple, build):
+        """Build ``build()`` once per ``(name, key)``; different keys build
+        concurrently, the same key waits for the first build."""
         with self._lock:
-            path = new_path(self.spark, "naive_bayes_test_predictions")
-            scored = write_table(self.score(self.nb_model, self.test_features), path)
-            self._written.append(path)
-            return scored
-
-    def lr_model(self, weighted: bool, reg_param: float = 0.0, max_iter: int = 20):
-        key = (bool(weighted), float(reg_param), int(max_iter))
-        with self._lock:
-            cache = self.__dict__.setdefault("_lr_models", {})
+            cache = self.__dict__.setdefault(f"_{name}", {})
+            if key in cache:
+                return cache[key]
+            locks = self.__dict__.setdefault(f"_{name}_locks", {})
+            key_lock = locks.setdefault(key, threading.Lock())
+        with key_lock:
             if key not in cache:
-                train = self.train_features
-                wcol = None
-                if weighted:
-                    train = weights.attach_class_weights(train, self.class_weights, self.label)
-                    wcol = "class_weight"
-                lr = models.logistic_regression(max_iter=max_iter, reg_param=reg_param, weight_col=wcol)
-                cache[key] = lr.fit(train)
+                cache[key] = build()
             return cache[key]
 
+    def lr_model(self, weighted: bool, reg_param: float = 0.0, max_iter: int = 20):
+        """Logistic regression on all training rows (memoized per settings)."""
+
+        def build():
+            train, wcol = self.train_features, None
+            if weighted:
+                train = weights.attach_class_weights(train, self.class_weights, self.label)
+                wcol = "class_weight"
+            lr = models.logistic_regression(max_iter=max_iter, reg_param=reg_param, weight_col=wcol)
+            return lr.fit(train)
+
+        return self._memo("lr_models", (bool(weighted), float(reg_param), int(max_iter)), build)
+
     def lr_predictions(self, weighted: bool, reg_param: float = 0.0, max_iter: int = 20) -> DataFrame:
         return self.score(self.lr_model(weighted, reg_param, max_iter), self.test_features)
 
@@ -241,20 +265,19 @@ class ArticleWorkflow:
     def tuned(self, reg_grid=models.REG_GRID, iter_grid=models.ITER_GRID, inner_ratio: float = 0.8, weighted: bool = True):
         """Grid search on an inner holdout of the training rows (memoized)."""
         key = (tuple(float(r) for r in reg_grid), tuple(int(i) for i in iter_grid), float(inner_ratio), bool(weighted))
-        with self._lock:
-            cache = self.__dict__.setdefault("_tuned", {})
-            if key not in cache:
-                train = self.weighted_train_hashed if weighted else self.train
-                cache[key] = models.tune_lr(
-                    train,
-                    weight_col="class_weight" if weighted else None,
-                    reg_grid=reg_grid,
-                    iter_grid=iter_grid,
-                    inner_ratio=inner_ratio,
-                    seed=self.seed,
-                    label=self.label,
-                )
-            return cache[key]
+
+        def build():
+            return models.tune_lr(
+                self.weighted_train_hashed if weighted else self.train,
+                weight_col="class_weight" if weighted else None,
+                reg_grid=reg_grid,
+                iter_grid=iter_grid,
+                inner_ratio=inner_ratio,
+                seed=self.seed,
+                label=self.label,
+            )
+
+        return self._memo("tuned", key, build)
 
     def tuned_model(self, weighted: bool = True, **kw):
         """The winning settings refitted on all training rows."""
