@@ -14,15 +14,21 @@ from slant.session import literal_rows
 MAX_CLASSES = 10_000
 
 
-def label_indexer(label: str = "leaning", out: str = "label") -> StringIndexer:
-    """Descending training frequency, ties by code point; unseen labels fail."""
+def label_indexer(label: str = "leaning", out: str = "label", handle_invalid: str = "error") -> StringIndexer:
+    """Descending training frequency, ties by code point.
+
+    By default a label unseen in training (or NULL) fails the job rather than
+    being dropped silently; ``handle_invalid`` may be ``"skip"`` or ``"keep"``.
+    """
     return StringIndexer(
-        inputCol=label, outputCol=out, stringOrderType="frequencyDesc", handleInvalid="error"
+        inputCol=label, outputCol=out, stringOrderType="frequencyDesc", handleInvalid=handle_invalid
     )
 
 
-def fit_label_index(train: DataFrame, label: str = "leaning", out: str = "label") -> StringIndexerModel:
-    model = label_indexer(label, out).fit(train)
+def fit_label_index(
+    train: DataFrame, label: str = "leaning", out: str = "label", handle_invalid: str = "error"
+) -> StringIndexerModel:
+    model = label_indexer(label, out, handle_invalid).fit(train)
     if len(model.labels) > MAX_CLASSES:
         raise ValueError(f"{len(model.labels)} classes in '{label}'; at most {MAX_CLASSES} allowed")
     return model

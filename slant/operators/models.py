@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -127,6 +128,34 @@ def naive_bayes_parameters(
     )
 
 
+def text_pipeline(
+    train: DataFrame,
+    classifier,
+    stop_words: list[str],
+    num_features: int = 20_000,
+    text: str = "text",
+    label: str = "leaning",
+) -> PipelineModel:
+    """Fit label index, tokenizer, stop words, hashing, IDF and ``classifier``
+    as one pipeline on ``train``; the fitted model scores any frame with a
+    ``text`` column (the label column is optional when scoring)."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import IDF
+
+    from slant.operators.features import hashing_tf, stop_word_remover, tokenizer
+    from slant.operators.labels import label_indexer
+
+    stages = [
+        label_indexer(label, "label"),
+        tokenizer(text),
+        stop_word_remover(stop_words),
+        hashing_tf(num_features),
+        IDF(inputCol="raw_features", outputCol="features"),
+        classifier,
+    ]
+    return Pipeline(stages=stages).fit(train)
+
+
 @dataclass
 class TuningResult:
     """Outcome of a grid search: the winning settings and every candidate's

@@ -40,6 +40,18 @@ def random_split(df: DataFrame, ratio: float = 0.85, seed: int = 42) -> DataFram
     )
 
 
+def train_test_split(
+    df: DataFrame, key: str = "article_id", ratio: float = 0.85, seed: int = 42, method: str = "hash"
+) -> DataFrame:
+    """Adds ``split``: by key hash (``method="hash"``, also adds ``u``) or by a
+    seeded random draw (``method="random"``)."""
+    if method == "hash":
+        return hash_split(df, key, ratio, seed)
+    if method == "random":
+        return random_split(df, ratio, seed)
+    raise ValueError(f"unknown split method '{method}'")
+
+
 def split_sizes(df: DataFrame) -> DataFrame:
     return df.groupBy("split").agg(F.count(F.lit(1)).alias("n_rows"))
 

@@ -201,3 +201,32 @@ def test_scoring_loads_a_saved_model(spark, sf001):
     probs = by_path.select("probability", "prediction").collect()
     assert all(abs(sum(r.probability) - 1.0) < 1e-9 for r in probs)
     assert all(max(range(len(r.probability)), key=lambda i: (r.probability[i], -i)) == int(r.prediction) for r in probs)
+
+
+def test_text_pipeline_matches_the_shared_stages(spark, sf001):
+    from slant.operators import split as sp
+
+    wf = workflow(spark, sf001)
+    train = sp.train_rows(wf.split)
+    model = models.text_pipeline(train, models.naive_bayes(), wf.stop_words)
+    got = {
+        (r.article_id, r.text): (r.prediction, tuple(round(p, 9) for p in r.probability))
+        for r in models.scored(model, sp.test_rows(wf.split), wf.labels, ["article_id", "text"]).collect()
+    }
+    want = {
+        (r.article_id, r.text): (r.prediction, tuple(round(p, 9) for p in r.probability))
+        for r in wf.nb_predictions.collect()
+    }
+    assert got == want
+
+
+def test_split_methods(spark):
+    from slant.operators import split as sp
+
+    rows = spark.range(500).select(F.col("id").alias("article_id"))
+    hashed = sp.train_test_split(rows, method="hash")
+    assert "u" in hashed.columns
+    randomized = sp.train_test_split(rows, method="random")
+    assert randomized.count() == 500
+    with pytest.raises(ValueError):
+        sp.train_test_split(rows, method="other")
