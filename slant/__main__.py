@@ -34,6 +34,7 @@ def resolve(job: str):
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the arguments, run the job and show or write its result."""
     parser = argparse.ArgumentParser(prog="slant", description=__doc__.splitlines()[0])
     parser.add_argument("job")
     parser.add_argument("data_dir")

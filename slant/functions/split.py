@@ -17,6 +17,7 @@ TWO_POW_32 = 4294967296.0
 
 
 def unit_hash(key: str | Column, seed: int) -> Column:
+    """Key and seed hashed to a number in [0, 1) (see the module description)."""
     key_col = F.col(key) if isinstance(key, str) else key
     digest = F.md5(F.concat(F.lit(f"{seed}:"), key_col.cast("string")))
     top32 = F.conv(F.substring(digest, 1, 8), 16, 10).cast("long")

@@ -20,6 +20,7 @@ def _div0(num: Column, den: Column) -> Column:
 
 
 def confusion_counts(pred: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """Rows per observed (label, prediction) pair: at most K x K rows."""
     return pred.groupBy(label, prediction).agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -85,6 +86,7 @@ def metrics_row(confusion: DataFrame) -> DataFrame:
 
 
 def mistakes(pred: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """Rows whose prediction differs from the true class."""
     return pred.filter(F.col(label) != F.col(prediction))
 
 
@@ -127,6 +129,7 @@ def mistake_comparison(pred: DataFrame, name: str = "leaning") -> DataFrame:
 
 
 def misclassified_rows(pred: DataFrame, text: str = "text", text_len: int = 500) -> DataFrame:
+    """Mistaken rows with their probabilities and a one-line text preview."""
     return mistakes(pred).select(
         "article_id", "source", "leaning", "predicted_leaning", "probability",
         one_line_preview(text, text_len).alias("text_preview"),
@@ -163,6 +166,7 @@ def confusion_matrix(confusion: DataFrame, labels: list[str], name: str = "leani
 
 
 def source_mistake_rates(pred: DataFrame, source: str = "source") -> DataFrame:
+    """Test rows, mistakes and error rate per publisher, ranked worst first."""
     per_source = pred.groupBy(source).agg(
         F.count(F.lit(1)).alias("test_rows"),
         F.count_if(F.col("label") != F.col("prediction")).alias("mistakes"),

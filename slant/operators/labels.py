@@ -28,6 +28,7 @@ def label_indexer(label: str = "leaning", out: str = "label", handle_invalid: st
 def fit_label_index(
     train: DataFrame, label: str = "leaning", out: str = "label", handle_invalid: str = "error"
 ) -> StringIndexerModel:
+    """Fit the class index on training rows, refusing an implausible number of classes."""
     model = label_indexer(label, out, handle_invalid).fit(train)
     if len(model.labels) > MAX_CLASSES:
         raise ValueError(f"{len(model.labels)} classes in '{label}'; at most {MAX_CLASSES} allowed")

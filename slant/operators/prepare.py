@@ -24,6 +24,7 @@ def combine_text(
 
 
 def drop_empty_text(df: DataFrame, text: str = "text") -> DataFrame:
+    """Rows whose combined text is not the empty string."""
     return df.filter(F.col(text) != F.lit(""))
 
 

@@ -53,14 +53,17 @@ def train_test_split(
 
 
 def split_sizes(df: DataFrame) -> DataFrame:
+    """Rows per split value."""
     return df.groupBy("split").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def train_rows(df: DataFrame) -> DataFrame:
+    """Rows of the training side."""
     return df.filter(F.col("split") == F.lit(TRAIN))
 
 
 def test_rows(df: DataFrame) -> DataFrame:
+    """Rows of the test side."""
     return df.filter(F.col("split") == F.lit(TEST))
 
 

@@ -138,6 +138,7 @@ def validate_article_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared rows that carry a label: the rows training and evaluation use."""
     return labelled_rows(workflow(spark, data_dir).prepared)
 
 

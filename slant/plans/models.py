@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 from slant.operators import evaluation as ev
 from slant.operators import models
 from slant.operators.labels import label_mapping
-from slant.operators.prepare import labelled_rows
 from slant.plans import sql_fragments as sq
 from slant.plans.workflow import workflow
 from slant.session import literal_rows, new_path, path_exists, write_table
@@ -50,22 +49,27 @@ def _nb_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test rows per observed (true class, predicted class) pair."""
     return _nb_confusion(spark, data_dir)
 
 
 def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of test rows and the share predicted correctly."""
     return ev.metrics_row(_nb_confusion(spark, data_dir)).select("n_test", "accuracy")
 
 
 def weighted_f1(spark: SparkSession, data_dir: str) -> DataFrame:
+    """F1 per true class, weighted by its test rows (the tuning objective)."""
     return ev.metrics_row(_nb_confusion(spark, data_dir)).select("weighted_f1")
 
 
 def weighted_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision per true class, weighted by its test rows."""
     return ev.metrics_row(_nb_confusion(spark, data_dir)).select("weighted_precision")
 
 
 def weighted_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recall per true class, weighted by its test rows; equals accuracy."""
     return ev.metrics_row(_nb_confusion(spark, data_dir)).select("weighted_recall")
 
 
@@ -91,14 +95,12 @@ def per_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mistake_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each true class's share of all mistakes (not its error rate), with the mistake total."""
     return ev.mistake_distribution(workflow(spark, data_dir).nb_predictions, "leaning")
 
 
-def test_mistake_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.mistake_comparison(workflow(spark, data_dir).nb_predictions, "leaning")
-
-
 def misclassified_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wrongly predicted test rows with publisher, both classes, probabilities and a 500-character preview."""
     return ev.misclassified_rows(workflow(spark, data_dir).nb_predictions, "text", 500)
 
 
@@ -123,10 +125,12 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mistake_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error rate of the test predictions per publisher, worst first."""
     return ev.source_mistake_rates(workflow(spark, data_dir).nb_predictions, "source")
 
 
 def top_confident_mistakes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 wrong test predictions made with the highest confidence."""
     return ev.top_confident_mistakes(workflow(spark, data_dir).nb_predictions, 20, "text")
 
 
@@ -229,10 +233,6 @@ def final_model(
     return model, list(labels)
 
 
-def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labelled_rows(workflow(spark, data_dir).prepared)
-
-
 # -- the same results in SQL (DuckDB, tables as views under their names) -------
 
 _NB = f"WITH {sq.naive_bayes_ctes()}"

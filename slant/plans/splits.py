@@ -26,6 +26,7 @@ def random_train_test_split(spark: SparkSession, data_dir: str, ratio: float = 0
 
 
 def split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training and test row counts of the key-hash split."""
     return sp.split_sizes(workflow(spark, data_dir).split)
 
 
@@ -35,14 +36,17 @@ def split_leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def test_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each class's test rows and its share of the test set, in percent to two places."""
     return sp.test_distribution(sp.test_rows(workflow(spark, data_dir).split), "leaning")
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balanced class weights ``N / (K * n_c)`` from the training rows only."""
     return workflow(spark, data_dir).class_weights
 
 
 def attach_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every training row with its class's weight, for weighted fitting."""
     wf = workflow(spark, data_dir)
     train = sp.train_rows(wf.split).select("article_id", "leaning")
     return weights.attach_class_weights(train, wf.class_weights, "leaning").select(
@@ -58,6 +62,7 @@ def index_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class dictionary: class index to label name, most frequent class first."""
     wf = workflow(spark, data_dir)
     return _label_mapping(spark, wf.labels, "leaning")
 

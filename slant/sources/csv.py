@@ -22,6 +22,7 @@ _COMMON = {"header": "true", "quote": '"', "escape": '"', "timestampFormat": TIM
 
 
 def write_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` as a headed, quoted CSV folder (one part file per partition)."""
     (
         df.write.mode("errorifexists")
         .options(**_COMMON)

@@ -20,6 +20,7 @@ def utc_day(ts: str) -> Column:
 
 
 def with_text(deliveries: DataFrame) -> DataFrame:
+    """Adds the combined, lower-cased model input ``text`` of each delivery."""
     return deliveries.withColumn("text", combined_text("clean_title", "clean_content"))
 
 
@@ -59,6 +60,7 @@ def hourly_arrivals(deliveries: DataFrame) -> DataFrame:
 
 
 def roll_up_hours(per_delivery: DataFrame) -> DataFrame:
+    """Rows and distinct deliveries per hourly window from per-delivery copy counts."""
     return per_delivery.groupBy("w").agg(
         F.sum("copies").cast("long").alias("n_rows"),
         F.count(F.lit(1)).alias("deliveries"),
@@ -88,6 +90,7 @@ def daily_lateness(deliveries: DataFrame) -> DataFrame:
 
 
 def daily_prediction_counts(scored_deliveries: DataFrame) -> DataFrame:
+    """Scored deliveries per UTC arrival day and predicted class."""
     return scored_deliveries.groupBy(
         utc_day("ingested_at").alias("day"), "predicted_leaning"
     ).agg(F.count(F.lit(1)).alias("deliveries"))

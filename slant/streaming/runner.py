@@ -46,6 +46,7 @@ def ledger_writer(path: str):
 
 
 def to_ledger(stream: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
+    """Write an update-mode aggregate into a per-batch ledger (see :func:`ledger_writer`)."""
     return (
         stream.writeStream.outputMode("update")
         .foreachBatch(ledger_writer(path))
