@@ -46,15 +46,18 @@ def incoming_known_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The labelled table is reduced to one row per article first (row count
     and its distinct labels, at most the number of classes), so a heavily
-    repeated article costs one row in the join.
+    repeated article costs one row in the join.  Deliveries are joined
+    before they are de-duplicated: only the few matching rows are then
+    de-duplicated, and they are already partitioned by article.
     """
     news = read_table(spark, data_dir, "news_articles").select("article_id", "leaning")
     known = news.groupBy("article_id").agg(
         F.count(F.lit(1)).alias("labelled_rows"),
         F.sort_array(F.collect_set("leaning")).alias("known_leanings"),
     )
-    deliveries = read_table(spark, data_dir, "incoming_articles").select(*inc.DELIVERY_KEY).distinct()
-    return deliveries.join(known, "article_id", "inner").select(
+    deliveries = read_table(spark, data_dir, "incoming_articles").select(*inc.DELIVERY_KEY)
+    matched = deliveries.join(known, "article_id", "inner")
+    return matched.dropDuplicates(inc.DELIVERY_KEY).select(
         "article_id", "ingested_at", "labelled_rows", "known_leanings"
     )
 
