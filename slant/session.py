@@ -61,7 +61,10 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    if partition_by:
+        return df.sparkSession.read.parquet(path)
+    # The schema is known, so reading back needs no pass over file footers.
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 # Inputs read in at most this many scan splits (a few GB) are small enough
