@@ -106,11 +106,6 @@ def bucket_of_terms(spark: SparkSession, terms: DataFrame, term: str, num_featur
     return hashed.withColumn("bucket", F.element_at(u["indices"], 1)).drop("_one", "_v")
 
 
-def token_rows(df: DataFrame, tokens: str, keep: Sequence[str]) -> DataFrame:
-    """One row per token occurrence: ``(keep..., token)``."""
-    return df.select(*keep, F.explode(tokens).alias("token"))
-
-
 def top_n_per_group(df: DataFrame, group: Sequence[str], order: Sequence, n: int, rank: str = "rank") -> DataFrame:
     """The first ``n`` rows of each group in ``order``, numbered from 1."""
     w = Window.partitionBy(*group).orderBy(*order)
