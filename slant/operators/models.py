@@ -9,17 +9,27 @@ neither training nor scoring shuffles the article rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.feature import IDF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slant.functions.split import unit_hash
-from slant.operators.labels import index_to_name
+from slant.operators.evaluation import confusion_counts, metrics_row
+from slant.operators.features import (
+    fit_idf,
+    hashing_tf,
+    stop_word_remover,
+    tokenizer,
+    vector_entries,
+)
+from slant.operators.labels import fit_label_index, index_to_name, label_indexer
 
 REG_GRID = (0.0, 0.01, 0.1)
 ITER_GRID = (10, 20)
@@ -85,8 +95,6 @@ def naive_bayes_parameters(
     ``log_prior = ln((n_c + s) / (m + K s))``,
     ``log_likelihood = ln((S_cb + s) / (S_c + num_features * s))``.
     """
-    from slant.operators.features import vector_entries
-
     k, f, s = len(labels), int(num_features), float(smoothing)
     entries = vector_entries(train, features, [label], "bucket", "value")
     s_cb = entries.groupBy(F.col(label).cast("int").alias("label_index"), "bucket").agg(
@@ -139,12 +147,6 @@ def text_pipeline(
     """Fit label index, tokenizer, stop words, hashing, IDF and ``classifier``
     as one pipeline on ``train``; the fitted model scores any frame with a
     ``text`` column (the label column is optional when scoring)."""
-    from pyspark.ml import Pipeline
-    from pyspark.ml.feature import IDF
-
-    from slant.operators.features import hashing_tf, stop_word_remover, tokenizer
-    from slant.operators.labels import label_indexer
-
     stages = [
         label_indexer(label, "label"),
         tokenizer(text),
@@ -198,12 +200,6 @@ def tune_lr(
     aggregate.  Ties go to the first candidate in grid order (reg_param,
     then max_iter).
     """
-    from concurrent.futures import ThreadPoolExecutor
-
-    from slant.operators.evaluation import confusion_counts, metrics_row
-    from slant.operators.features import fit_idf
-    from slant.operators.labels import fit_label_index
-
     rows = inner_split(train, inner_ratio, seed)
     fit_rows = rows.filter(F.col("inner"))
     indexer = fit_label_index(fit_rows, label, "label")
