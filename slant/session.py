@@ -96,7 +96,7 @@ def literal_rows(spark: SparkSession, rows: list[tuple], schema: T.StructType) -
     """
     fields = schema.fields
     if not rows:
-        return spark.createDataFrame([], schema)
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
     values = [
         F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, fields)]) for row in rows
     ]

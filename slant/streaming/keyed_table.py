@@ -17,12 +17,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from slant.session import literal_rows
 
 KEY = "article_id"
 VALUE_COLUMNS = ("ingested_at", "prediction", "predicted_leaning", "probability")
-SCHEMA = (
-    "article_id bigint, ingested_at timestamp, n_deliveries bigint, prediction double, "
-    "predicted_leaning string, probability array<double>"
+SCHEMA = T.StructType(
+    [
+        T.StructField("article_id", T.LongType()),
+        T.StructField("ingested_at", T.TimestampType()),
+        T.StructField("n_deliveries", T.LongType()),
+        T.StructField("prediction", T.DoubleType()),
+        T.StructField("predicted_leaning", T.StringType()),
+        T.StructField("probability", T.ArrayType(T.DoubleType())),
+    ]
 )
 
 
@@ -55,7 +64,7 @@ class KeyedPredictionTable:
         """The latest committed snapshot (older than ``before`` if given)."""
         vs = [v for v in self.versions() if before is None or v < before]
         if not vs:
-            return self.spark.createDataFrame([], SCHEMA)
+            return literal_rows(self.spark, [], SCHEMA)
         return self.spark.read.parquet(f"{self.root}/v={vs[-1]}")
 
     def merge(self, scored: DataFrame, version: int) -> None:
