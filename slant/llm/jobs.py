@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slant.llm import decontamination, packing, secret_scan, toxicity
+from slant.llm import decontamination, ngram_join, packing, secret_scan, toxicity
 from slant.llm.tokens import default_tokenizer
 from slant.sources.tables import read_table
 
@@ -21,7 +21,12 @@ def in_fold(fold: int, folds: int = 4) -> Column:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of at most 1024 tokens."""
-    pieces = packing.token_pieces(read_table(spark, data_dir, "documents"), default_tokenizer())
+    return pack_documents(read_table(spark, data_dir, "documents"))
+
+
+def pack_documents(docs: DataFrame) -> DataFrame:
+    """Where each piece of each document goes, with a checksum of its token ids."""
+    pieces = packing.token_pieces(docs, default_tokenizer())
     digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packing.pack(digests)
 
@@ -61,3 +66,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     found = decontamination.benchmark_leaks(docs, read_table(spark, data_dir, "benchmark"))
     return found.select("doc_id", F.inline("leaks"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose word 5-grams are similar by 0.8 or more."""
+    return ngram_join.similar_documents(read_table(spark, data_dir, "documents"))
