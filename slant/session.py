@@ -4,8 +4,8 @@ Jobs that must leave durable output (prepared tables, saved models,
 quarantine tables, stream checkpoints) write under one workspace folder
 that every executor can reach.  The workspace lives inside the folder the
 cluster names in ``spark.checkpoint.dir``; it is never a machine-local
-temporary folder.  The setting is read from the session; callers that run
-without a cluster (tests, a laptop) set it themselves.
+temporary folder.  Where that setting is absent, as on a laptop, the session's
+warehouse folder takes its place.
 """
 
 from __future__ import annotations
@@ -20,15 +20,12 @@ WORKSPACE_NAME = "slant"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder configured for this session."""
+    """The shared checkpoint folder of this session, else its warehouse folder."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by "
-            "the driver and all executors before running slant jobs"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
 
