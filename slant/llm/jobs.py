@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slant.llm import decontamination, ngram_join, packing, secret_scan, toxicity
+from slant.llm import decontamination, knn_join, ngram_join, packing, secret_scan, surrogates, toxicity
 from slant.llm.tokens import default_tokenizer
 from slant.sources.tables import read_table
 
@@ -71,3 +71,18 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose word 5-grams are similar by 0.8 or more."""
     return ngram_join.similar_documents(read_table(spark, data_dir, "documents"))
+
+
+def documents_with_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with surrogates in place of personal data."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return surrogates.with_surrogates(docs, key="documents")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best inner products of every fiftieth embedding with all others."""
+    rows = read_table(spark, data_dir, "embeddings")
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    vector = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    vectors = rows.where(finite).select(F.col("vec_id").alias("id"), vector.alias("vector"))
+    return knn_join.top_products(vectors.where("id % 50 = 0"), vectors, 5)
