@@ -21,9 +21,9 @@ from slant.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that a classifier learned from ``labels`` scores below 0.3."""
+    """Documents that a classifier learned from ``labels`` scores below 0.5."""
     model = toxicity.fit_on_labels(docs, read_table(spark, data_dir, "labels"), F.lit(True))
-    return docs.where(toxicity.toxicity_score(F.col("text"), model) < 0.3)
+    return docs.where(toxicity.toxicity_score(F.col("text"), model) < 0.5)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
