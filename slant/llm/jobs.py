@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slant.llm import decontamination, knn_join, ngram_join, packing, secret_scan, surrogates, toxicity
+from slant.llm import training_order as training_order_
 from slant.llm.tokens import default_tokenizer
+from slant.session import new_path
 from slant.sources.tables import read_table
 
 
@@ -86,3 +88,10 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     vector = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
     vectors = rows.where(finite).select(F.col("vec_id").alias("id"), vector.alias("vector"))
     return knn_join.top_products(vectors.where("id % 50 = 0"), vectors, 5)
+
+
+def training_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as binary shards in a random order; list the slots."""
+    docs = read_table(spark, data_dir, "documents")
+    path = new_path(spark, "shards")
+    return training_order_.write_training_order(docs, path, default_tokenizer(), key=2024)
