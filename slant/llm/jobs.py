@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slant.llm import decontamination, knn_join, ngram_join, packing, secret_scan, surrogates, toxicity
+from slant.llm import decontamination, knn_join, ngram_join, packing, passages, secret_scan, surrogates, toxicity
 from slant.llm import training_order as training_order_
 from slant.llm.tokens import default_tokenizer
 from slant.session import new_path
@@ -95,3 +95,8 @@ def training_order(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     path = new_path(spark, "shards")
     return training_order_.write_training_order(docs, path, default_tokenizer(), key=2024)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents share."""
+    return passages.repeated_passages(read_table(spark, data_dir, "documents"))
