@@ -170,7 +170,8 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
                 hashes, of = _distinct(hashes[hit], of[hit])
                 place, hit = _weights_of(hashes, model.features)
                 np.add.at(total, of[hit], model.weights[place])
-            out.append(1 / (1 + np.exp(-np.clip(total, -700, 700))))
+            with np.errstate(over="ignore"):
+                out.append(1 / (1 + np.exp(-total)))
         return pa.array(np.concatenate(out))
 
     return score(plain_text(text))

@@ -9,6 +9,7 @@ front to back and resumes at any slot.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -56,7 +57,8 @@ def slot(index: Column, count: int, key: int) -> Column:
 
 
 def token_sequences(docs: DataFrame, tokenizer: str, length: int, end_id: int) -> DataFrame:
-    """(first_doc, ids): all texts one after the other in sequences of ``length``.
+    """(first_doc, ids_crc32, ids): all texts one after the other in sequences
+    of ``length``.
 
     ``ids`` are compressed unsigned 16-bit integers.  Each document ends with
     ``end_id``, which also fills the last sequence of each few megabytes.
@@ -75,13 +77,14 @@ def token_sequences(docs: DataFrame, tokenizer: str, length: int, end_id: int) -
             yield pa.RecordBatch.from_arrays(
                 [
                     rows.column(0).take(pa.array(np.minimum(first, rows.num_rows - 1))),
+                    pa.array([crc32(x) for x in ids], pa.int64()),
                     pa.array([pa.compress(x.tobytes(), "zstd", asbytes=True) for x in ids], pa.binary()),
                 ],
-                names=["first_doc", "ids"],
+                names=["first_doc", "ids_crc32", "ids"],
             )
 
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInArrow(cut, "first_doc long, ids binary")
+    return texts.mapInArrow(cut, "first_doc long, ids_crc32 long, ids binary")
 
 
 def write_training_order(
@@ -95,6 +98,9 @@ def write_training_order(
 ) -> DataFrame:
     """Write all documents (doc_id, text) as shards under ``path``.
 
+    ``docs`` must be read from files, so that rows come in the same order
+    twice.
+
     Shard s, the one file in ``path``/shard=s, holds the slots from s times
     ``per_shard`` on, each as ``length`` little-endian 16-bit ids and a 0.
     Returns slot, shard, place in the shard, first_doc (whose text the
@@ -103,38 +109,37 @@ def write_training_order(
     shards.
     """
     spark = docs.sparkSession
-    stored = token_sequences(docs, tokenizer, length, end_id)
-    stored = stored.withColumn("part", F.spark_partition_id()).withColumn(
+    sequences = token_sequences(docs, tokenizer, length, end_id)
+    sequences = sequences.withColumn("part", F.spark_partition_id()).withColumn(
         "row", F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
     )
-    stored = write_table(stored, new_path(spark, "sequences"))
-    # One row for each task that wrote sequences.
-    counts = sorted(tuple(r) for r in stored.groupBy("part").count().collect())
+    # The slots need the number of sequences.  Tokenising twice takes less room
+    # than a further copy of all ids.
+    listed = write_table(sequences.drop("ids"), new_path(spark, "sequences"))
+    # One row for each task that made sequences.
+    counts = sorted(tuple(r) for r in listed.groupBy("part").count().collect())
     before = np.cumsum([0, *(c for _, c in counts)]).tolist()
     total = before[-1]
-    begins = spark.createDataFrame([(p, b) for (p, _), b in zip(counts, before)], "part int, before long")
-    placed = (
-        stored.join(F.broadcast(begins), "part")
-        .withColumn("slot", slot(F.col("before") + F.col("row"), max(total, 1), key))
-        .withColumn("shard", F.expr(f"int(slot div {per_shard})"))
+    begins = F.broadcast(
+        spark.createDataFrame([(p, b) for (p, _), b in zip(counts, before)], "part int, before long")
     )
 
+    def placed(rows: DataFrame) -> DataFrame:
+        rows = rows.join(begins, "part")
+        rows = rows.withColumn("slot", slot(F.col("before") + F.col("row"), max(total, 1), key))
+        return rows.withColumn("shard", F.expr(f"int(slot div {per_shard})"))
+
     @F.arrow_udf("binary")
     def opened(ids: pa.Array) -> pa.Array:
         return pa.array([pa.decompress(x.as_buffer(), 2 * length, "zstd", asbytes=True) for x in ids], pa.binary())
 
     if total:
-        shards = placed.select("shard", "slot", "ids").repartitionById(-(-total // per_shard), "shard")
-        shards.sortWithinPartitions("shard", "slot").select(
-            "shard", opened("ids").cast("string").alias("value")
-        ).write.partitionBy("shard").option("lineSep", END).text(path)
-    return placed.select(
-        "slot",
-        "shard",
-        (F.col("slot") % per_shard).alias("place"),
-        "first_doc",
-        F.crc32(opened("ids")).alias("ids_crc32"),
-    )
+        shards = placed(sequences).select("shard", "slot", "ids")
+        shards = shards.repartitionById(-(-total // per_shard), "shard").sortWithinPartitions("shard", "slot")
+        ids = opened("ids").cast("string").alias("value")
+        shards.select("shard", ids).write.partitionBy("shard").option("lineSep", END).text(path)
+    place = (F.col("slot") % per_shard).alias("place")
+    return placed(listed).select("slot", "shard", place, "first_doc", "ids_crc32")
 
 
 def read_shard(file: str, length: int = 1024, place: int = 0) -> np.ndarray:
