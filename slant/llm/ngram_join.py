@@ -97,18 +97,28 @@ def _with_count(rows: DataFrame, key: str) -> DataFrame:
 
 def _buckets(texts: DataFrame) -> DataFrame:
     """(bucket, count, doc, path1) of documents that share paths with others."""
-    rows = texts.select("doc", "path1", "path2", "path3", F.explode("path1").alias("bucket"))
-    rows = write_table(_with_count(rows, "bucket"), new_path(texts.sparkSession, "paths"))
-    leaves = rows.where(F.col("count") <= BUCKET).select("bucket", "count", "doc", "path1")
+    spark = texts.sparkSession
+    paths = texts.select("doc", F.explode("path1").alias("bucket"))
+    shared = write_table(_with_count(paths, "bucket"), new_path(spark, "paths"))
+    # A document similar to another shares most of its paths; few do, and only
+    # those take all their paths along.
+    held = shared.groupBy("doc").agg(F.count("*").alias("held"))
+    likely = texts.join(held, "doc").where(F.col("held") >= ALIKE * F.size("path1"))
+    likely = write_table(likely.select("doc", "path1", "path2", "path3"), new_path(spark, "paths"))
+    small = F.col("count") <= BUCKET
+    leaves = shared.where(small).join(likely.select("doc", "path1"), "doc").select("bucket", "count", "doc", "path1")
+    rows = shared.where(~small).select("doc", "bucket", "count")
     for depth in range(2, DEPTH + 1):
         run = F.col("bucket").bitwiseAND(255)
         further = F.filter(f"path{depth}", lambda p: p.bitwiseAND(255) == run)
-        split = rows.where(F.col("count") > BUCKET).withColumn("next", F.explode(further))
+        split = rows.where(~small).join(likely.select("doc", f"path{depth}"), "doc")
         bucket = F.xxhash64("bucket", "next").bitwiseAND(~255).bitwiseOR(run)
-        split = split.select("doc", "path1", "path2", "path3", bucket.alias("bucket"))
-        rows = write_table(_with_count(split, "bucket"), new_path(texts.sparkSession, "paths"))
-        done = rows if depth == DEPTH else rows.where(F.col("count") <= BUCKET)
-        leaves = leaves.unionAll(done.select("bucket", "count", "doc", "path1"))
+        split = split.withColumn("next", F.explode(further)).select("doc", bucket.alias("bucket"))
+        rows = write_table(_with_count(split, "bucket"), new_path(spark, "paths"))
+        done = rows if depth == DEPTH else rows.where(small)
+        leaves = leaves.unionAll(
+            done.join(likely.select("doc", "path1"), "doc").select("bucket", "count", "doc", "path1")
+        )
     return leaves
 
 
