@@ -17,20 +17,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 NUM_FEATURES = 20_000
-# The stop list is a parameter, collected once to configure the remover.
-MAX_STOP_TERMS = 100_000
 
 
 def stop_words(stop_terms: DataFrame, lang: str = "en") -> list[str]:
     """The stop list for ``lang`` (a small fixed table) as a Python list."""
-    rows = (
-        stop_terms.filter(F.col("lang") == F.lit(lang))
-        .select("term")
-        .limit(MAX_STOP_TERMS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_STOP_TERMS:
-        raise ValueError(f"stop list for '{lang}' exceeds {MAX_STOP_TERMS} terms")
+    rows = stop_terms.filter(F.col("lang") == F.lit(lang)).select("term").collect()
     return sorted(r.term for r in rows)
 
 

@@ -9,10 +9,6 @@ from pyspark.sql import types as T
 
 from slant.session import literal_rows
 
-# A classifier keeps K x num_features coefficients on the driver, so the
-# number of classes is bounded; anything past this is a mislabelled column.
-MAX_CLASSES = 10_000
-
 
 def label_indexer(label: str = "leaning", out: str = "label", handle_invalid: str = "error") -> StringIndexer:
     """Descending training frequency, ties by code point.
@@ -28,11 +24,8 @@ def label_indexer(label: str = "leaning", out: str = "label", handle_invalid: st
 def fit_label_index(
     train: DataFrame, label: str = "leaning", out: str = "label", handle_invalid: str = "error"
 ) -> StringIndexerModel:
-    """Fit the class index on training rows, refusing an implausible number of classes."""
-    model = label_indexer(label, out, handle_invalid).fit(train)
-    if len(model.labels) > MAX_CLASSES:
-        raise ValueError(f"{len(model.labels)} classes in '{label}'; at most {MAX_CLASSES} allowed")
-    return model
+    """Fit the class index on training rows."""
+    return label_indexer(label, out, handle_invalid).fit(train)
 
 
 def label_mapping(spark: SparkSession, labels: list[str], name: str = "leaning") -> DataFrame:

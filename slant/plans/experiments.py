@@ -23,8 +23,6 @@ from slant.sources.tables import read_table
 SWEEP_RATIOS = (0.80, 0.85, 0.90)
 # Runs fitted at the same time; each fit's own jobs are spread by Spark.
 PARALLEL_RUNS = 4
-# run_configs is a configuration table, read whole to drive the runs.
-MAX_RUNS = 1_000
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -134,9 +132,7 @@ def run_experiment_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     distributed fit.  The log is written to the workspace and returned from
     there.
     """
-    configs = read_table(spark, data_dir, "run_configs").limit(MAX_RUNS + 1).collect()
-    if len(configs) > MAX_RUNS:
-        raise ValueError(f"more than {MAX_RUNS} run configurations")
+    configs = read_table(spark, data_dir, "run_configs").collect()
     def one(cfg) -> DataFrame:
         wf, pred = _run_predictions(spark, data_dir, cfg)
         n = dict(wf.split_counts())

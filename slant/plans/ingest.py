@@ -24,6 +24,16 @@ def csv_ingest_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return back
 
 
+def _reported_type(kind: T.DataType) -> str:
+    """One of int, bigint, double, timestamp and string: numbers beyond 64 bits
+    are doubles; what only looks like a date or a truth value is text."""
+    if isinstance(kind, T.DecimalType):
+        return "double"
+    if isinstance(kind, (T.BooleanType, T.DateType)):
+        return "string"
+    return kind.simpleString()
+
+
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column types inferred from a CSV export, as when no schema is declared.
 
@@ -33,7 +43,7 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_path(spark, "news_articles_csv")
     write_csv(news, path)
     inferred = read_csv(spark, path)
-    rows = [(f.name, f.dataType.simpleString().lower()) for f in inferred.schema.fields]
+    rows = [(f.name, _reported_type(f.dataType)) for f in inferred.schema.fields]
     schema = T.StructType(
         [T.StructField("column_name", T.StringType()), T.StructField("data_type", T.StringType())]
     )

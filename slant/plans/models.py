@@ -20,6 +20,7 @@ from slant.operators.labels import label_mapping
 from slant.plans import sql_fragments as sq
 from slant.plans.workflow import workflow
 from slant.session import literal_rows, new_path, path_exists, write_table
+from slant.sources.tables import input_stamp
 
 PREDICTION_COLUMNS = ("article_id", "leaning", "label", "prediction", "predicted_leaning", "probability")
 LR_COLUMNS = ("article_id", "leaning", "label", "prediction", "probability")
@@ -205,13 +206,17 @@ def final_model_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFram
 _FINAL_MODELS: dict[tuple, str] = {}
 
 
+def _model_key(spark: SparkSession, data_dir: str) -> tuple:
+    return (spark.sparkContext.applicationId, data_dir.rstrip("/"), *input_stamp(spark, data_dir))
+
+
 def _remember_final_model(spark: SparkSession, data_dir: str, path: str) -> None:
-    _FINAL_MODELS[(spark.sparkContext.applicationId, data_dir.rstrip("/"))] = path
+    _FINAL_MODELS[_model_key(spark, data_dir)] = path
 
 
 def saved_model_path(spark: SparkSession, data_dir: str) -> str | None:
     """Where :func:`train_final_model` saved its model in this session, if it did."""
-    return _FINAL_MODELS.get((spark.sparkContext.applicationId, data_dir.rstrip("/")))
+    return _FINAL_MODELS.get(_model_key(spark, data_dir))
 
 
 def final_model(

@@ -26,8 +26,8 @@ from slant.operators import features as feat
 from slant.operators import models, split, weights
 from slant.operators.labels import fit_label_index
 from slant.operators.prepare import labelled_rows, prepare_text
-from slant.session import new_path, path_exists, spread, write_table
-from slant.sources.tables import read_table
+from slant.session import new_path, path_exists, write_table
+from slant.sources.tables import input_stamp, read_table
 
 _LOCK = threading.Lock()
 _WORKFLOWS: dict[tuple, "ArticleWorkflow"] = {}
@@ -37,7 +37,7 @@ _HASHED: dict[tuple, tuple[DataFrame, str]] = {}
 def _hashed_columns(label: str) -> tuple[str, ...]:
     """Columns of the written hashed table; token arrays are recomputed on
     demand rather than kept, since only the sparse counts feed the models."""
-    return ("article_id", "source", label, "text", "u", "raw_features")
+    return tuple(dict.fromkeys(("article_id", "source", label, "text", "u", "raw_features")))
 
 
 def _shared(build):
@@ -63,8 +63,9 @@ def workflow(
     num_features: int = feat.NUM_FEATURES,
     label: str = "leaning",
 ) -> "ArticleWorkflow":
-    """The shared workflow for this session and configuration."""
+    """The shared workflow for this session, configuration and state of the tables."""
     key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), float(ratio), int(seed), int(num_features), label)
+    key += input_stamp(spark, data_dir)
     with _LOCK:
         wf = _WORKFLOWS.get(key)
         if wf is None or wf.stale():
@@ -117,7 +118,7 @@ class ArticleWorkflow:
     @cached_property
     def prepared(self) -> DataFrame:
         """Prepared rows: article_id, source, label, text (empty text dropped)."""
-        return spread(prepare_text(self.news, keep=("article_id", "source", self.label)))
+        return prepare_text(self.news, keep=tuple(dict.fromkeys(("article_id", "source", self.label))))
 
     @cached_property
     def keyed(self) -> DataFrame:
@@ -150,7 +151,7 @@ class ArticleWorkflow:
         """
         key = (
             self.spark.sparkContext.applicationId, self.data_dir.rstrip("/"),
-            self.seed, self.num_features, self.label,
+            self.seed, self.num_features, self.label, *input_stamp(self.spark, self.data_dir),
         )
         with _LOCK:
             known = _HASHED.get(key)
@@ -211,7 +212,7 @@ class ArticleWorkflow:
 
     def score(self, model, df: DataFrame, keep=None) -> DataFrame:
         """Scored rows with id, source, label name and index, and text kept."""
-        keep = keep or ("article_id", "source", self.label, "label", "text")
+        keep = tuple(dict.fromkeys(keep or ("article_id", "source", self.label, "label", "text")))
         return models.scored(model, df, self.labels, keep)
 
     @_shared

@@ -64,28 +64,6 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-# Inputs read in at most this many scan splits (a few GB) are small enough
-# that redistributing them costs less than leaving cores idle.
-SMALL_INPUT_SPLITS = 64
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a small input over at least ``min_partitions`` partitions
-    (default: the cluster's parallelism).
-
-    Only inputs that arrive in few scan splits (at most
-    :data:`SMALL_INPUT_SPLITS`) are redistributed: tokenizing them would
-    otherwise leave most cores idle, and moving them is cheap.  Larger inputs
-    already arrive in many splits and pass through without a shuffle.  The
-    redistribution is round-robin, so no key distribution can skew it.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    n = df.rdd.getNumPartitions()
-    if n < target and n <= SMALL_INPUT_SPLITS:
-        return df.repartition(target)
-    return df
-
-
 def literal_rows(spark: SparkSession, rows: list[tuple], schema: T.StructType) -> DataFrame:
     """A small DataFrame of driver-known values (a schema report, a class
     dictionary), built from literals inside the JVM rather than by shipping

@@ -21,6 +21,19 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def input_stamp(spark: SparkSession, data_dir: str) -> tuple:
+    """Size, number of files and time of change of the tables that models are
+    trained on; it changes when rows are added or replaced."""
+    stamp = []
+    for name in ("news_articles", "stop_terms"):
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(path):
+            held = fs.getContentSummary(path)
+            stamp += [held.getLength(), held.getFileCount(), fs.getFileStatus(path).getModificationTime()]
+    return tuple(stamp)
+
+
 def read_table(
     spark: SparkSession, data_dir: str, name: str, schema: T.StructType | None = None
 ) -> DataFrame:

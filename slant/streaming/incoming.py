@@ -76,7 +76,7 @@ def daily_lateness(deliveries: DataFrame) -> DataFrame:
     """Per UTC arrival day over distinct deliveries: late and undated counts
     and the longest publication-to-arrival delay in hours."""
     delay_s = F.unix_micros("ingested_at") - F.unix_micros("published_at")
-    late = F.col("published_at") < F.col("ingested_at") - F.expr(f"INTERVAL {LATE_AFTER_HOURS} HOURS")
+    late = delay_s > LATE_AFTER_HOURS * 3_600_000_000
     return (
         distinct_deliveries(deliveries)
         .groupBy(utc_day("ingested_at").alias("day"))

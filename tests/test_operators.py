@@ -213,12 +213,3 @@ def test_class_weights_laws(spark):
     attached = weights.attach_class_weights(train, weights.class_weights(train))
     assert attached.count() == 10
     assert attached.agg(F.sum("class_weight")).first()[0] == pytest.approx(10)
-
-
-def test_spread_only_small_inputs(spark):
-    from slant.session import SMALL_INPUT_SPLITS, spread
-
-    small = spark.range(100).coalesce(1)
-    assert spread(small, 8).rdd.getNumPartitions() == 8
-    many = spark.range(1000).repartition(SMALL_INPUT_SPLITS + 1)
-    assert spread(many, 10_000).rdd.getNumPartitions() == SMALL_INPUT_SPLITS + 1
