@@ -87,26 +87,30 @@ def _windows(texts: DataFrame, least: int) -> DataFrame:
 
 
 def _stretches(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(doc, begin, end, grams) for the ``wanted`` stretches of the texts."""
+    """The ``wanted`` stretches (doc, begin, end, first_doc, ahead) with their grams.
+
+    Stretches are compared place by place, for which 32 bits of a gram do.
+    """
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, at in text_slices(batches, "text"):
             grams, first = _grams(data, at)
+            short = (mix(grams) >> np.uint64(32)).astype(np.uint32).view(np.int32)
             for i, stretches in enumerate(rows.column("stretches")):
-                begin, end = (stretches.values.field(c) for c in ("begin", "end"))
-                cut = [grams[first[i] + a : first[i] + b].view(np.int64) for a, b in zip(begin.to_numpy(), end.to_numpy())]
-                doc = pa.repeat(rows.column("doc")[i], len(cut))
+                begin, end, *link = (stretches.values.field(c) for c in ("begin", "end", "first_doc", "ahead"))
+                cut = [short[first[i] + a : first[i] + b] for a, b in zip(begin.to_numpy(), end.to_numpy())]
                 yield pa.RecordBatch.from_arrays(
-                    [doc, begin, end, pa.array(cut, pa.list_(pa.int64()))], names=["doc", "begin", "end", "grams"]
+                    [pa.repeat(rows.column("doc")[i], len(cut)), begin, end, *link, pa.array(cut, pa.list_(pa.int32()))],
+                    names=["doc", "begin", "end", "first_doc", "ahead", "grams"],
                 )
 
     # Lists of a bounded length, so that a text shared by many gets several rows.
-    some = F.pmod(F.xxhash64("begin", "end"), 1 + F.floor(F.col("count") / 1000))
-    wanted = wanted.distinct()
+    place = ["begin", "end", "first_doc", "ahead"]
+    some = F.pmod(F.xxhash64(*place), 1 + F.floor(F.col("count") / 1000))
     wanted = wanted.join(wanted.groupBy("doc").count(), "doc").withColumn("some", some)
-    lists = wanted.groupBy("doc", "some").agg(F.collect_list(F.struct("begin", "end")).alias("stretches"))
+    lists = wanted.groupBy("doc", "some").agg(F.collect_list(F.struct(*place)).alias("stretches"))
     rows = texts.join(lists, "doc").select("doc", "text", "stretches")
-    return rows.mapInArrow(each, "doc long, begin int, end int, grams array<long>")
+    return rows.mapInArrow(each, "doc long, begin int, end int, first_doc long, ahead int, grams array<int>")
 
 
 def _agreeing(least: int) -> Callable[[pa.Array, pa.Array], pa.Array]:
@@ -147,28 +151,28 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     least = least_words - GRAM + 1
     texts = docs.select(F.col("doc_id").cast("long").alias("doc"), plain_text(F.col("text")).alias("text"))
     windows = write_table(_windows(texts, least), new_path(spark, "windows"))
-    firsts = windows.groupBy("signature").agg(
-        F.min(F.struct("doc", "centre", "begin", "end")).alias("first"), F.max("doc").alias("last")
+    # Few signatures occur in several documents; only their windows go on.
+    several = windows.groupBy("signature").agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"))
+    several = several.where("first_doc < last_doc").drop("last_doc")
+    shared = write_table(windows.join(several, "signature"), new_path(spark, "windows"))
+    firsts = shared.where("doc = first_doc").groupBy("signature").agg(
+        F.min(F.struct("centre", "begin", "end")).alias("first")
     )
-    firsts = firsts.where("first.doc < last").select("signature", "first")
-    shared = windows.join(firsts, "signature")
+    shared = shared.where("doc != first_doc").join(firsts, "signature")
     low = F.greatest(F.col("begin") - F.col("centre"), F.col("first.begin") - F.col("first.centre"))
     high = F.least(F.col("end") - F.col("centre"), F.col("first.end") - F.col("first.centre"))
-    shared = shared.where((F.col("doc") != F.col("first.doc")) & (high - low >= least))
     # All that two texts share at one distance is compared at once.
-    links = shared.groupBy(
-        "doc", F.col("first.doc").alias("first_doc"), (F.col("centre") - F.col("first.centre")).alias("ahead")
+    links = shared.where(high - low >= least).groupBy(
+        "doc", "first_doc", (F.col("centre") - F.col("first.centre")).alias("ahead")
     ).agg(F.min(F.col("centre") + low).alias("begin"), F.max(F.col("centre") + high).alias("end"))
-    links = write_table(
-        links.withColumn("first_begin", F.col("begin") - F.col("ahead")).withColumn("first_end", F.col("end") - F.col("ahead")),
-        new_path(spark, "windows"),
-    )
-    wanted = links.select("doc", "begin", "end").unionAll(links.select("first_doc", "first_begin", "first_end"))
-    cut = write_table(_stretches(texts.dropDuplicates(["doc"]), wanted), new_path(spark, "windows"))
-    other = cut.select(*(F.col(c).alias(f"first_{c}") for c in cut.columns))
+    links = write_table(links.select("doc", "begin", "end", "first_doc", "ahead"), new_path(spark, "windows"))
+    in_first = [(F.col(c) - F.col("ahead")).alias(f"first_{c}") for c in ("begin", "end")]
+    firsts = links.select("first_doc", *in_first).distinct().select("*", F.lit(None).cast("long"), F.lit(None).cast("int"))
+    cut = write_table(_stretches(texts.dropDuplicates(["doc"]), links.unionAll(firsts)), new_path(spark, "windows"))
+    first = cut.where("first_doc is null").select(*(F.col(c).alias(f"first_{c}") for c in ("doc", "begin", "end", "grams")))
     compare = F.arrow_udf(_agreeing(least), "array<struct<begin:int,end:int>>")
-    pairs = links.join(cut, ["doc", "begin", "end"]).join(other, ["first_doc", "first_begin", "first_end"])
-    found = pairs.select(
+    pairs = cut.where("first_doc is not null").select("doc", "begin", "first_doc", *in_first, "grams")
+    found = pairs.join(first, ["first_doc", "first_begin", "first_end"]).select(
         "doc", "begin", "first_doc", "first_begin", F.explode(compare("grams", "first_grams")).alias("part")
     )
     n_words = F.col("part.end") - F.col("part.begin") + GRAM - 1
