@@ -153,7 +153,8 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     windows = write_table(_windows(texts, least), new_path(spark, "windows"))
     # Few signatures occur in several documents; only their windows go on.
     several = windows.groupBy("signature").agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"))
-    several = several.where("first_doc < last_doc").drop("last_doc")
+    # As a table of its own: Spark splits a frequent signature only where both sides are plain reads.
+    several = write_table(several.where("first_doc < last_doc").drop("last_doc"), new_path(spark, "windows"))
     shared = write_table(windows.join(several, "signature"), new_path(spark, "windows"))
     firsts = shared.where("doc = first_doc").groupBy("signature").agg(
         F.min(F.struct("centre", "begin", "end")).alias("first")
