@@ -28,6 +28,13 @@ def fit_label_index(
     return label_indexer(label, out, handle_invalid).fit(train)
 
 
+def label_index_of_counts(counts: DataFrame, label: str = "leaning", out: str = "label") -> StringIndexerModel:
+    """The same class index from ``(label, train_count)``, one row per class."""
+    rows = counts.select(F.col(label).cast("string"), "train_count").collect()
+    names = [name for name, _ in sorted(rows, key=lambda r: (-r[1], r[0]))]
+    return StringIndexerModel.from_labels(names, inputCol=label, outputCol=out, handleInvalid="error")
+
+
 def label_mapping(spark: SparkSession, labels: list[str], name: str = "leaning") -> DataFrame:
     """``(label_index, name)``: the class dictionary of a fitted indexer."""
     schema = T.StructType(

@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import IDF
@@ -30,6 +29,7 @@ from slant.operators.features import (
     vector_entries,
 )
 from slant.operators.labels import fit_label_index, index_to_name, label_indexer
+from slant.session import new_path, write_table
 
 REG_GRID = (0.0, 0.01, 0.1)
 ITER_GRID = (10, 20)
@@ -187,16 +187,16 @@ def tune_lr(
     seed: int = 42,
     label: str = "leaning",
     raw_features: str = "raw_features",
-    parallelism: int = 6,
+    parallelism: int = 2,
 ) -> TuningResult:
     """Grid search over L2 strength x iteration limit on one inner holdout.
 
     ``train`` holds the outer training rows with hashed term counts (and the
     row weight).  They are split again by key hash; class order and IDF are
     fitted once on the inner fitting rows (validation rows never reach
-    them), both inner sets are transformed once and persisted, and every
-    candidate is fitted on the same frame, ``parallelism`` at a time.  Each
-    candidate is scored by unweighted weighted-F1 from one confusion
+    them), both inner sets are transformed once and written out, and every
+    candidate is fitted on the same table, ``parallelism`` at a time; each fit
+    caches its own copy of the rows.  Each candidate is scored by unweighted weighted-F1 from one confusion
     aggregate.  Ties go to the first candidate in grid order (reg_param,
     then max_iter).
     """
@@ -208,25 +208,22 @@ def tune_lr(
     # index K: no candidate predicts it, so they count as mistakes.
     keep_unseen = indexer.copy().setHandleInvalid("keep")
     cols = ["label", "features", *([weight_col] if weight_col else [])]
-    fit_part = idf.transform(indexer.transform(fit_rows)).select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
-    valid_part = (
-        idf.transform(keep_unseen.transform(rows.filter(~F.col("inner"))))
-        .select(*cols)
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    spark = train.sparkSession
+    fit_part = write_table(
+        idf.transform(indexer.transform(fit_rows)).select(*cols), new_path(spark, "tuning")
     )
-    try:
-        grid = [(float(r), int(i)) for r in reg_grid for i in iter_grid]
-
-        def score(candidate: tuple[float, int]) -> float:
-            reg, iters = candidate
-            model = logistic_regression(max_iter=iters, reg_param=reg, weight_col=weight_col).fit(fit_part)
-            row = metrics_row(confusion_counts(model.transform(valid_part))).first()
-            return float(row.weighted_f1) if row and row.weighted_f1 is not None else 0.0
-
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            scores = list(pool.map(score, grid))
-    finally:
-        fit_part.unpersist()
-        valid_part.unpersist()
+    valid_part = write_table(
+        idf.transform(keep_unseen.transform(rows.filter(~F.col("inner")))).select(*cols), new_path(spark, "tuning")
+    )
+    grid = [(float(r), int(i)) for r in reg_grid for i in iter_grid]
+
+    def score(candidate: tuple[float, int]) -> float:
+        reg, iters = candidate
+        model = logistic_regression(max_iter=iters, reg_param=reg, weight_col=weight_col).fit(fit_part)
+        row = metrics_row(confusion_counts(model.transform(valid_part))).first()
+        return float(row.weighted_f1) if row and row.weighted_f1 is not None else 0.0
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        scores = list(pool.map(score, grid))
     best = max(range(len(grid)), key=lambda i: (scores[i], -i))
     return TuningResult(grid[best][0], grid[best][1], [(r, i, f) for (r, i), f in zip(grid, scores)])

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from slant.functions.split import unit_hash
 from slant.functions.text import rounded_percent
+from slant.session import new_path, write_table
 
 TRAIN, TEST = "train", "test"
 
@@ -98,6 +99,9 @@ def leakage_check(
         F.sum("_n").alias("train_copies"),
         F.collect_set(label).alias("_labels"),
     )
+    # Spark splits a frequent text's test rows only where both sides are plain reads.
+    spark = split_df.sparkSession
+    per_text = write_table(per_text, new_path(spark, "training_texts"))
     test = test_rows(split_df).select(key, label, digest.alias("_text"))
     joined = test.join(per_text, on="_text", how="inner")
     return joined.select(

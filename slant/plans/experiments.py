@@ -14,15 +14,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slant.operators import evaluation as ev
-from slant.operators.labels import index_to_name
+from slant.operators.features import fit_idf
+from slant.operators.labels import index_to_name, label_index_of_counts
+from slant.operators.models import logistic_regression
+from slant.operators.split import hash_split, test_rows, train_rows
+from slant.operators.weights import attach_class_weights, class_weights
 from slant.plans import sql_fragments as sq
 from slant.plans.workflow import workflow
 from slant.session import new_path, write_table
 from slant.sources.tables import read_table
 
 SWEEP_RATIOS = (0.80, 0.85, 0.90)
-# Runs fitted at the same time; each fit's own jobs are spread by Spark.
-PARALLEL_RUNS = 4
+# Runs fitted at the same time; each fit caches its own copy of the training rows.
+PARALLEL_RUNS = 2
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -125,6 +129,37 @@ def _run_predictions(spark: SparkSession, data_dir: str, cfg) -> tuple:
     return wf, pred
 
 
+def publisher_holdout_metrics(spark: SparkSession, data_dir: str, ratio: float = 0.85, seed: int = 42) -> DataFrame:
+    """Test metrics with whole publishers held out against the usual split.
+
+    Much lower ones with publishers held out mean that the classifier learns
+    a publisher's style rather than content.  A class that is absent from
+    training counts as mistaken.
+    """
+    rows = workflow(spark, data_dir, ratio, seed).hashed.drop("u", "split", "text")
+    keys = {"article": F.col("article_id"), "source": F.coalesce("source", F.lit(""))}
+    return _union(
+        [
+            _holdout_metrics(hash_split(rows.withColumn("held", key), "held", ratio, seed)).select(
+                F.lit(name).alias("held_out"), "*"
+            )
+            for name, key in keys.items()
+        ]
+    )
+
+
+def _holdout_metrics(rows: DataFrame) -> DataFrame:
+    train, test = train_rows(rows), test_rows(rows)
+    spark = rows.sparkSession
+    weights = write_table(class_weights(train), new_path(spark, "class_weights"))
+    indexer, idf = label_index_of_counts(weights), fit_idf(train)
+    weighted = attach_class_weights(idf.transform(indexer.transform(train)), weights)
+    model = logistic_regression(max_iter=10, reg_param=0.01, weight_col="class_weight").fit(weighted)
+    unseen_too = indexer.copy().setHandleInvalid("keep")
+    metrics = _metrics(model.transform(idf.transform(unseen_too.transform(test))))
+    return metrics.select(F.lit(train.count()).alias("n_train"), "*")
+
+
 def run_experiment_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every configured run's split sizes and test scores; best F1 marked.
 

@@ -18,7 +18,7 @@ QUANTILE_ACCURACY = 10_000
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared rows' lower-case tokens, split at each ASCII white space."""
-    return workflow(spark, data_dir).prepared_tokens.select("article_id", "words")
+    return workflow(spark, data_dir).prepared_words.select("article_id", "words")
 
 
 def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +163,7 @@ def approx_distinct_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_token_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median, 90th and 99th percentile tokens per article, per class."""
     wf = workflow(spark, data_dir)
-    sized = wf.prepared_tokens.select("leaning", F.size("words").alias("n"))
+    sized = wf.prepared_words.select("leaning", F.size("words").alias("n"))
     q = F.percentile_approx("n", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     agg = sized.groupBy("leaning").agg(F.count(F.lit(1)).alias("n_rows"), q.alias("q"))
     return agg.select(

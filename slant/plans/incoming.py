@@ -55,6 +55,8 @@ def incoming_known_articles(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("labelled_rows"),
         F.sort_array(F.collect_set("leaning")).alias("known_leanings"),
     )
+    # Spark splits a frequent article's deliveries only where both sides are plain reads.
+    known = write_table(known, new_path(spark, "known_articles"))
     deliveries = read_table(spark, data_dir, "incoming_articles").select(*inc.DELIVERY_KEY)
     matched = deliveries.join(known, "article_id", "inner")
     return matched.dropDuplicates(inc.DELIVERY_KEY).select(
@@ -174,7 +176,7 @@ def upsert_scored_articles(
     stream = inc.score_deliveries(_incoming_stream(spark, data_dir, max_files_per_trigger), model, labels)
     drain(
         stream.writeStream.outputMode("append")
-        .foreachBatch(keyed.batch_writer())
+        .foreachBatch(keyed.merge)
         .option("checkpointLocation", checkpoint)
     )
     return keyed.read()

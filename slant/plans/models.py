@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from slant.functions.text import one_line_preview
 from slant.operators import evaluation as ev
 from slant.operators import models
 from slant.operators.labels import label_mapping
+from slant.operators.prepare import labelled_rows, prepare_text
+from slant.operators.split import hash_split, test_rows
 from slant.plans import sql_fragments as sq
 from slant.plans.workflow import workflow
 from slant.session import literal_rows, new_path, path_exists, write_table
@@ -203,6 +206,24 @@ def final_model_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFram
     return ev.confusion_matrix(ev.confusion_counts(wf.tuned_predictions()), wf.labels, "leaning")
 
 
+def final_model_misclassified_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test articles that the tuned, class-weighted logistic regression gets
+    wrong, with both classes, probabilities and 1,000-character previews."""
+    wf = workflow(spark, data_dir)
+    previewed = ("clean_title", "clean_content")
+    rows = labelled_rows(prepare_text(wf.news, keep=("article_id", "source", "leaning", *previewed)))
+    test = test_rows(hash_split(rows, "article_id", wf.ratio, wf.seed))
+    # Scored without the true class, so that one absent from training is a mistake, not an error.
+    test = test.withColumnRenamed("leaning", "true_leaning")
+    title, content = (one_line_preview(c, 1000) for c in previewed)
+    keep = (
+        "article_id", "source", F.col("true_leaning").alias("leaning"),
+        title.alias("title_preview"), content.alias("content_preview"),
+    )
+    pred = models.scored(wf.text_model(wf.tuned_model()), test, wf.labels, keep)
+    return pred.where("predicted_leaning != leaning")
+
+
 _FINAL_MODELS: dict[tuple, str] = {}
 
 

@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from slant.functions.split import unit_hash
 from slant.operators import features as feat
 from slant.operators import models, split, weights
-from slant.operators.labels import fit_label_index
+from slant.operators.labels import label_index_of_counts
 from slant.operators.prepare import labelled_rows, prepare_text
-from slant.session import new_path, path_exists, write_table
+from slant.session import literal_rows, new_path, path_exists, write_table
 from slant.sources.tables import input_stamp, read_table
 
 _LOCK = threading.Lock()
@@ -176,9 +176,16 @@ class ArticleWorkflow:
         return split.test_rows(self.hashed)
 
     # -- learned from training rows only ------------------------------------
+    @_shared
+    def class_weights(self) -> DataFrame:
+        """Training rows and weight of each class, counted once from the split
+        rows; no text is tokenized for them."""
+        counted = weights.class_weights(split.train_rows(self.split), self.label)
+        return literal_rows(self.spark, [tuple(r) for r in counted.collect()], counted.schema)
+
     @_shared
     def indexer(self):
-        return fit_label_index(self.train, self.label, "label")
+        return label_index_of_counts(self.class_weights, self.label, "label")
 
     @cached_property
     def labels(self) -> list[str]:
@@ -188,10 +195,6 @@ class ArticleWorkflow:
     def idf_model(self):
         return feat.fit_idf(self.train)
 
-    @cached_property
-    def class_weights(self) -> DataFrame:
-        return weights.class_weights(self.train, self.label)
-
     @cached_property
     def features(self) -> DataFrame:
         """All labelled rows with ``label`` index and TF-IDF ``features``."""
@@ -293,11 +296,15 @@ class ArticleWorkflow:
         return PipelineModel(list(self.term_stages.stages) + [self.indexer, self.idf_model, classifier])
 
     # -- prepared rows with tokens -------------------------------------------
+    @cached_property
+    def prepared_words(self) -> DataFrame:
+        """All prepared rows (unlabelled too) with ``words``."""
+        return feat.tokenizer().transform(self.prepared)
+
     @cached_property
     def prepared_tokens(self) -> DataFrame:
         """All prepared rows (unlabelled too) with ``words`` and ``filtered_words``."""
-        stages = self.term_stages.stages
-        return stages[1].transform(stages[0].transform(self.prepared))
+        return self.term_stages.stages[1].transform(self.prepared_words)
 
     @cached_property
     def train_tokens(self) -> DataFrame:

@@ -34,18 +34,16 @@ def distinct_deliveries(deliveries: DataFrame) -> DataFrame:
     return deliveries.dropDuplicates(DELIVERY_KEY)
 
 
-def scorable(deliveries: DataFrame) -> DataFrame:
-    """Distinct deliveries with non-empty text, with their ``text``."""
-    return distinct_deliveries(with_text(deliveries).filter(F.col("text") != F.lit("")))
-
-
 def score_deliveries(deliveries: DataFrame, model: PipelineModel, labels: list[str]) -> DataFrame:
     """``(article_id, ingested_at, prediction, predicted_leaning, probability)``.
 
-    ``model`` goes from ``text`` to ``prediction``/``probability``; scoring is
-    a per-row projection with the model broadcast, so it streams.
+    One row per distinct delivery with non-empty text.  ``model`` goes from
+    ``text`` to ``prediction``/``probability``; scoring is a per-row projection
+    with the model broadcast, so it streams.  Copies are equal and are dropped
+    after scoring: only keys and scores are shuffled, no text.
     """
-    return scored(model, scorable(deliveries), labels, DELIVERY_KEY)
+    rows = with_text(deliveries).filter(F.col("text") != F.lit(""))
+    return distinct_deliveries(scored(model, rows, labels, DELIVERY_KEY))
 
 
 def hourly_arrivals(deliveries: DataFrame) -> DataFrame:

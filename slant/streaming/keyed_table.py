@@ -1,16 +1,9 @@
-"""A keyed current-prediction table merged from scored delivery batches.
+"""The current prediction of each article, kept from scored delivery batches.
 
-Layout: ``<root>/v=<n>/`` holds complete snapshots; version ``n`` is the
-table after merging batch ``n``.  Merging writes the next snapshot from the
-previous one and the batch (a full outer join on ``article_id``), so a
-reader always sees a complete version and a failed merge leaves the last
-good one.  Merging a batch whose version already exists does nothing, so a
-replayed micro-batch is harmless; deliveries are de-duplicated upstream, so
-each is counted once.
-
-The merge is order-free: a stored row is replaced only by a delivery with a
-later ``ingested_at``, and delivery counts add up, so any order and batch
-sizes give the same table.
+Merging appends a batch to a Parquet folder and moves nothing else.  Reading
+takes the latest delivery of each article and counts its distinct ones, so the
+order and size of batches don't matter, and neither does merging one again,
+be it after a stop, from a new checkpoint or under another batch number.
 """
 
 from __future__ import annotations
@@ -19,19 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from slant.session import literal_rows
+from slant.session import literal_rows, path_exists
 
-KEY = "article_id"
-VALUE_COLUMNS = ("ingested_at", "prediction", "predicted_leaning", "probability")
-SCHEMA = T.StructType(
-    [
-        T.StructField("article_id", T.LongType()),
-        T.StructField("ingested_at", T.TimestampType()),
-        T.StructField("n_deliveries", T.LongType()),
-        T.StructField("prediction", T.DoubleType()),
-        T.StructField("predicted_leaning", T.StringType()),
-        T.StructField("probability", T.ArrayType(T.DoubleType())),
-    ]
+SCORES = ("prediction", "predicted_leaning", "probability")
+SCHEMA = (
+    "article_id bigint, ingested_at timestamp, prediction double, "
+    "predicted_leaning string, probability array<double>"
 )
 
 
@@ -40,71 +26,18 @@ class KeyedPredictionTable:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
-
-    def versions(self) -> list[int]:
-        """Committed versions (folders with a success marker), ascending."""
-        fs, jvm = self._fs()
-        root = jvm.org.apache.hadoop.fs.Path(self.root)
-        if not fs.exists(root):
-            return []
-        out = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("v="):
-                marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-                if fs.exists(marker):
-                    out.append(int(name[2:]))
-        return sorted(out)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The latest committed snapshot (older than ``before`` if given)."""
-        vs = [v for v in self.versions() if before is None or v < before]
-        if not vs:
-            return literal_rows(self.spark, [], SCHEMA)
-        return self.spark.read.parquet(f"{self.root}/v={vs[-1]}")
-
-    def merge(self, scored: DataFrame, version: int) -> None:
-        """Merge scored deliveries ``(article_id, ingested_at, prediction, ...)``."""
-        if version in self.versions():
-            return
-        prev = self.read(before=version).alias("p")
-        batch = (
-            scored.groupBy(KEY)
-            .agg(
-                F.count(F.lit(1)).alias("n"),
-                F.max_by(F.struct(*VALUE_COLUMNS), "ingested_at").alias("last"),
-            )
-            .alias("b")
-        )
-        merged = prev.join(batch, on=KEY, how="full_outer")
-        take_new = F.col("p.ingested_at").isNull() | (
-            F.col("b.last.ingested_at").isNotNull()
-            & (F.col("b.last.ingested_at") > F.col("p.ingested_at"))
+    def merge(self, scored: DataFrame, batch_id: int | None = None) -> None:
+        """Add scored deliveries; also a ``foreachBatch`` function."""
+        scored.select("article_id", "ingested_at", *SCORES).write.mode("append").parquet(self.root)
+
+    def read(self) -> DataFrame:
+        """(article_id, ingested_at, n_deliveries, prediction, predicted_leaning, probability)."""
+        if path_exists(self.spark, self.root):
+            scored = self.spark.read.schema(SCHEMA).parquet(self.root)
+        else:
+            scored = literal_rows(self.spark, [], T.StructType.fromDDL(SCHEMA))
+        deliveries = scored.groupBy("article_id", "ingested_at").agg(F.max(F.struct(*SCORES)).alias("scores"))
+        latest = deliveries.groupBy("article_id").agg(
+            F.max(F.struct("ingested_at", "scores")).alias("last"), F.count("*").alias("n_deliveries")
         )
-        out = merged.select(
-            F.col(KEY),
-            *[
-                F.when(take_new, F.col(f"b.last.{c}")).otherwise(F.col(f"p.{c}")).alias(c)
-                for c in VALUE_COLUMNS[:1]
-            ],
-            (F.coalesce(F.col("p.n_deliveries"), F.lit(0)) + F.coalesce(F.col("b.n"), F.lit(0)))
-            .cast("long")
-            .alias("n_deliveries"),
-            *[
-                F.when(take_new, F.col(f"b.last.{c}")).otherwise(F.col(f"p.{c}")).alias(c)
-                for c in VALUE_COLUMNS[1:]
-            ],
-        )
-        out.write.mode("overwrite").parquet(f"{self.root}/v={version}")
-
-    def batch_writer(self):
-        """``foreachBatch`` function merging each micro-batch as its own version."""
-
-        def write(batch: DataFrame, batch_id: int) -> None:
-            self.merge(batch, int(batch_id))
-
-        return write
+        return latest.select("article_id", "last.ingested_at", "n_deliveries", "last.scores.*")

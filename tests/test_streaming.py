@@ -70,6 +70,8 @@ def test_keyed_table_merge_laws(spark, scratch):
     table, state = run([deliveries[:2], deliveries[2:]])
     table.merge(_scored(spark, deliveries[2:]), 1)
     assert sorted(tuple(r) for r in table.read().collect()) == state
+    table.merge(_scored(spark, deliveries[2:]), 7)  # the same batch again under another number
+    assert sorted(tuple(r) for r in table.read().collect()) == state
     by_id = {r[0]: r for r in one}
     assert by_id[1][1] == t[2] and by_id[1][2] == 3 and by_id[1][4] == "b"
     assert by_id[2][1] == t[3] and by_id[2][2] == 2
@@ -144,6 +146,21 @@ def test_resume_after_stop_equals_one_run(spark, sf001, scratch, name, job, sql,
     assert_same_rows(got, duck(root).execute(sql).fetchall())
 
 
+def test_new_checkpoint_on_an_existing_table(spark, staged, scratch):
+    table = os.path.join(scratch, "table-" + uuid.uuid4().hex)
+    first = incoming.upsert_scored_articles(spark, staged, table=table).collect()
+    again = incoming.upsert_scored_articles(spark, staged, table=table).collect()
+    assert_same_rows(again, [tuple(r) for r in first])
+
+
+def test_copies_are_dropped_without_shuffling_text(spark, sf001):
+    model, labels = incoming.naive_bayes_text_model(spark, sf001)
+    scored = incoming.inc.score_deliveries(read_table(spark, sf001, "incoming_articles"), model, labels)
+    plan = scored._jdf.queryExecution().optimizedPlan().toString()
+    above_aggregate = plan.split("Aggregate", 1)[1].split("\n", 1)[0]
+    assert "article_id" in above_aggregate and "text" not in above_aggregate
+
+
 def test_monitors_on_an_empty_stream(spark, sf001, scratch):
     root = os.path.join(scratch, "empty-" + uuid.uuid4().hex)
     for t in ("news_articles", "stop_terms"):
