@@ -159,6 +159,7 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     firsts = shared.where("doc = first_doc").groupBy("signature").agg(
         F.min(F.struct("centre", "begin", "end")).alias("first")
     )
+    firsts = write_table(firsts, new_path(spark, "windows"))
     shared = shared.where("doc != first_doc").join(firsts, "signature")
     low = F.greatest(F.col("begin") - F.col("centre"), F.col("first.begin") - F.col("first.centre"))
     high = F.least(F.col("end") - F.col("centre"), F.col("first.end") - F.col("first.centre"))
