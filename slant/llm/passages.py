@@ -10,11 +10,11 @@ each other, and where enough of them overlaps, the texts are compared.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slant.llm.textbytes import mix, plain_text, shingles, text_slices, words
@@ -28,6 +28,8 @@ LEAST_WORDS, THRESHOLD = 50, 0.8
 SIGNATURES = 4
 
 _PLACE = np.uint64((1 << 28) - 1)
+_BASE = 0x9E3779B97F4A7C15
+_WINDOW = "signature long, doc long, centre int, begin int, end int"
 
 
 def compact_windows(hashes: np.ndarray, first: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
@@ -70,12 +72,16 @@ def _grams(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return shingles(hashes, first, GRAM)
 
 
+def _drawn(grams: np.ndarray, k: int) -> np.ndarray:
+    return mix(grams + np.uint64(k * _BASE % 2**64))
+
+
 def _windows(texts: DataFrame, least: int) -> DataFrame:
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, at in text_slices(batches, "text"):
             grams, first = _grams(data, at)
             for k in range(SIGNATURES):
-                hashes = mix(grams + np.uint64(k * 0x9E3779B97F4A7C15 % 2**64))
+                hashes = _drawn(grams, k)
                 text, centre, begin, end = compact_windows(hashes, first, least)
                 places = (pa.array(x.astype(np.int32)) for x in (centre, begin, end))
                 yield pa.RecordBatch.from_arrays(
@@ -83,99 +89,165 @@ def _windows(texts: DataFrame, least: int) -> DataFrame:
                     names=["signature", "doc", "centre", "begin", "end"],
                 )
 
-    return texts.mapInArrow(each, "signature long, doc long, centre int, begin int, end int")
+    return texts.mapInArrow(each, _WINDOW)
+
+
+def _shared(windows: DataFrame) -> DataFrame:
+    """The windows whose signature several documents have, with the first of
+    these."""
+    path = lambda: new_path(windows.sparkSession, "windows")
+    # Few signatures occur in several documents; only their windows go on.
+    several = windows.groupBy("signature").agg(
+        F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc")
+    )
+    # As a table of its own: Spark splits a frequent signature only where both sides are plain reads.
+    several = write_table(several.where("first_doc < last_doc").drop("last_doc"), path())
+    return write_table(windows.join(several, "signature"), path())
+
+
+def _links(shared: DataFrame, least: int) -> DataFrame:
+    """(doc, first_doc, ahead, begin, end): where windows overlap with that of
+    the first document by ``least`` grams, and how far ahead of it they are."""
+    firsts = shared.where("doc = first_doc").groupBy("signature").agg(
+        F.min(F.struct("centre", "begin", "end")).alias("first")
+    )
+    firsts = write_table(firsts, new_path(shared.sparkSession, "windows"))
+    shared = shared.where("doc != first_doc").join(firsts, "signature")
+    low = F.greatest(F.col("begin") - F.col("centre"), F.col("first.begin") - F.col("first.centre"))
+    high = F.least(F.col("end") - F.col("centre"), F.col("first.end") - F.col("first.centre"))
+    return shared.where(high - low >= least).select(
+        "doc",
+        "first_doc",
+        (F.col("centre") - F.col("first.centre")).alias("ahead"),
+        (F.col("centre") + low).alias("begin"),
+        (F.col("centre") + high).alias("end"),
+    )
 
 
 def _stretches(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The ``wanted`` stretches (doc, begin, end, first_doc, ahead) with their grams.
+    """The ``wanted`` stretches (doc, begin, end, first_doc, ahead, most) with
+    their grams, of which 32 bits do for a comparison."""
 
-    Stretches are compared place by place, for which 32 bits of a gram do.
-    """
+    place = ["begin", "end", "first_doc", "ahead", "most"]
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, at in text_slices(batches, "text"):
             grams, first = _grams(data, at)
             short = (mix(grams) >> np.uint64(32)).astype(np.uint32).view(np.int32)
             for i, stretches in enumerate(rows.column("stretches")):
-                begin, end, *link = (stretches.values.field(c) for c in ("begin", "end", "first_doc", "ahead"))
-                cut = [short[first[i] + a : first[i] + b] for a, b in zip(begin.to_numpy(), end.to_numpy())]
+                begin, end, *link = (stretches.values.field(c) for c in place)
+                own = short[first[i] : first[i + 1]]
+                cut = [own[a:b] for a, b in zip(begin.to_numpy(), end.to_numpy())]
                 yield pa.RecordBatch.from_arrays(
                     [pa.repeat(rows.column("doc")[i], len(cut)), begin, end, *link, pa.array(cut, pa.list_(pa.int32()))],
-                    names=["doc", "begin", "end", "first_doc", "ahead", "grams"],
+                    names=["doc", *place, "grams"],
                 )
 
     # Lists of a bounded length, so that a text shared by many gets several rows.
-    place = ["begin", "end", "first_doc", "ahead"]
     some = F.pmod(F.xxhash64(*place), 1 + F.floor(F.col("count") / 1000))
     wanted = wanted.join(wanted.groupBy("doc").count(), "doc").withColumn("some", some)
     lists = wanted.groupBy("doc", "some").agg(F.collect_list(F.struct(*place)).alias("stretches"))
     rows = texts.join(lists, "doc").select("doc", "text", "stretches")
-    return rows.mapInArrow(each, "doc long, begin int, end int, first_doc long, ahead int, grams array<int>")
-
-
-def _agreeing(least: int) -> Callable[[pa.Array, pa.Array], pa.Array]:
-    """Where two stretches agree: all places within ``least`` grams of which the
-    threshold's share is equal, from an equal gram to an equal gram."""
-
-    def compare(a: pa.Array, b: pa.Array) -> pa.Array:
-        found = []
-        for x, y in zip(a, b):
-            same = x.values.to_numpy() == y.values.to_numpy()
-            total = np.append(0, np.cumsum(same))
-            good = np.flatnonzero(total[least:] - total[:-least] >= THRESHOLD * least)
-            change = np.zeros(same.size + 1, dtype=np.int64)
-            np.add.at(change, good, 1)
-            np.add.at(change, good + least, -1)
-            inside = np.append(False, (np.cumsum(change) > 0))
-            borders = np.flatnonzero(inside[1:] != inside[:-1])
-            equal = np.flatnonzero(same)
-            pairs = []
-            for begin, end in zip(borders[::2], borders[1::2]):
-                held = equal[np.searchsorted(equal, begin) : np.searchsorted(equal, end)]
-                pairs.append({"begin": int(held[0]), "end": int(held[-1]) + 1})
-            found.append(pairs)
-        return pa.array(found, pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32())])))
-
-    return compare
+    return rows.mapInArrow(each, "doc long, begin int, end int, first_doc long, ahead int, most int, grams array<int>")
+
+
+def _places(x: np.ndarray, y: np.ndarray, shift: int) -> np.ndarray:
+    """Where each gram of ``x`` is in ``y``, or -1: ``shift`` places on if it is
+    there, else nearest to where the last gram that ``y`` holds once leads."""
+    here = np.arange(x.size)
+    order = np.argsort(y, kind="stable")
+    line = y[order]
+    left, right = np.searchsorted(line, x), np.searchsorted(line, x, side="right")
+    once = np.flatnonzero(right - left == 1)
+    ahead = np.append(order[left[once]] - once, shift)
+    wanted = np.clip(here + ahead[np.searchsorted(once, here, side="right") - 1], 0, y.size)
+    held = np.searchsorted(line, line) * (y.size + 1) + order
+    after = np.searchsorted(held, left * (y.size + 1) + wanted)
+    before = order[np.clip(after - 1, left, np.maximum(right - 1, left)).clip(max=y.size - 1)]
+    after = order[np.clip(after, left, np.maximum(right - 1, left)).clip(max=y.size - 1)]
+    near = np.where(abs(before - wanted) <= abs(after - wanted), before, after)
+    same = np.clip(here + shift, 0, y.size - 1)
+    return np.where(right == left, -1, np.where(y[same] == x, same, near))
+
+
+def agreeing(x: np.ndarray, y: np.ndarray, shift: int, least: int) -> list[tuple[int, int, int]]:
+    """(begin, end, begin in ``y``) of what agrees in two stretches of grams.
+
+    That is all within ``least`` grams of ``x`` of which ``y`` holds the
+    threshold's share, in a stretch of which they are that share too, from a
+    gram held to a gram held.  Words may be missing on either side.
+    """
+    if min(x.size, y.size) < THRESHOLD * least or x.size < least:
+        return []
+    if np.isin(x, y).sum() < THRESHOLD * least:
+        return []
+    place = _places(x, y, shift)
+    held = np.flatnonzero(place >= 0)
+    starts = np.arange(x.size - least + 1)
+    a, b = np.searchsorted(held, starts), np.searchsorted(held, starts + least)
+    good = np.flatnonzero(b - a >= THRESHOLD * least)
+    a, b = a[good], b[good]
+    span = place[held[b - 1]] - place[held[a]] + 1
+    good = good[(span > 0) & (b - a >= THRESHOLD * span)]
+    change = np.bincount(good, minlength=x.size + 1) - np.bincount(good + least, minlength=x.size + 1)
+    inside = np.append(False, np.cumsum(change) > 0)
+    borders = np.flatnonzero(inside[1:] != inside[:-1])
+    found = []
+    for begin, end in zip(borders[::2], borders[1::2]):
+        own = held[np.searchsorted(held, begin) : np.searchsorted(held, end)]
+        found.append((int(own[0]), int(own[-1]) + 1, int(place[own[0]])))
+    return found
 
 
 def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """(doc_id, start, n_words, first_doc_id, first_start) of repeated passages.
 
     Each passage of at least ``least_words`` words is linked to the document
-    with the smallest doc_id that shares its signature, so a passage of many
+    with the smallest doc_id that shares a signature of it, so a passage of many
     documents gives a row for each, not for each two.  Places count words.
     Null texts count as empty; rows that repeat a doc_id count as one document.
     """
     spark = docs.sparkSession
     least = least_words - GRAM + 1
+    slack = int((1 - THRESHOLD) * least)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc"), plain_text(F.col("text")).alias("text"))
-    windows = write_table(_windows(texts, least), new_path(spark, "windows"))
-    # Few signatures occur in several documents; only their windows go on.
-    several = windows.groupBy("signature").agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"))
-    # As a table of its own: Spark splits a frequent signature only where both sides are plain reads.
-    several = write_table(several.where("first_doc < last_doc").drop("last_doc"), new_path(spark, "windows"))
-    shared = write_table(windows.join(several, "signature"), new_path(spark, "windows"))
-    firsts = shared.where("doc = first_doc").groupBy("signature").agg(
-        F.min(F.struct("centre", "begin", "end")).alias("first")
+    shared = _shared(write_table(_windows(texts, least), new_path(spark, "windows")))
+    # All that two texts share at neighbouring distances is compared at once:
+    # each word inserted or removed changes the distance.
+    links = _links(shared, least).groupBy("doc", "first_doc", "ahead").agg(
+        F.min("begin").alias("begin"), F.max("end").alias("end")
     )
-    firsts = write_table(firsts, new_path(spark, "windows"))
-    shared = shared.where("doc != first_doc").join(firsts, "signature")
-    low = F.greatest(F.col("begin") - F.col("centre"), F.col("first.begin") - F.col("first.centre"))
-    high = F.least(F.col("end") - F.col("centre"), F.col("first.end") - F.col("first.centre"))
-    # All that two texts share at one distance is compared at once.
-    links = shared.where(high - low >= least).groupBy(
-        "doc", "first_doc", (F.col("centre") - F.col("first.centre")).alias("ahead")
-    ).agg(F.min(F.col("centre") + low).alias("begin"), F.max(F.col("centre") + high).alias("end"))
-    links = write_table(links.select("doc", "begin", "end", "first_doc", "ahead"), new_path(spark, "windows"))
-    in_first = [(F.col(c) - F.col("ahead")).alias(f"first_{c}") for c in ("begin", "end")]
-    firsts = links.select("first_doc", *in_first).distinct().select("*", F.lit(None).cast("long"), F.lit(None).cast("int"))
+    by_distance = Window.partitionBy("doc", "first_doc").orderBy("ahead")
+    far = F.coalesce(F.col("ahead") - F.lag("ahead").over(by_distance) > slack, F.lit(False)).cast("int")
+    links = links.withColumn("far", far).withColumn("group", F.sum("far").over(by_distance))
+    links = links.groupBy("doc", "first_doc", "group").agg(
+        F.greatest(F.min("begin") - slack, F.lit(0)).alias("begin"),
+        (F.max("end") + slack).alias("end"),
+        F.min("ahead").alias("ahead"),
+        F.max("ahead").alias("most"),
+    )
+    links = write_table(links.select("doc", "begin", "end", "first_doc", "ahead", "most"), new_path(spark, "windows"))
+    in_first = [
+        F.greatest(F.col("begin") - F.col("most") - slack, F.lit(0)).alias("first_begin"),
+        (F.col("end") - F.col("ahead") + slack).alias("first_end"),
+    ]
+    none = [F.lit(None).cast(kind) for kind in ("long", "int", "int")]
+    firsts = links.select("first_doc", *in_first).distinct().select("*", *none)
     cut = write_table(_stretches(texts.dropDuplicates(["doc"]), links.unionAll(firsts)), new_path(spark, "windows"))
     first = cut.where("first_doc is null").select(*(F.col(c).alias(f"first_{c}") for c in ("doc", "begin", "end", "grams")))
-    compare = F.arrow_udf(_agreeing(least), "array<struct<begin:int,end:int>>")
-    pairs = cut.where("first_doc is not null").select("doc", "begin", "first_doc", *in_first, "grams")
+
+    @F.arrow_udf("array<struct<begin:int,end:int,first:int>>")
+    def compare(a: pa.Array, b: pa.Array, shift: pa.Array) -> pa.Array:
+        found = [
+            [dict(zip(("begin", "end", "first"), part)) for part in agreeing(x.values.to_numpy(), y.values.to_numpy(), s, least)]
+            for x, y, s in zip(a, b, shift.to_pylist())
+        ]
+        return pa.array(found, pa.list_(pa.struct([(c, pa.int32()) for c in ("begin", "end", "first")])))
+
+    pairs = cut.where("first_doc is not null").select("doc", "begin", "ahead", "first_doc", *in_first, "grams")
+    shift = F.col("begin") - F.col("ahead") - F.col("first_begin")
     found = pairs.join(first, ["first_doc", "first_begin", "first_end"]).select(
-        "doc", "begin", "first_doc", "first_begin", F.explode(compare("grams", "first_grams")).alias("part")
+        "doc", "begin", "first_doc", "first_begin", F.explode(compare("grams", "first_grams", shift)).alias("part")
     )
     n_words = F.col("part.end") - F.col("part.begin") + GRAM - 1
     return found.where(n_words >= least_words).select(
@@ -183,5 +255,5 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
         (F.col("begin") + F.col("part.begin")).alias("start"),
         n_words.alias("n_words"),
         F.col("first_doc").alias("first_doc_id"),
-        (F.col("first_begin") + F.col("part.begin")).alias("first_start"),
+        (F.col("first_begin") + F.col("part.first")).alias("first_start"),
     )

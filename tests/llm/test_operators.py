@@ -137,6 +137,16 @@ def test_passages_that_repeat(spark):
     ]
 
 
+def test_passages_with_an_inserted_word(spark):
+    shared, long = sentence(50, 60), sentence(51, 400)
+    often = [w for i in range(0, 400, 40) for w in [*long[i : i + 40], f"new{i}"]]
+    texts = [shared, [*shared[:30], "inserted", *shared[30:]], long, often]
+    rows = [(i, " ".join(sentence(100 + i, 40) + text + sentence(200 + i, 40))) for i, text in enumerate(texts)]
+    out = passages.repeated_passages(spark.createDataFrame(rows, DOC)).collect()
+    found = sorted((r.doc_id, r.first_doc_id, r.start, r.first_start, r.n_words) for r in out)
+    assert found == [(1, 0, 40, 40, 61), (3, 2, 40, 40, 409)]
+
+
 @pytest.mark.parametrize("count", [1, 2, 5, 1000])
 def test_training_order_is_a_permutation(count):
     assert sorted(training_order.permuted(np.arange(count), count, 7).tolist()) == list(range(count))
