@@ -6,10 +6,16 @@ window: they hold that place and end before a smaller hash on either side.
 There are about two windows for each passage length of text, however many
 passages they stand for.  Windows of two texts with one signature are laid on
 each other, and where enough of them overlaps, the texts are compared.
+
+Each window is compared with the first text of its signature only.  Where a
+signature is common, as in a line that many texts hold, that text may hold it
+in another context.  Passages with common signatures therefore get finer ones
+too, from several grams each and from all grams together.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +32,8 @@ LEAST_WORDS, THRESHOLD = 50, 0.8
 #: Signatures of each passage.  One of them agrees with a probability of 0.998
 #: if four grams in five do.
 SIGNATURES = 4
+#: Finer signatures of passages whose own are common, and the grams of each.
+FINER, JOINED = 8, 3
 
 _PLACE = np.uint64((1 << 28) - 1)
 _BASE = 0x9E3779B97F4A7C15
@@ -92,13 +100,84 @@ def _windows(texts: DataFrame, least: int) -> DataFrame:
     return texts.mapInArrow(each, _WINDOW)
 
 
+def finer_signatures(grams: np.ndarray, starts: np.ndarray, least: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(signature, centre) of the passages of ``least`` grams at ``starts``."""
+    place = np.arange(grams.size, dtype=np.uint64)
+    step = 1 << (least.bit_length() - 1)
+    for k in range(FINER):
+        signature = np.zeros(starts.size, dtype=np.uint64)
+        for j in range(JOINED):
+            hashes = _drawn(grams, SIGNATURES + JOINED * k + j)
+            line, width = hashes & ~_PLACE | place, 1
+            while width < step:
+                line = np.minimum(line[:-width], line[width:])
+                width *= 2
+            centre = (np.minimum(line[starts], line[starts + least - step]) & _PLACE).astype(np.int64)
+            signature = mix(signature ^ hashes[centre])
+        yield signature, centre
+
+
+def whole_signatures(grams: np.ndarray, starts: np.ndarray, least: int) -> np.ndarray:
+    """A hash of all grams of each passage of ``least`` grams at ``starts``."""
+    power = np.cumprod(np.full(grams.size, _BASE, dtype=np.uint64))
+    total = np.append(np.uint64(0), np.cumsum(grams * power))
+    back = np.cumprod(np.full(grams.size, pow(_BASE, -1, 2**64), dtype=np.uint64))
+    return mix((total[starts + least] - total[starts]) * back[starts])
+
+
+def _finer_windows(texts: DataFrame, common: DataFrame, least: int) -> DataFrame:
+    """Windows of finer signatures where the windows ``common`` lie."""
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, at in text_slices(batches, "text"):
+            grams, first = _grams(data, at)
+            lists = rows.column("windows")
+            held, count = lists.flatten(), lists.value_lengths().to_numpy()
+            centre, begin, end = (held.field(c).to_numpy().astype(np.int64) for c in ("centre", "begin", "end"))
+            own, last = np.repeat(first[:-1], count), np.repeat(first[1:], count) - least + 1
+            low = np.minimum(own + np.maximum(begin, centre - least + 1), np.maximum(last, own))
+            high = np.maximum(np.minimum(own + np.minimum(centre, end - least) + 1, last), low)
+            size = grams.size + 1
+            crowd = np.cumsum(np.bincount(low, minlength=size) - np.bincount(high, minlength=size))
+            # One signature in common is no sign of a repeat yet.
+            starts = np.flatnonzero(crowd >= 2)
+            if not starts.size:
+                continue
+            inside = np.cumsum(np.bincount(starts, minlength=size) - np.bincount(starts + least, minlength=size)[:size])
+            places = np.flatnonzero(inside[:-1])
+            part, at_part = grams[places], np.searchsorted(places, starts)
+            text = np.searchsorted(first, starts, side="right") - 1
+            found = [(s, places[c], starts, text) for s, c in finer_signatures(part, at_part, least)]
+            # A repeat with a rare signature is compared by that one.
+            full = crowd[starts] >= SIGNATURES
+            found.append((whole_signatures(part, at_part[full], least), starts[full], starts[full], text[full]))
+            for signature, centre, start, text in found:
+                if not start.size:
+                    continue
+                new = (np.diff(signature) != 0) | (np.diff(start) != 1) | (np.diff(text) != 0) | (np.diff(centre) != 0)
+                begins, ends = np.append(0, np.flatnonzero(new) + 1), np.append(np.flatnonzero(new), start.size - 1)
+                text = text[begins]
+                spans = (centre[begins], start[begins], start[ends] + least)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(signature[begins].view(np.int64)),
+                        rows.column("doc").take(pa.array(text)),
+                        *(pa.array((x - first[text]).astype(np.int32)) for x in spans),
+                    ],
+                    names=["signature", "doc", "centre", "begin", "end"],
+                )
+
+    lists = common.groupBy("doc").agg(F.collect_list(F.struct("centre", "begin", "end")).alias("windows"))
+    return texts.join(lists, "doc").select("doc", "text", "windows").mapInArrow(each, _WINDOW)
+
+
 def _shared(windows: DataFrame) -> DataFrame:
     """The windows whose signature several documents have, with the first of
-    these."""
+    these and whether more than two windows have it."""
     path = lambda: new_path(windows.sparkSession, "windows")
     # Few signatures occur in several documents; only their windows go on.
     several = windows.groupBy("signature").agg(
-        F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc")
+        F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"), (F.count("*") > 2).alias("common")
     )
     # As a table of its own: Spark splits a frequent signature only where both sides are plain reads.
     several = write_table(several.where("first_doc < last_doc").drop("last_doc"), path())
@@ -199,12 +278,31 @@ def agreeing(x: np.ndarray, y: np.ndarray, shift: int, least: int) -> list[tuple
     return found
 
 
+def uncovered(rows: list[tuple[int, int, int]]) -> list[bool]:
+    """Which (first_doc, begin, end) lie in no passage shared with a smaller
+    first_doc; ``rows`` are sorted."""
+    begins, ends, kept, same = [], [], [], []  # passages that lie in no other, by begin and so by end
+    for k, (first_doc, begin, end) in enumerate(rows):
+        at = bisect_right(begins, begin)
+        kept.append(not at or ends[at - 1] < end)
+        same.append((begin, end))
+        if k + 1 < len(rows) and rows[k + 1][0] == first_doc:
+            continue
+        for begin, end in same:
+            at = bisect_right(begins, begin)
+            if not at or ends[at - 1] < end:
+                low, high = bisect_left(begins, begin), bisect_right(ends, end)
+                begins[low:high], ends[low:high] = [begin], [end]
+        same = []
+    return kept
+
+
 def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """(doc_id, start, n_words, first_doc_id, first_start) of repeated passages.
 
     Each passage of at least ``least_words`` words is linked to the document
-    with the smallest doc_id that shares a signature of it, so a passage of many
-    documents gives a row for each, not for each two.  Places count words.
+    with the smallest doc_id found to share it, so a passage of many documents
+    gives a row for each, not for each two.  Places count words.
     Null texts count as empty; rows that repeat a doc_id count as one document.
     """
     spark = docs.sparkSession
@@ -212,9 +310,11 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     slack = int((1 - THRESHOLD) * least)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc"), plain_text(F.col("text")).alias("text"))
     shared = _shared(write_table(_windows(texts, least), new_path(spark, "windows")))
+    finer = _finer_windows(texts.dropDuplicates(["doc"]), shared.where("common"), least)
+    finer = _shared(write_table(finer, new_path(spark, "windows")))
     # All that two texts share at neighbouring distances is compared at once:
     # each word inserted or removed changes the distance.
-    links = _links(shared, least).groupBy("doc", "first_doc", "ahead").agg(
+    links = _links(shared, least).unionAll(_links(finer, least)).groupBy("doc", "first_doc", "ahead").agg(
         F.min("begin").alias("begin"), F.max("end").alias("end")
     )
     by_distance = Window.partitionBy("doc", "first_doc").orderBy("ahead")
@@ -250,10 +350,26 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
         "doc", "begin", "first_doc", "first_begin", F.explode(compare("grams", "first_grams", shift)).alias("part")
     )
     n_words = F.col("part.end") - F.col("part.begin") + GRAM - 1
-    return found.where(n_words >= least_words).select(
-        F.col("doc").alias("doc_id"),
-        (F.col("begin") + F.col("part.begin")).alias("start"),
-        n_words.alias("n_words"),
+    start = F.col("begin") + F.col("part.begin")
+    row = F.struct(
         F.col("first_doc").alias("first_doc_id"),
+        start.alias("start"),
+        (start + n_words).alias("end"),
         (F.col("first_begin") + F.col("part.first")).alias("first_start"),
     )
+    lists = found.where(n_words >= least_words).groupBy("doc").agg(F.sort_array(F.collect_list(row)).alias("rows"))
+
+    @F.arrow_udf("array<boolean>")
+    def keep(lists: pa.Array) -> pa.Array:
+        columns = ("first_doc_id", "start", "end")
+        rows = (zip(*(x.values.field(c).to_pylist() for c in columns)) for x in lists)
+        return pa.array([uncovered(list(r)) for r in rows], pa.list_(pa.bool_()))
+
+    kept = lists.withColumn("kept", keep("rows")).select("doc", F.explode(F.arrays_zip("rows", "kept")).alias("row"))
+    return kept.where("row.kept").select(
+        F.col("doc").alias("doc_id"),
+        F.col("row.rows.start").alias("start"),
+        (F.col("row.rows.end") - F.col("row.rows.start")).alias("n_words"),
+        F.col("row.rows.first_doc_id").alias("first_doc_id"),
+        F.col("row.rows.first_start").alias("first_start"),
+    )

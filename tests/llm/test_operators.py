@@ -147,6 +147,20 @@ def test_passages_with_an_inserted_word(spark):
     assert found == [(1, 0, 40, 40, 61), (3, 2, 40, 40, 409)]
 
 
+@pytest.mark.parametrize("length", [12, 25, 40])
+def test_passages_among_frequent_lines(spark, length):
+    pick = random.Random(length)
+    lines = [sentence(1000 + i, length) for i in range(300)]
+    texts = [[w for line in pick.choices(lines, k=240 // length) for w in line] for _ in range(600)]
+    for i in range(50):
+        begin = pick.randrange(len(texts[i]) - 50)
+        texts[599 - i][60:60] = texts[i][begin : begin + 50]
+    rows = [(i, " ".join(text)) for i, text in enumerate(texts)]
+    out = passages.repeated_passages(spark.createDataFrame(rows, DOC)).collect()
+    held = {(r.doc_id, w) for r in out for w in range(r.start, r.start + r.n_words)}
+    assert all((599 - i, 60 + w) in held for i in range(50) for w in range(50))
+
+
 @pytest.mark.parametrize("count", [1, 2, 5, 1000])
 def test_training_order_is_a_permutation(count):
     assert sorted(training_order.permuted(np.arange(count), count, 7).tolist()) == list(range(count))
