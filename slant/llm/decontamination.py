@@ -37,14 +37,14 @@ _SPREAD = np.uint64(0xD6E8FEB86659FD93)
 
 @dataclass(frozen=True)
 class Walk:
-    """One kind of walk for items of similar length: the word it begins at,
-    where it looks, what the items show up to there, and which show what."""
+    """One kind of walk for items of similar length: where it looks, what the
+    items show up to there, which show what, and the word of each it begins at."""
 
     bits: np.uint64
-    offset: int
     steps: list[int]
     shown: list[np.ndarray]
     items: np.ndarray
+    offsets: np.ndarray
 
     def follow(self, text: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Starts whose walk shows what an item shows, and what that is."""
@@ -92,14 +92,20 @@ class ItemIndex:
         random = np.random.default_rng(11)
         for least in LEAST_WORDS * 2 ** np.arange(20):
             own = np.flatnonzero((size >= least) & (size < 2 * least))
-            for repeat in range(REPEATS if own.size else 0):
-                index.walks.append(index._walk(own, repeat % (least // 2), min(int(least), MOST_STEPS), random))
+            # The longest walks meet the most edits.
+            repeats = 2 * REPEATS if least > MOST_STEPS else REPEATS
+            for repeat in range(repeats if own.size else 0):
+                # Beginnings lie all over an item, as edits may crowd in one part of
+                # it; a walk takes half as many words as steps, seldom more than 5/8.
+                span = min(int(least), MOST_STEPS)
+                offsets = (size[own] - 5 * span // 8) * repeat // (repeats - 1)
+                index.walks.append(index._walk(own, offsets, span, random))
         return index
 
-    def _walk(self, own: np.ndarray, offset: int, span: int, random: np.random.Generator) -> Walk:
+    def _walk(self, own: np.ndarray, offsets: np.ndarray, span: int, random: np.random.Generator) -> Walk:
         steps = [0, *sorted(random.choice(np.arange(1, span), SAMPLED - 1, replace=False).tolist())]
         bits = np.uint64(random.integers(1, 2**63)) | np.uint64(1)
-        text = [_pairs(self.words[i][offset:]) for i in own]
+        text = [_pairs(self.words[i][offset:]) for i, offset in zip(own, offsets)]
         place = np.cumsum([0, *(t.size for t in text[:-1])])
         text, seen, step, shown = np.concatenate(text), np.zeros(own.size, np.uint64), 0, []
         self.begins[text[place] >> np.uint64(44)] = True
@@ -107,7 +113,8 @@ class ItemIndex:
             place, step = _go(text, place, bits, step, look), look
             seen = (seen ^ text[place]) * _SPREAD
             shown.append(np.sort(seen))
-        return Walk(bits, offset, steps, shown, own[np.argsort(seen, kind="stable")])
+        order = np.argsort(seen, kind="stable")
+        return Walk(bits, steps, shown, own[order], offsets[order])
 
     def find(self, data: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """(text, item id, first byte, edits): the first close match of each
@@ -125,8 +132,9 @@ class ItemIndex:
             which = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
             # A passage that lost its first words may begin with the text.
             own = first[np.searchsorted(first, starts, side="right") - 1]
-            starts = np.maximum(starts - walk.offset, own)
-            found.append(np.stack([np.repeat(starts, count), walk.items[np.repeat(left, count) + which]], axis=1))
+            which += np.repeat(left, count)
+            starts = np.maximum(np.repeat(starts, count) - walk.offsets[which], np.repeat(own, count))
+            found.append(np.stack([starts, walk.items[which]], axis=1))
         near = np.unique(np.concatenate(found), axis=0)
         text = np.searchsorted(first, near[:, 0], side="right") - 1
         done = set()

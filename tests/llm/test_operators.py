@@ -99,6 +99,14 @@ def test_edited_benchmark_items_are_found(spark):
     assert [x.start for r in out if r.doc_id == 4 for x in r.leaks] == [2]
 
 
+@pytest.mark.parametrize("length", [150, 300])
+def test_items_with_a_new_first_sentence_are_found(length):
+    item = sentence(1, length)
+    index = decontamination.ItemIndex.of([5], [" ".join(item)])
+    text = " ".join(sentence(2, 70) + sentence(3, 20) + item[20:] + sentence(4, 50))
+    assert [(i, item_id) for i, item_id, _, _ in index.find(*text_buffer(pa.array([text])))] == [(0, 5)]
+
+
 def test_closest_is_the_edit_distance():
     pick = random.Random(9)
     for _ in range(200):
