@@ -18,14 +18,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slant.llm.textbytes import mix, plain_text, text_buffer, text_parts, words
+from slant.llm.textbytes import mix, plain_text, shingles, text_buffer, text_parts, words
 
 #: Share of an item's words that may be edited (inserted, removed, replaced).
 EDITED = 0.2
 #: Independent walks, and sampled steps of each.  An item with a tenth of its
 #: words edited is then found with a probability of over 0.95.
 REPEATS, SAMPLED = 16, 3
-#: Shorter items occur by chance and prove no leak.
+#: Shorter items are found only word for word.
 LEAST_WORDS = 8
 #: Steps have a bit each in a word's hash.
 MOST_STEPS = 48
@@ -79,6 +79,8 @@ class ItemIndex:
     ids: list[int]
     words: list[np.ndarray]
     walks: list[Walk] = field(default_factory=list)
+    #: By number of words: the hash of all words of each shorter item, and its id.
+    short: dict[int, dict[int, list[int]]] = field(default_factory=dict)
     begins: np.ndarray = field(default_factory=lambda: np.zeros(1 << 20, dtype=bool))
 
     @classmethod
@@ -88,6 +90,10 @@ class ItemIndex:
         held = [hashes[a:b] for a, b in zip(first, first[1:])]
         kept = [i for i, w in enumerate(held) if w.size >= LEAST_WORDS]
         index = cls([ids[i] for i in kept], [held[i] for i in kept])
+        for item, w in zip(ids, held):
+            if 0 < w.size < LEAST_WORDS:
+                whole = int(shingles(w, np.array([0, w.size]), w.size)[0][0])
+                index.short.setdefault(w.size, {}).setdefault(whole, []).append(item)
         size = np.array([w.size for w in index.words], dtype=np.int64)
         random = np.random.default_rng(11)
         for least in LEAST_WORDS * 2 ** np.arange(20):
@@ -120,7 +126,17 @@ class ItemIndex:
         """(text, item id, first byte, edits): the first close match of each
         item in each text."""
         begin, _, hashes, first = words(data, at)
-        if not hashes.size or not self.walks:
+        if not hashes.size:
+            return
+        for size, known in self.short.items():
+            grams, first_gram = shingles(hashes, first, size)
+            places = np.flatnonzero(np.isin(grams, np.array(list(known), dtype=np.uint64)))
+            text = np.searchsorted(first_gram, places, side="right") - 1
+            _, once = np.unique(np.stack([text.astype(np.uint64), grams[places]]), axis=1, return_index=True)
+            for i, place in zip(text[once].tolist(), places[once].tolist()):
+                for item in known[int(grams[place])]:
+                    yield i, item, int(begin[first[i] + place - first_gram[i]]), 0
+        if not self.walks:
             return
         pairs = _pairs(hashes)
         found = []

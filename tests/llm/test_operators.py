@@ -107,6 +107,13 @@ def test_items_with_a_new_first_sentence_are_found(length):
     assert [(i, item_id) for i, item_id, _, _ in index.find(*text_buffer(pa.array([text])))] == [(0, 5)]
 
 
+def test_short_items_are_found_word_for_word():
+    index = decontamination.ItemIndex.of([5, 6, 7, 8], ["who was it", "who", "", "who was it then"])
+    texts = ["", "so who was it? who was it", "who was", "was it"]
+    found = sorted((i, item, byte) for i, item, byte, _ in index.find(*text_buffer(pa.array(texts))))
+    assert found == [(1, 5, 3), (1, 6, 3), (2, 6, 25)]
+
+
 def test_closest_is_the_edit_distance():
     pick = random.Random(9)
     for _ in range(200):
