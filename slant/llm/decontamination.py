@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slant.llm.textbytes import mix, plain_text, shingles, text_buffer, text_parts, words
+from slant.session import new_path, write_table
 
 #: Share of an item's words that may be edited (inserted, removed, replaced).
 EDITED = 0.2
@@ -187,10 +189,9 @@ def closest(wanted: list[int], text: list[int]) -> tuple[int, int]:
     return best, end
 
 
-def item_indexes(items: DataFrame, key: str = "item_id", text: str = "text") -> Iterator[ItemIndex]:
-    """Indexes of all items, each of a bounded number of them."""
+def item_indexes(items: DataFrame, blocks: int, key: str = "item_id", text: str = "text") -> Iterator[ItemIndex]:
+    """Indexes of all items, one for each of ``blocks`` parts of them."""
     # Items of many copies are one item; blocks are split by a hash of the key.
-    blocks = 1 + items.count() // ITEMS_AT_ONCE
     rows = items.select(F.col(key).cast("long").alias("id"), plain_text(F.col(text)).alias("text"))
     rows = rows.where("id is not null").distinct()
     for block in range(blocks):
@@ -228,7 +229,20 @@ def leaked_items(text: Column, index: ItemIndex) -> Column:
 def benchmark_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` with an array column ``leaks`` of the items each text holds.
 
-    Every document stays; a column of that name is replaced.
+    Every document stays; a column of that name is replaced.  The matches of
+    each block of items are written before the next block is collected.
     """
-    found = [leaked_items(F.col("text"), index) for index in item_indexes(items)]
-    return docs.withColumn("leaks", F.concat(*found))
+    spark = docs.sparkSession
+    blocks = 1 + items.count() // ITEMS_AT_ONCE
+    if blocks == 1:
+        return docs.withColumn("leaks", leaked_items(F.col("text"), next(item_indexes(items, blocks))))
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    texts = docs.select("text", digest.alias("_digest"))
+    parts = []
+    for index in item_indexes(items, blocks):
+        found = texts.select("_digest", leaked_items(F.col("text"), index).alias("_leaks")).where(F.size("_leaks") > 0)
+        parts.append(write_table(found.dropDuplicates(["_digest"]), new_path(spark, "leaks")))
+    found = reduce(DataFrame.unionAll, parts).groupBy("_digest").agg(F.flatten(F.collect_list("_leaks")).alias("_leaks"))
+    none = F.array().cast("array<struct<item_id:bigint,start:int,edits:int>>")
+    joined = docs.drop("leaks").withColumn("_digest", digest).join(found, "_digest", "left")
+    return joined.withColumn("leaks", F.coalesce("_leaks", none)).drop("_digest", "_leaks")

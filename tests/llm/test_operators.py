@@ -114,6 +114,20 @@ def test_short_items_are_found_word_for_word():
     assert found == [(1, 5, 3), (1, 6, 3), (2, 6, 25)]
 
 
+def test_one_block_of_items_is_held_at_a_time(spark, monkeypatch):
+    texts = [" ".join(sentence(i, 20)) for i in range(6)]
+    docs = stored(spark, [(i, text) for i, text in enumerate([*texts, None, texts[0] + " " + texts[1], texts[0]])])
+    items = stored(spark, list(enumerate(texts)), "item_id long, text string")
+    monkeypatch.setattr(decontamination, "ITEMS_AT_ONCE", 2)
+    collected = []
+    of, write = decontamination.ItemIndex.of, decontamination.write_table
+    monkeypatch.setattr(decontamination.ItemIndex, "of", lambda *a: collected.append("items") or of(*a))
+    monkeypatch.setattr(decontamination, "write_table", lambda *a: collected.append("matches") or write(*a))
+    out = {r.doc_id: sorted(x.item_id for x in r.leaks) for r in decontamination.benchmark_leaks(docs, items).collect()}
+    assert out == {**{i: [i] for i in range(6)}, 6: [], 7: [0, 1], 8: [0]}
+    assert collected == ["items", "matches"] * 4
+
+
 def test_closest_is_the_edit_distance():
     pick = random.Random(9)
     for _ in range(200):
