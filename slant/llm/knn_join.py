@@ -48,7 +48,8 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     Both inputs have columns id (a whole number) and vector (an array of whole
     numbers, all of one length).  The score is the inner product; ties go to
     the smaller id.  A vector is no match for the query of its own id.  Null
-    ids and vectors take no part; equal rows each count.
+    ids and vectors take no part; a repeated query counts once, while equal
+    vectors each count.
     """
     spark = vectors.sparkSession
     size = vectors.select(F.size("vector").alias("n")).where("n > 0").groupBy("n").count()
@@ -56,7 +57,7 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     whole = lambda df: df.select("id", "vector").where(
         F.col("id").isNotNull() & (F.size("vector") == (size.n if size else 0))
     )
-    vectors, queries = whole(vectors), whole(queries)
+    vectors, queries = whole(vectors), whole(queries).distinct()
     square = F.aggregate("vector", F.lit(0).cast("long"), lambda s, x: s + x.cast("long") * x)
     longest = vectors.agg(F.max(square)).first()[0]
     if longest is None:
@@ -83,15 +84,17 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
         return write_table(columns.mapInArrow(each, schema), new_path(spark, "knn"))
 
     held, asked = assigned(vectors, False), assigned(queries, True)
-    # The summaries have k + 1 distances for each pivot at most: a query's own
-    # vector may be among them.
+    # The summaries have k + 1 distances for each pivot at most, of different
+    # ids: a query's own may be among them.
     by_distance = Window.partitionBy("near", "salt").orderBy("distance")
     few = (
-        held.withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(64)))
+        held.groupBy("near", "id")
+        .agg(F.min("distance").alias("distance"))
+        .withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(64)))
         .withColumn("place", F.row_number().over(by_distance))
         .where(F.col("place") <= k + 1)
         .groupBy("near")
-        .agg(F.slice(F.sort_array(F.collect_list("distance")), 1, k + 1))
+        .agg(F.slice(F.sort_array(F.collect_list(F.struct("distance", "id"))), 1, k + 1))
         .collect()
     )
     reach = {r[0]: (r[1], r[2]) for r in asked.groupBy("near").agg(F.max("distance"), F.count("*")).collect()}
@@ -100,8 +103,10 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     pieces = 1 + max(counts.values()) // VECTORS_AT_ONCE
     wanted = []  # for each group of queries: how far from it a match can be
     for group, (far, asks) in reach.items():
-        bounds = np.sort(np.concatenate([far + between[group, j] + np.array(d) for j, d in few]))
-        bound = bounds[k] if bounds.size > k else np.inf
+        nearest: dict[int, float] = {}
+        for distance, key in ((far + between[group, j] + d, key) for j, held_by in few for d, key in held_by):
+            nearest[key] = min(distance, nearest.get(key, np.inf))
+        bound = sorted(nearest.values())[k] if len(nearest) > k else np.inf
         for j in counts:
             wanted.append(
                 (j, group, 1 + asks // QUERIES_AT_ONCE, float(between[group, j] - far - bound), float(between[group, j] + far + bound))

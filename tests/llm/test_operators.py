@@ -220,6 +220,19 @@ def test_top_products_equal_brute_force(spark):
     assert knn_join.top_products(table.where("false"), table.where("false"), 4).count() == 0
 
 
+def test_top_products_of_repeated_queries(spark):
+    draw = np.random.default_rng(4)
+    vectors = draw.integers(-9, 9, (300, 6))
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    table = spark.createDataFrame(rows + [rows[0]] * 9, "id long, vector array<long>")
+    queries = spark.createDataFrame([rows[0], rows[0], rows[20], rows[20]], table.schema)
+    out = knn_join.top_products(queries, table, 4).toPandas()
+    for i in (0, 20):
+        ids = np.append(np.arange(300), [0] * 9)
+        best = [ids[j] for j in np.lexsort((ids, -(vectors[ids] @ vectors[i]))) if ids[j] != i][:4]
+        assert out[out.query_id == i].sort_values("rank").vec_id.tolist() == best
+
+
 def test_surrogates_are_distinct_and_agree(spark):
     # All people and numbers here are made up for the test.
     text = "a.b@mail1.example.com A.B@mail1.example.com +1 (555) 555-0101 Mr. Vole, Dr. Ann Vole 10.1.2.3 4111111111111111"
