@@ -27,9 +27,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of similar ones."""
-    others = ngram_join.similar_documents(docs).where("class_id != doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """The row with the smallest doc_id of each group of similar ones."""
+    # Rows may share a doc_id, so each gets a number, which has to be written to last.
+    rows = write_table(docs.withColumn("_row", F.monotonically_increasing_id()), new_path(spark, "corpus"))
+    classes = ngram_join.similar_documents(rows.select("_row", "text"), key="_row").select("_row", "class_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = rows.select("_row", "doc_id").join(classes, "_row").groupBy("class_id").agg(F.min(order)["_row"].alias("_row"))
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

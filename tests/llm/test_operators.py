@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from slant.llm import (
     decontamination,
     knn_join,
@@ -89,6 +90,13 @@ def test_similar_documents_equal_brute_force(spark):
     assert len(out) == len(rows)
 
 
+def test_one_row_of_each_class_is_kept(spark):
+    a, b, c = (" ".join(sentence(i, 40)) for i in (1, 2, 3))
+    docs = stored(spark, [(9, a), (4, b), (4, b), (5, a), (5, c), (6, None), (None, b)])
+    out = corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()
+    assert {(r.doc_id, r.text) for r in out} == {(4, b), (5, a), (5, c), (6, None)} and len(out) == 4
+
+
 def test_edited_benchmark_items_are_found(spark):
     item = sentence(1, 40)
     edited = item[:7] + ["zz"] + item[8:20] + item[22:]
