@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slant.llm import decontamination, knn_join, ngram_join, packing, passages, secret_scan, surrogates, toxicity
+from slant.llm import (
+    decontamination, fingerprints, knn_join, manifest, ngram_join, packing, passages, periodic_runs,
+    secret_scan, surrogates, toxicity,
+)
 from slant.llm import training_order as training_order_
 from slant.llm.tokens import default_tokenizer
 from slant.session import new_path
@@ -100,3 +103,53 @@ def training_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words or more that documents share."""
     return passages.repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def repeated_word_runs(docs: DataFrame) -> DataFrame:
+    """The number of runs of repeated words of each document, the one with most
+    periods (ties: smallest start, then period), and digests of all runs and of
+    the text without repeats."""
+    found = docs.select("doc_id", periodic_runs.repeated_words(F.col("text")).alias("found")).select("doc_id", "found.*")
+    more = lambda a, b: a["length"].cast("long") * b["period"] > b["length"].cast("long") * a["period"]
+    first = F.element_at("runs", F.when(F.size("runs") > 0, 1))
+    most = F.aggregate("runs", first, lambda best, run: F.when(more(run, best), run).otherwise(best))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("most", most).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *(F.col(f"most.{c}").cast("long").alias(c) for c in ("start", "length", "period")),
+        F.expr("1000L * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def text_and_edit_fingerprints(docs: DataFrame) -> DataFrame:
+    """Fingerprints of each document's text and of its edited text, and how alike they are."""
+    prints = docs.withColumns(
+        {
+            "fingerprint": fingerprints.fingerprint(F.col("text")),
+            "edited_fingerprint": fingerprints.fingerprint(F.col("edited")),
+        }
+    )
+    alike = fingerprints.likeness(F.col("fingerprint"), F.col("edited_fingerprint"))
+    return prints.withColumn("near_edited", alike)
+
+
+def verified_rows(docs: DataFrame) -> DataFrame:
+    """Hash all rows into one root and check each row found later against it.
+
+    ``digest`` is that of a row when the manifest is made, and ``found`` that
+    of the row to check, null where it is the same.
+    """
+    made = manifest.write_manifest(docs, "source", "doc_id", "digest", keep=("found",))
+    rows = manifest.proofs(made, keep=("found",))
+    checked = rows.select(
+        F.col("key").alias("doc_id"),
+        F.col("node").alias("leaf"),
+        "subroot",
+        F.lit(made.root).alias("root"),
+        F.sha2(manifest.siblings(F.col("path")), 256).alias("proof_sha256"),
+        manifest.folded(F.coalesce("found", "node"), F.col("path")).alias("folded_root"),
+    )
+    return checked.withColumn("verified", F.col("folded_root") == F.col("root"))

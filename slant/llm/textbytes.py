@@ -21,7 +21,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Bytes of text handled in one vectorised pass; bounds a worker's memory.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 1 << 20
 
 #: Blanks and punctuation beyond ASCII that separate words.
 WIDE_MARKS = " «»  –—‘’“”„… 　"
