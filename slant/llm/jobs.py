@@ -143,13 +143,13 @@ def verified_rows(docs: DataFrame) -> DataFrame:
     of the row to check, null where it is the same.
     """
     made = manifest.write_manifest(docs, "source", "doc_id", "digest", keep=("found",))
-    rows = manifest.proofs(made, keep=("found",))
+    rows = manifest.proofs(made)
     checked = rows.select(
         F.col("key").alias("doc_id"),
         F.col("node").alias("leaf"),
         "subroot",
         F.lit(made.root).alias("root"),
         F.sha2(manifest.siblings(F.col("path")), 256).alias("proof_sha256"),
-        manifest.folded(F.coalesce("found", "node"), F.col("path")).alias("folded_root"),
+        manifest.folded(F.coalesce("kept.found", "node"), F.col("path")).alias("folded_root"),
     )
     return checked.withColumn("verified", F.col("folded_root") == F.col("root"))

@@ -109,10 +109,11 @@ def write_manifest(rows: DataFrame, group: str, key: str, digest: str, keep: tup
 
     ``digest`` names the rows' own digests.  Nulls come first and form a
     group of their own; rows with equal keys follow by digest.  Columns in
-    ``keep`` stay with the leaves and may not be named tree, node, place or nodes.
+    ``keep`` stay with the leaves as one struct, ``kept``.
     """
     tree = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit(""))
-    leaves = rows.select(tree.alias("tree"), F.col(key).alias("key"), F.col(digest).alias("node"), *keep)
+    kept = F.struct(*keep) if keep else F.lit(None).cast("string")
+    leaves = rows.select(tree.alias("tree"), F.col(key).alias("key"), F.col(digest).alias("node"), kept.alias("kept"))
     spark = rows.sparkSession
     levels = _levels(write_table(_numbered(leaves, ["key", "node"]), new_path(spark, "manifest")))
     roots = levels[-1].select(F.lit("").alias("tree"), F.col("tree").alias("group"), "node")
@@ -151,8 +152,8 @@ def _proofs(levels: list[DataFrame], roots: DataFrame, *kept: str) -> DataFrame:
     return _with_paths(levels[0], paths, *kept)
 
 
-def proofs(manifest: Manifest, keep: tuple[str, ...] = ()) -> DataFrame:
-    """For every row its key, digest (``node``), group's root (``subroot``) and
+def proofs(manifest: Manifest) -> DataFrame:
+    """For every row its key, digest (``node``), kept columns, group's root (``subroot``) and
     ``path``: the siblings on the way to the root of the whole dataset, one
     pair of texts for each level."""
     spark = manifest.levels[0].sparkSession
@@ -161,5 +162,5 @@ def proofs(manifest: Manifest, keep: tuple[str, ...] = ()) -> DataFrame:
     roots = _proofs(manifest.top, start, "group").select(
         F.col("group").alias("tree"), F.lit(0).cast("long").alias("place"), "path", F.col("node").alias("subroot")
     )
-    rows = _proofs(manifest.levels, write_table(roots, new_path(spark, "manifest")), "key", *keep)
-    return rows.select("key", "node", *keep, "subroot", "path")
+    rows = _proofs(manifest.levels, write_table(roots, new_path(spark, "manifest")), "key", "kept")
+    return rows.select("key", "node", "kept", "subroot", "path")
