@@ -15,7 +15,7 @@ import importlib
 
 from pyspark.sql import SparkSession
 
-MODULES = ("audit", "splits", "features", "models", "experiments", "ingest", "incoming")
+MODULES = ("audit", "splits", "features", "models", "experiments", "ingest", "incoming", "review")
 
 
 def resolve(job: str):

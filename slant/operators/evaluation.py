@@ -9,6 +9,8 @@ class never predicted, no mistakes) yields 0 by definition, computed with
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,18 +21,23 @@ def _div0(num: Column, den: Column) -> Column:
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))
 
 
-def confusion_counts(pred: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """Rows per observed (label, prediction) pair: at most K x K rows."""
-    return pred.groupBy(label, prediction).agg(F.count(F.lit(1)).alias("count"))
+def confusion_counts(
+    pred: DataFrame, label: str = "label", prediction: str = "prediction", by: Sequence[str] = ()
+) -> DataFrame:
+    """Rows per observed (label, prediction) pair: at most K x K rows for each
+    group in ``by``."""
+    pairs = pred.groupBy(*by, F.col(label).alias("label"), F.col(prediction).alias("prediction"))
+    return pairs.agg(F.count(F.lit(1)).alias("count"))
 
 
-def class_stats(confusion: DataFrame) -> DataFrame:
-    """Per class index ``c``: support, predicted, true_positives, precision, recall, f1.
+def class_stats(confusion: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per class ``c``: support, predicted, true_positives, precision, recall, f1.
 
     Each confusion cell contributes to its true class and to its predicted
     class; one grouped sum over those (<= 2 K^2) rows gives all three counts.
     """
     cells = confusion.select(
+        *by,
         F.explode(
             F.array(
                 F.struct(
@@ -50,8 +57,8 @@ def class_stats(confusion: DataFrame) -> DataFrame:
                 ),
             )
         ).alias("cell")
-    ).select("cell.*")
-    stats = cells.groupBy("c").agg(
+    ).select(*by, "cell.*")
+    stats = cells.groupBy(*by, "c").agg(
         F.sum("support").alias("support"),
         F.sum("predicted").alias("predicted"),
         F.sum("true_positives").alias("true_positives"),
@@ -60,26 +67,28 @@ def class_stats(confusion: DataFrame) -> DataFrame:
     recall = _div0(F.col("true_positives"), F.col("support"))
     f1 = _div0(F.lit(2.0) * precision * recall, precision + recall)
     return stats.select(
-        "c", "support", "predicted", "true_positives",
+        *by, "c", "support", "predicted", "true_positives",
         precision.alias("precision"), recall.alias("recall"), f1.alias("f1"),
     )
 
 
-def metrics_row(confusion: DataFrame) -> DataFrame:
-    """One row: n_test, accuracy, weighted_f1, weighted_precision, weighted_recall.
+def metrics_row(confusion: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row, or one for each group in ``by``: n_test, accuracy, weighted_f1,
+    weighted_precision, weighted_recall.
 
     Weighted means run over true classes (support > 0); a predicted class
     that is never true adds nothing.
     """
-    stats = class_stats(confusion).filter(F.col("support") > 0)
+    stats = class_stats(confusion, by).filter(F.col("support") > 0)
     n = F.sum("support")
-    return stats.agg(
+    return stats.groupBy(*by).agg(
         n.alias("n_test"),
         _div0(F.sum("true_positives"), n).alias("accuracy"),
         _div0(F.sum(F.col("support") * F.col("f1")), n).alias("weighted_f1"),
         _div0(F.sum(F.col("support") * F.col("precision")), n).alias("weighted_precision"),
         _div0(F.sum(F.col("support") * F.col("recall")), n).alias("weighted_recall"),
     ).select(
+        *by,
         F.coalesce(F.col("n_test"), F.lit(0)).cast("long").alias("n_test"),
         "accuracy", "weighted_f1", "weighted_precision", "weighted_recall",
     )

@@ -8,6 +8,9 @@ parity with jobs that used ``randomSplit``.
 
 from __future__ import annotations
 
+import math
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,6 +56,29 @@ def train_test_split(
     raise ValueError(f"unknown split method '{method}'")
 
 
+def time_cutoff(df: DataFrame, column: str, ratio: float) -> int | None:
+    """The earliest instant, in microseconds, up to which at least ``ratio`` of
+    the rows lie; rows without one don't count.  None if there are none.
+
+    Exact for any number of rows: counts of ever shorter spans of time lead to
+    it, at most 65,536 at a time, so nothing is sorted.
+    """
+    since = F.unix_micros(column)
+    n, first, last = df.agg(F.count(column), F.min(since), F.max(since)).first()
+    if not n:
+        return None
+    needed, found = math.ceil(Fraction(str(ratio)) * n), 0
+    within = df.select((since - F.lit(first)).alias("since")).where("since is not null")
+    for shift in reversed(range(0, max(1, (last - first).bit_length()), 16)):
+        counts = within.groupBy(F.shiftright("since", shift).alias("span")).count()
+        for found, count in sorted(tuple(r) for r in counts.collect()):
+            if count >= needed:
+                break
+            needed -= count
+        within = within.where(F.shiftright("since", shift) == found)
+    return first + found
+
+
 def split_sizes(df: DataFrame) -> DataFrame:
     """Rows per split value."""
     return df.groupBy("split").agg(F.count(F.lit(1)).alias("n_rows"))

@@ -13,7 +13,7 @@ from slant.operators.prepare import labelled_rows
 from slant.plans.workflow import workflow
 from slant.plans.sql_fragments import PREPARED as _PREPARED
 from slant.session import literal_rows, new_path, write_table
-from slant.sources.tables import read_table
+from slant.sources.tables import read_table, table_path
 
 TEXT_COLUMNS = ("clean_title", "clean_content")
 ROW_COLUMNS = ("article_id", "source", "leaning")
@@ -34,7 +34,7 @@ def _news(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows (repeats counted) and columns of the raw labelled table."""
-    return audit.dataset_shape(_news(spark, data_dir))
+    return audit.dataset_shape(spark.read.parquet(table_path(data_dir, "news_articles")))
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,11 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slant.operators import evaluation as ev
-from slant.operators.features import fit_idf
-from slant.operators.labels import index_to_name, label_index_of_counts
-from slant.operators.models import logistic_regression
+from slant.operators.crossfit import fit_classifier, likeliest
+from slant.operators.labels import index_to_name
 from slant.operators.split import hash_split, test_rows, train_rows
-from slant.operators.weights import attach_class_weights, class_weights
 from slant.plans import sql_fragments as sq
 from slant.plans.workflow import workflow
 from slant.session import new_path, write_table
@@ -150,14 +148,12 @@ def publisher_holdout_metrics(spark: SparkSession, data_dir: str, ratio: float =
 
 def _holdout_metrics(rows: DataFrame) -> DataFrame:
     train, test = train_rows(rows), test_rows(rows)
-    spark = rows.sparkSession
-    weights = write_table(class_weights(train), new_path(spark, "class_weights"))
-    indexer, idf = label_index_of_counts(weights), fit_idf(train)
-    weighted = attach_class_weights(idf.transform(indexer.transform(train)), weights)
-    model = logistic_regression(max_iter=10, reg_param=0.01, weight_col="class_weight").fit(weighted)
-    unseen_too = indexer.copy().setHandleInvalid("keep")
-    metrics = _metrics(model.transform(idf.transform(unseen_too.transform(test))))
-    return metrics.select(F.lit(train.count()).alias("n_train"), "*")
+    classifier = fit_classifier(train)
+    scored = classifier.with_probabilities(test)
+    names = F.array(*map(F.lit, classifier.labels))
+    pred = scored.withColumn("predicted_leaning", likeliest(F.col("probability"), names))
+    metrics = ev.metrics_row(ev.confusion_counts(pred, "leaning", "predicted_leaning"))
+    return metrics.select(F.lit(train.count()).cast("long").alias("n_train"), "*")
 
 
 def run_experiment_suite(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,8 +21,10 @@ from slant.operators.labels import label_mapping
 from slant.operators.prepare import labelled_rows, prepare_text
 from slant.operators.split import hash_split, test_rows
 from slant.plans import sql_fragments as sq
-from slant.plans.workflow import workflow
-from slant.session import literal_rows, new_path, path_exists, write_table
+from slant.plans.workflow import ArticleWorkflow, workflow
+from slant.session import keyed_path, latest_path, literal_rows, new_path, write_table
+from slant.sources.csv import read_csv
+from slant.sources.schemas import NEWS_ARTICLES_SCHEMA
 from slant.sources.tables import input_stamp
 
 PREDICTION_COLUMNS = ("article_id", "leaning", "label", "prediction", "predicted_leaning", "probability")
@@ -164,22 +166,12 @@ def tuning_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return literal_rows(spark, rows, schema)
 
 
-def _final_paths(spark: SparkSession) -> dict[str, str]:
-    root = new_path(spark, "final_model")
-    return {k: f"{root}/{k}" for k in ("model", "predictions", "metrics")}
-
-
-def train_final_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tuned, class-weighted logistic regression: fit, save, score, evaluate.
-
-    Weights, class order and IDF come from training rows only.  The fitted
-    pipeline is saved, the test predictions and the metrics row written.
-    """
-    wf = workflow(spark, data_dir)
+def _train_and_save(wf: ArticleWorkflow, root: str) -> DataFrame:
+    """Tune, fit, save, score and evaluate the final model; everything is
+    written under ``root``, the metrics last."""
     result = wf.tuned()
-    paths = _final_paths(spark)
-    wf.text_model(wf.tuned_model()).write().save(paths["model"])
-    pred = write_table(wf.tuned_predictions().select(*PREDICTION_COLUMNS), paths["predictions"])
+    wf.text_model(wf.tuned_model()).write().save(f"{root}/model")
+    pred = write_table(wf.tuned_predictions().select(*PREDICTION_COLUMNS), f"{root}/predictions")
     n = dict(wf.split_counts())
     metrics = ev.metrics_row(ev.confusion_counts(pred))
     row = metrics.select(
@@ -189,9 +181,38 @@ def train_final_model(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(result.max_iter).cast("int").alias("best_max_iter"),
         "accuracy", "weighted_f1", "weighted_precision", "weighted_recall",
     )
-    out = write_table(row, paths["metrics"])
-    _remember_final_model(spark, data_dir, paths["model"])
-    return out
+    return write_table(row, f"{root}/metrics")
+
+
+def train_final_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tuned, class-weighted logistic regression: fit, save, score, evaluate.
+
+    Weights, class order and IDF come from training rows only.  The fitted
+    pipeline is saved, the test predictions and the metrics row written.
+    Scoring jobs of any later session find the model while the tables it was
+    trained on stay the same.
+    """
+    root = keyed_path(spark, "final_model", _model_key(spark, data_dir))
+    return _train_and_save(workflow(spark, data_dir), root)
+
+
+CSV_COLUMNS = ("article_id", "source", "leaning", "clean_title", "clean_content")
+
+
+def train_from_csv(spark: SparkSession, data_dir: str, articles: str | None = None) -> DataFrame:
+    """The final model trained straight from a headed CSV export of articles.
+
+    ``articles`` is a file or folder, by default ``news_articles.csv`` in the
+    data folder, which also holds the stop list.  Columns are found by name;
+    the job fails if one of ``CSV_COLUMNS`` is missing.  Short and long
+    records are kept.  ``n_records`` counts all records read.
+    """
+    schema = T.StructType([f for f in NEWS_ARTICLES_SCHEMA.fields if f.name in CSV_COLUMNS])
+    rows = read_csv(spark, articles or f"{data_dir.rstrip('/')}/news_articles.csv", schema, needed=CSV_COLUMNS)
+    # Parsed once: a file with line breaks inside fields can't be split.
+    rows = write_table(rows, new_path(spark, "csv_articles"))
+    metrics = _train_and_save(ArticleWorkflow(spark, data_dir, articles=rows), new_path(spark, "csv_model"))
+    return metrics.select(F.lit(rows.count()).cast("long").alias("n_records"), "*")
 
 
 def final_model_error_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,20 +245,14 @@ def final_model_misclassified_rows(spark: SparkSession, data_dir: str) -> DataFr
     return pred.where("predicted_leaning != leaning")
 
 
-_FINAL_MODELS: dict[tuple, str] = {}
-
-
 def _model_key(spark: SparkSession, data_dir: str) -> tuple:
-    return (spark.sparkContext.applicationId, data_dir.rstrip("/"), *input_stamp(spark, data_dir))
-
-
-def _remember_final_model(spark: SparkSession, data_dir: str, path: str) -> None:
-    _FINAL_MODELS[_model_key(spark, data_dir)] = path
+    return (data_dir.rstrip("/"), *input_stamp(spark, data_dir))
 
 
 def saved_model_path(spark: SparkSession, data_dir: str) -> str | None:
-    """Where :func:`train_final_model` saved its model in this session, if it did."""
-    return _FINAL_MODELS.get(_model_key(spark, data_dir))
+    """The latest model that :func:`train_final_model` saved for the tables as they are."""
+    root = latest_path(spark, "final_model", _model_key(spark, data_dir), last="metrics")
+    return root and f"{root}/model"
 
 
 def final_model(
@@ -246,12 +261,12 @@ def final_model(
     """Load the saved text-to-prediction model and its class names.
 
     ``model_path`` names a model saved by an earlier training run; without
-    it, the model :func:`train_final_model` saved in this session is used,
-    training it first if there is none.
+    it, the latest one saved for the tables as they are is used, training it
+    first if there is none.
     """
     if model_path is None:
         model_path = saved_model_path(spark, data_dir)
-        if model_path is None or not path_exists(spark, model_path):
+        if model_path is None:
             train_final_model(spark, data_dir)
             model_path = saved_model_path(spark, data_dir)
     model = PipelineModel.load(model_path)

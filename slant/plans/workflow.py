@@ -4,7 +4,8 @@ One :class:`ArticleWorkflow` exists per (session, data folder, split ratio,
 seed, hash width, label column).  It builds each stage on first use and
 keeps it: the hashed term frame is written once as a Parquet table in the
 shared workspace and every model, report and experiment of that
-configuration reads it, and each model is fitted once per session.
+configuration reads it, in later sessions too while the tables stay the same.
+Each model is fitted once per session.
 
 Stages, in dependency order::
 
@@ -24,9 +25,10 @@ from pyspark.sql import functions as F
 from slant.functions.split import unit_hash
 from slant.operators import features as feat
 from slant.operators import models, split, weights
+from slant.operators.crossfit import Classifier, fit_folds, fold_of
 from slant.operators.labels import label_index_of_counts
 from slant.operators.prepare import labelled_rows, prepare_text
-from slant.session import literal_rows, new_path, path_exists, write_table
+from slant.session import keyed_path, latest_path, literal_rows, new_path, path_exists, write_table
 from slant.sources.tables import input_stamp, read_table
 
 _LOCK = threading.Lock()
@@ -84,7 +86,15 @@ def release_all() -> None:
 
 
 class ArticleWorkflow:
-    def __init__(self, spark, data_dir, ratio, seed, num_features, label):
+    """The stages of one configuration.
+
+    ``articles`` takes the place of the folder's ``news_articles``; its stages
+    are not shared with other workflows.
+    """
+
+    def __init__(
+        self, spark, data_dir, ratio=0.85, seed=42, num_features=feat.NUM_FEATURES, label="leaning", articles=None
+    ):
         self.spark: SparkSession = spark
         self.data_dir = data_dir
         self.ratio = float(ratio)
@@ -93,6 +103,7 @@ class ArticleWorkflow:
         self.label = label
         self._lock = threading.RLock()
         self._written: list[str] = []
+        self._articles = articles
 
     def stale(self) -> bool:
         """True when a table this workflow wrote and reads has gone."""
@@ -109,7 +120,7 @@ class ArticleWorkflow:
     # -- inputs -------------------------------------------------------------
     @cached_property
     def news(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, "news_articles")
+        return self._articles if self._articles is not None else read_table(self.spark, self.data_dir, "news_articles")
 
     @_shared
     def stop_words(self) -> list[str]:
@@ -149,17 +160,22 @@ class ArticleWorkflow:
         executor costs a re-read, not a re-tokenize), and column pruning
         lets fits read only the label and vector columns.
         """
-        key = (
-            self.spark.sparkContext.applicationId, self.data_dir.rstrip("/"),
-            self.seed, self.num_features, self.label, *input_stamp(self.spark, self.data_dir),
-        )
+        terms = lambda: self.term_stages.transform(self.keyed).select(*_hashed_columns(self.label))
+        if self._articles is not None:
+            self._hashed_path = new_path(self.spark, "hashed_terms")
+            return self._with_split(write_table(terms(), self._hashed_path))
+        key = (self.data_dir.rstrip("/"), self.seed, self.num_features, self.label, *input_stamp(self.spark, self.data_dir))
+        session = (self.spark.sparkContext.applicationId, *key)
         with _LOCK:
-            known = _HASHED.get(key)
+            known = _HASHED.get(session)
             if known is None or not path_exists(self.spark, f"{known[1]}/_SUCCESS"):
-                path = new_path(self.spark, "hashed_terms")
-                terms = self.term_stages.transform(self.keyed).select(*_hashed_columns(self.label))
-                known = (write_table(terms, path), path)
-                _HASHED[key] = known
+                path = latest_path(self.spark, "hashed_terms", key)
+                if path:
+                    known = (self.spark.read.schema(terms().schema).parquet(path), path)
+                else:
+                    path = keyed_path(self.spark, "hashed_terms", key)
+                    known = (write_table(terms(), path), path)
+                _HASHED[session] = known
         self._hashed_path = known[1]
         return self._with_split(known[0])
 
@@ -295,6 +311,16 @@ class ArticleWorkflow:
         """Text-to-prediction pipeline: term stages, label index, IDF, ``classifier``."""
         return PipelineModel(list(self.term_stages.stages) + [self.indexer, self.idf_model, classifier])
 
+    @cached_property
+    def class_names(self) -> DataFrame:
+        """The labels that occur among the labelled rows."""
+        return self.hashed.select(self.label).distinct()
+
+    @_shared
+    def fold_classifiers(self) -> list[Classifier | None]:
+        """For each fold of the labelled rows, a classifier fitted on the others."""
+        return fit_folds(self.hashed.withColumn("fold", fold_of(F.col("u"))), self.label)
+
     # -- prepared rows with tokens -------------------------------------------
     @cached_property
     def prepared_words(self) -> DataFrame:

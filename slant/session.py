@@ -10,6 +10,7 @@ warehouse folder takes its place.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,28 @@ def new_path(spark: SparkSession, kind: str) -> str:
     return f"{workspace(spark)}/{kind}/{uuid.uuid4().hex}"
 
 
+def _keyed_folder(spark: SparkSession, kind: str, key: tuple) -> str:
+    return f"{workspace(spark)}/{kind}/{hashlib.sha256(repr(key).encode()).hexdigest()[:32]}"
+
+
+def keyed_path(spark: SparkSession, kind: str, key: tuple) -> str:
+    """A fresh path for an output that later sessions find by its ``key``."""
+    return f"{_keyed_folder(spark, kind, key)}/{uuid.uuid4().hex}"
+
+
+def latest_path(spark: SparkSession, kind: str, key: tuple, last: str = "") -> str | None:
+    """The newest complete output under ``key``, from any session.
+
+    ``last`` names the table within the output that is written last.
+    """
+    jvm = spark.sparkContext._jvm
+    done = f"/{last}/_SUCCESS".replace("//", "/")
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{_keyed_folder(spark, kind, key)}/*{done}")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    newest = max(found or [], key=lambda status: status.getModificationTime(), default=None)
+    return newest and newest.getPath().toString().removesuffix(done)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on any file system Hadoop can reach."""
     jvm = spark.sparkContext._jvm

@@ -13,7 +13,10 @@ back as NULL.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -32,15 +35,30 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a headed multiline CSV folder with a declared schema, or infer one.
+def read_csv(
+    spark: SparkSession, path: str, schema: T.StructType | None = None, needed: Sequence[str] = ()
+) -> DataFrame:
+    """Read a headed multiline CSV file or folder.
+
+    With a ``schema``, its columns are found by their names in the header, in
+    any order; other columns are left out.  A column that the header lacks is
+    NULL throughout, or fails the job if it is ``needed``.  No record is
+    dropped: fields that a short one lacks are NULL, as is a value that its
+    column's type doesn't allow, and further fields of a long one are ignored.
+    All files of a folder must have the same header; another one fails the job.
 
-    Inference reads every value once (an extra full pass); declare the
-    schema whenever it is known.
+    Without a schema, types are inferred, which reads every value once more.
     """
-    reader = spark.read.options(**_COMMON).option("multiLine", "true").option("mode", "FAILFAST")
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", "true").option("samplingRatio", "1.0")
-    return reader.csv(path)
+    reader = spark.read.options(**_COMMON).option("multiLine", "true")
+    if schema is None:
+        return reader.option("mode", "FAILFAST").option("inferSchema", "true").option("samplingRatio", "1.0").csv(path)
+    header = reader.csv(path).columns
+    missing = [name for name in needed if name not in header]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    kinds = {f.name: f.dataType for f in schema.fields}
+    stored = T.StructType([T.StructField(name, kinds.get(name, T.StringType())) for name in header])
+    rows = reader.schema(stored).option("enforceSchema", "false").option("mode", "PERMISSIVE").csv(path)
+    return rows.select(
+        *(F.col(name) if name in header else F.lit(None).cast(kind).alias(name) for name, kind in kinds.items())
+    )

@@ -2,8 +2,8 @@
 
 A data folder holds one Parquet table per name, ``<data_dir>/<name>.parquet``
 (a single file or a folder of part files).  Tables with a declared schema
-are read with it, so a changed export fails at the scan, and column
-pruning and filter pushdown reach the Parquet reader.
+are read with it after a look at the stored columns: one that is gone or has
+another type fails the job, and further ones are left out.
 """
 
 from __future__ import annotations
@@ -21,26 +21,52 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_stamp(spark: SparkSession, data_dir: str, name: str) -> tuple:
+    """Size, number of files and time of change of a table; none if it is missing."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return ()
+    held = fs.getContentSummary(path)
+    return held.getLength(), held.getFileCount(), fs.getFileStatus(path).getModificationTime()
+
+
 def input_stamp(spark: SparkSession, data_dir: str) -> tuple:
-    """Size, number of files and time of change of the tables that models are
-    trained on; it changes when rows are added or replaced."""
-    stamp = []
-    for name in ("news_articles", "stop_terms"):
-        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
-        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if fs.exists(path):
-            held = fs.getContentSummary(path)
-            stamp += [held.getLength(), held.getFileCount(), fs.getFileStatus(path).getModificationTime()]
-    return tuple(stamp)
+    """The state of the tables that models are trained on; it changes when rows
+    are added or replaced."""
+    return sum((table_stamp(spark, data_dir, name) for name in ("news_articles", "stop_terms")), ())
+
+
+_STORED: dict[tuple, T.StructType] = {}
+
+
+def stored_schema(spark: SparkSession, data_dir: str, name: str) -> T.StructType:
+    """The columns in a table's files, looked up once for each state of it."""
+    key = (spark.sparkContext.applicationId, data_dir, name, table_stamp(spark, data_dir, name))
+    if key not in _STORED:
+        _STORED[key] = spark.read.parquet(table_path(data_dir, name)).schema
+    return _STORED[key]
+
+
+def _check_schema(stored: T.StructType, declared: T.StructType, name: str) -> None:
+    kinds = {f.name: f.dataType.simpleString() for f in stored.fields}
+    wrong = [
+        f"{f.name} {f.dataType.simpleString()} ({kinds.get(f.name, 'missing')})"
+        for f in declared.fields
+        if kinds.get(f.name) != f.dataType.simpleString()
+    ]
+    if wrong:
+        raise ValueError(f"table {name} has other columns than declared: {', '.join(wrong)}")
 
 
 def read_table(
     spark: SparkSession, data_dir: str, name: str, schema: T.StructType | None = None
 ) -> DataFrame:
-    """Batch-read table ``name``; uses the declared schema when one exists."""
+    """Batch-read table ``name``; checks and uses the declared schema when one exists."""
     schema = schema or SCHEMAS.get(name)
     reader = spark.read
     if schema is not None:
+        _check_schema(stored_schema(spark, data_dir, name), schema, name)
         reader = reader.schema(schema)
     return reader.parquet(table_path(data_dir, name))
 

@@ -7,16 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slant.functions.text import combined_text
+from slant.functions.time import utc_day
 from slant.operators.models import scored
 
 DELIVERY_KEY = ["article_id", "ingested_at"]
 LATE_AFTER_HOURS = 24
-MICROS_PER_DAY = 86_400_000_000
-
-
-def utc_day(ts: str) -> Column:
-    """Calendar day of an instant in UTC, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
 def with_text(deliveries: DataFrame) -> DataFrame:

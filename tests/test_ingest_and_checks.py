@@ -6,8 +6,10 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from slant.plans import audit, ingest
+from slant.plans import audit, ingest, models
+from slant.session import new_path
 from slant.sources.csv import read_csv, write_csv
 from slant.sources.tables import read_table
 
@@ -66,3 +68,55 @@ def test_quarantine_law(spark, odd):
     reasons = {r.reason for r in rejected.select("reason").distinct().collect()}
     assert reasons <= {"null_label", "empty_text"}
     assert rejected.filter((F.col("reason") == "empty_text") & F.col("leaning").isNull()).count() == 0
+
+
+CSV_ROWS = """leaning,clean_content,"odd, name",article_id,source,clean_title
+left,"one, ""two""
+three",x,1,Post,Title
+right
+left,text,,3,Post,Title,more,fields
+"""
+
+
+def test_csv_columns_are_found_by_name(spark, scratch):
+    """Made-up records: one with a line break, a short one and a long one."""
+    path = os.path.join(scratch, "by_name.csv")
+    with open(path, "w", encoding="utf-8") as file:
+        file.write(CSV_ROWS)
+    schema = "article_id long, leaning string, clean_content string, published_at timestamp"
+    rows = read_csv(spark, path, T.StructType.fromDDL(schema), needed=["article_id"])
+    assert sorted(map(tuple, rows.collect()), key=str) == [
+        (1, "left", 'one, "two"\nthree', None), (3, "left", "text", None), (None, "right", None, None)
+    ]
+    assert rows.count() == 3
+    with pytest.raises(ValueError, match="author"):
+        read_csv(spark, path, T.StructType.fromDDL("author string"), needed=["author"])
+
+
+def test_training_from_csv_equals_training_from_the_table(spark, sf0001):
+    news = read_table(spark, sf0001, "news_articles")
+    path = new_path(spark, "news_articles_csv")
+    few = [c for c in reversed(news.columns) if c not in ("title", "content", "published_at")]
+    write_csv(news.select(*few).repartition(3), path)
+    found, expected = models.train_from_csv(spark, sf0001, path).first(), models.train_final_model(spark, sf0001).first()
+    assert found.n_records == news.count() and (found.n_train, found.n_test) == (expected.n_train, expected.n_test)
+    assert abs(found.accuracy - found.weighted_recall) < 1e-9
+    write_csv(news.drop("leaning"), path + "-unlabelled")
+    with pytest.raises(ValueError, match="leaning"):
+        models.train_from_csv(spark, sf0001, path + "-unlabelled")
+
+
+def test_changed_columns_fail_or_are_counted(spark, sf0001):
+    news = read_table(spark, sf0001, "news_articles")
+
+    def stored(df):
+        root = new_path(spark, "changed")
+        df.write.parquet(f"{root}/news_articles.parquet")
+        return root
+
+    more = stored(news.withColumn("extra", F.lit(1)))
+    assert audit.dataset_shape(spark, more).first().n_columns == len(news.columns) + 1
+    assert read_table(spark, more, "news_articles").columns == news.columns
+    for changed in (news.drop("tags"), news.withColumn("category_score", F.col("category_score").cast("string"))):
+        with pytest.raises(ValueError, match="tags|category_score"):
+            read_table(spark, stored(changed), "news_articles")
