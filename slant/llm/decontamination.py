@@ -24,9 +24,9 @@ from slant.session import new_path, write_table
 
 #: Share of an item's words that may be edited (inserted, removed, replaced).
 EDITED = 0.2
-#: Independent walks, and sampled steps of each.  An item with a tenth of its
-#: words edited is then found with a probability of over 0.95.
-REPEATS, SAMPLED = 16, 3
+#: Independent walks, and sampled steps of each.  An item of 10 words or more is
+#: then found with a probability of over 0.95 with all those words edited.
+REPEATS, SAMPLED = 40, 3
 #: Shorter items are found only word for word.
 LEAST_WORDS = 8
 #: Steps have a bit each in a word's hash.
@@ -237,12 +237,13 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     if blocks == 1:
         return docs.withColumn("leaks", leaked_items(F.col("text"), next(item_indexes(items, blocks))))
     digest = F.sha2(F.coalesce("text", F.lit("")), 256)
-    texts = docs.select("text", digest.alias("_digest"))
+    texts = docs.select("text", digest.alias("digest"))
     parts = []
     for index in item_indexes(items, blocks):
-        found = texts.select("_digest", leaked_items(F.col("text"), index).alias("_leaks")).where(F.size("_leaks") > 0)
-        parts.append(write_table(found.dropDuplicates(["_digest"]), new_path(spark, "leaks")))
-    found = reduce(DataFrame.unionAll, parts).groupBy("_digest").agg(F.flatten(F.collect_list("_leaks")).alias("_leaks"))
+        found = texts.select("digest", leaked_items(F.col("text"), index).alias("held")).where(F.size("held") > 0)
+        parts.append(write_table(found.dropDuplicates(["digest"]), new_path(spark, "leaks")))
+    found = reduce(DataFrame.unionAll, parts).groupBy("digest").agg(F.sort_array(F.flatten(F.collect_list("held"))).alias("held"))
     none = F.array().cast("array<struct<item_id:bigint,start:int,edits:int>>")
-    joined = docs.drop("leaks").withColumn("_digest", digest).join(found, "_digest", "left")
-    return joined.withColumn("leaks", F.coalesce("_leaks", none)).drop("_digest", "_leaks")
+    joined = docs.select(F.struct("*").alias("row"), digest.alias("digest")).join(found, "digest", "left")
+    kept = (F.col("row")[c].alias(c) for c in docs.columns if c != "leaks")
+    return joined.select(*kept, F.coalesce("held", none).alias("leaks"))
