@@ -4,9 +4,11 @@ A surrogate depends on the key and the entity alone, so an entity gets the same
 one wherever it occurs, and keeps its format: digits stay digits, vowels and
 consonants stay so in their script and case, titles that tell the gender
 remain, card numbers keep their check digit and addresses their ranges.
-Entities of one format are permuted among each other, by a Feistel network
-over their two halves, so two of them never share a surrogate.  All of it is
-built-in SQL functions.
+Entities of one format are permuted among each other, so two of them never
+share a surrogate: a Feistel network over their two halves, then one step on in
+each character's alphabet, then the network backwards.  No entity is its own
+surrogate, as that step leaves none as it is.  All of it is built-in SQL
+functions.
 """
 
 from __future__ import annotations
@@ -24,7 +26,10 @@ PATTERNS = {
     "card": r"(?<![\w+])\d(?:[ -]?\d){12,18}(?!\w)",
     "phone": r"(?<![\w+])(?!(?:19|20)\d\d-\d\d-\d\d)(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]\d{2,4}){2,4}(?!\w)",
     "name": r"(?<!\w)(?:Mrs?|Ms|Miss|Herr|Frau|Monsieur|Madame|Mme|Señora?|Sra?|Dr|Г-жа|Г-н)\.? \p{Lu}\p{L}+(?: \p{Lu}\p{L}+)?",
+    "called": r"(?<=\b(?:[Nn]ame is|Name:|Dear|appelle|llamo|heiße|зовут) )\p{Lu}\p{L}+(?: \p{Lu}\p{L}+)?(?!\w)",
 }
+#: A name without a title, whatever stands before it.
+_NAME = r"^\p{Lu}\p{L}+(?: \p{Lu}\p{L}+)?$"
 #: Characters that stand for each other, lower case; upper case goes alike.
 ALPHABETS = (
     "0123456789",
@@ -39,6 +44,7 @@ ROUNDS = 4
 _LETTERS = "".join(ALPHABETS)
 _BEGIN = [sum(map(len, ALPHABETS[:i])) for i, x in enumerate(ALPHABETS) for _ in x]
 _SIZE = [len(x) for x in ALPHABETS for _ in x]
+_NEXT = "".join(x[1:] + x[0] for x in ALPHABETS)
 _HEX = "0123456789abcdef"
 #: Domains that belong to nobody.
 _RESERVED = r"\.example\.(com|org|net)$"
@@ -49,16 +55,19 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda x: use(x))[0]
 
 
-def _turned(pair: Column, turn: Callable[[Column, int], Column]) -> Column:
-    """``pair`` after all rounds."""
+def _scattered(pair: Column, turn: Callable[[Column, int, int], Column], after: Callable[[Column], Column]) -> Column:
+    """``pair`` after all rounds forwards, ``after`` and all rounds backwards."""
     for step in range(ROUNDS):
-        pair = _once(pair, partial(turn, step=step))
+        pair = _once(pair, partial(turn, step=step, way=1))
+    pair = _once(pair, after)
+    for step in reversed(range(ROUNDS)):
+        pair = _once(pair, partial(turn, step=step, way=-1))
     return pair
 
 
-def _shifted(part: Column, other: Column, key: Column, step: int) -> Column:
-    """``part`` with each character moved on within its alphabet, as far as the
-    key and the ``other`` half say."""
+def _shifted(part: Column, other: Column, key: Column, step: int, way: int) -> Column:
+    """``part`` with each character moved on within its alphabet (back if ``way``
+    is -1), as far as the key and the ``other`` half say."""
 
     def moved(c: Column, i: Column, stream: Column) -> Column:
         digit = lambda k: F.instr(F.lit(_HEX), F.substring(stream, i % 32 * 2 + k, F.lit(1))) - 1
@@ -67,7 +76,7 @@ def _shifted(part: Column, other: Column, key: Column, step: int) -> Column:
 
         def new(at: Column) -> Column:
             begin = table(_BEGIN, at)
-            to = F.substring(F.lit(_LETTERS), begin + (at - 1 - begin + by) % table(_SIZE, at) + 1, F.lit(1))
+            to = F.substring(F.lit(_LETTERS), begin + F.pmod(at - 1 - begin + by * way, table(_SIZE, at)) + 1, F.lit(1))
             return F.when(c.rlike(r"\p{Lu}"), F.upper(to)).otherwise(to)
 
         return _once(F.instr(F.lit(_LETTERS), F.lower(c)), lambda at: F.when(at > 0, new(at)).otherwise(c))
@@ -86,13 +95,17 @@ def _permuted(text: Column, key: Column) -> Column:
         F.substring(text, half + 1, F.length(text)).alias("b"),
     )
 
-    def turn(p: Column, step: int) -> Column:
-        # The halves change places, so that each is shifted in every other round.
-        a, b = (p["a"], p["b"]) if step % 2 == 0 else (p["b"], p["a"])
-        new = _shifted(a, b, key, step)
-        return F.struct(new.alias("a"), b.alias("b")) if step % 2 == 0 else F.struct(b.alias("a"), new.alias("b"))
+    def turn(p: Column, step: int, way: int) -> Column:
+        # The halves take turns.
+        if step % 2 == 0:
+            return F.struct(_shifted(p["a"], p["b"], key, step, way).alias("a"), p["b"].alias("b"))
+        return F.struct(p["a"].alias("a"), _shifted(p["b"], p["a"], key, step, way).alias("b"))
 
-    return _once(_turned(pair, turn), lambda p: F.concat(p["a"], p["b"]))
+    def next_one(p: Column) -> Column:
+        on = lambda half: F.translate(half, _LETTERS + _LETTERS.upper(), _NEXT + _NEXT.upper())
+        return F.struct(on(p["a"]).alias("a"), on(p["b"]).alias("b"))
+
+    return _once(_scattered(pair, turn, next_one), lambda p: F.concat(p["a"], p["b"]))
 
 
 def _digits(text: Column) -> Column:
@@ -119,12 +132,14 @@ def _ip(text: Column, key: Column) -> Column:
     parts = F.split(text, r"\.")
     number = lambda i: parts[i].cast("int") * 256 + parts[i + 1].cast("int")
 
-    def turn(p: Column, step: int) -> Column:
-        drawn = F.substring(F.sha2(F.concat_ws("|", key, F.lit(step), p["b"]), 256), 1, 8)
-        moved = (p["a"] + F.conv(drawn, 16, 10).cast("long")) % 65536
-        return F.struct(p["b"].alias("a"), moved.cast("int").alias("b"))
+    def turn(p: Column, step: int, way: int) -> Column:
+        own, other = ("a", "b") if step % 2 == 0 else ("b", "a")
+        drawn = F.substring(F.sha2(F.concat_ws("|", key, F.lit(step), p[other]), 256), 1, 8)
+        moved = F.pmod(p[own] + F.conv(drawn, 16, 10).cast("long") * way, F.lit(65536)).cast("int")
+        return F.struct(*(x.alias(name) for name, x in sorted({own: moved, other: p[other]}.items())))
 
-    pair = _turned(F.struct(number(0).alias("a"), number(2).alias("b")), turn)
+    next_one = lambda p: F.struct(p["a"].alias("a"), ((p["b"] + 1) % 65536).alias("b"))
+    pair = _scattered(F.struct(number(0).alias("a"), number(2).alias("b")), turn, next_one)
     low = lambda x: F.concat_ws(".", F.floor(x / 256).cast("int"), x % 256)
     return _once(pair, lambda p: F.concat_ws(".", low(p["a"]), low(p["b"])))
 
@@ -135,28 +150,24 @@ def surrogate(entity: Column, key: Column) -> Column:
     Card numbers keep their first digit, phone numbers what stands before the
     last ten digits, reserved domains themselves; other addresses go under a
     reserved domain, so that nobody else is hit.  Names are replaced one by
-    one, so a surname agrees with and without a given name.
+    one, so a surname agrees with and without a given name or title; without a
+    title they are found after phrases such as "my name is".
     """
     kind = F.lit("")
     for name in reversed(PATTERNS):
-        kind = F.when(entity.rlike(f"^(?:{PATTERNS[name]})$"), name).otherwise(kind)
+        kind = F.when(entity.rlike(_NAME if name == "called" else f"^(?:{PATTERNS[name]})$"), name).otherwise(kind)
     digits = _digits(entity)
     country = F.greatest(F.length(digits) - 10, F.lit(0))
 
     def made(kind: Column) -> Column:
         parts = (
             F.when(kind == "name", F.slice(F.split(entity, " "), 2, 2))
+            .when(kind == "called", F.split(entity, " "))
             .when(kind == "email", F.array(F.regexp_replace(entity, _RESERVED, "")))
             .when(kind == "card", F.array(F.substring(digits, F.lit(2), F.length(digits) - 2)))
             .otherwise(F.array(F.substring(digits, country + 1, F.length(digits))))
         )
-        own = F.concat(key, kind)
-
-        def changed(part: Column) -> Column:
-            # One that collides with the original is permuted once more, which
-            # keeps all surrogates distinct.
-            again = lambda x: F.when(x == part, _permuted(x, own)).otherwise(x)
-            return _once(_permuted(part, own), again)
+        own = F.concat(key, F.when(kind == "called", "name").otherwise(kind))
 
         def joined(new: Column) -> Column:
             first = F.concat(F.substring(digits, 1, 1), new[0])
@@ -169,11 +180,12 @@ def surrogate(entity: Column, key: Column) -> Column:
             kept = F.regexp_extract(entity, _RESERVED, 0)
             return (
                 F.when(kind == "name", F.concat_ws(" ", F.substring_index(entity, " ", 1), F.array_join(new, " ")))
+                .when(kind == "called", F.array_join(new, " "))
                 .when(kind == "email", F.concat(new[0], F.when(kept != "", kept).otherwise(F.lit(".example"))))
                 .otherwise(_once(F.when(kind == "card", card).otherwise(phone), lambda d: _filled(entity, d)))
             )
 
-        return F.when(kind == "ip", _ip(entity, own)).otherwise(_once(F.transform(parts, changed), joined))
+        return F.when(kind == "ip", _ip(entity, own)).otherwise(_once(F.transform(parts, lambda part: _permuted(part, own)), joined))
 
     return _once(kind, made)
 
@@ -185,15 +197,13 @@ def with_surrogates(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     the secret that the surrogates depend on.
     """
     pattern = "|".join(f"(?:{p})" for p in PATTERNS.values())
-    # Without a digit, an at sign or a title no pattern can match.
-    hint = F.col(text).rlike(r"[0-9@]|\b(?:M[rs]|Miss|Herr|Frau|Mon|Mad|Mme|Se|Sra?|Dr|Г-)")
+    # Without a digit, an at sign, a title or such a phrase no pattern can match.
+    hint = F.col(text).rlike(r"[0-9@]|\b(?:M[rs]|Miss|Herr|Frau|Mon|Mad|Mme|Se|Sra?|Dr|Г-)|[Nn]ame|Dear|appelle|llamo|heiße|зовут")
     found = F.when(hint, F.regexp_extract_all(F.col(text), F.lit(pattern), 0)).otherwise(F.array().cast("array<string>"))
-    made = F.transform("_found", lambda e: surrogate(e, F.lit(key)))
-    between = F.split(F.col(text), pattern, -1)
+    made = F.transform("entities_found", lambda e: surrogate(e, F.lit(key)))
+    between = F.split("source_text", pattern, -1)
     whole = F.array_join(F.zip_with(between, made, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    return (
-        docs.withColumn("_found", found)
-        .withColumn("n_replaced", F.coalesce(F.size("_found"), F.lit(0)))
-        .withColumn(text, F.when(F.size("_found") > 0, whole).otherwise(F.col(text)))
-        .drop("_found")
-    )
+    held = docs.select(F.struct("*").alias("row"), found.alias("entities_found"), F.col(text).alias("source_text"))
+    whole = F.when(F.size("entities_found") > 0, whole).otherwise(F.col("source_text"))
+    kept = [whole.alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns if c != "n_replaced"]
+    return held.select(*kept, F.coalesce(F.size("entities_found"), F.lit(0)).alias("n_replaced"))
