@@ -4,7 +4,9 @@ Fixed patterns find the known forms.  A linear-chain conditional random field
 learns from those, on a bounded sample, what secrets look like and what
 stands around them, and finds others: it tags each token as the beginning or
 inside of a secret or as outside, from the token's shape, its neighbouring
-words and the file it stands in.
+words and the file it stands in.  It sees each known secret once more with the
+words around it hidden, after another mark and in the shape of some other
+random string, so that other secrets after other words are found too.
 """
 
 from __future__ import annotations
@@ -36,11 +38,18 @@ PATTERNS = (
     ("hex", re.compile(r"[0-9a-f]+"), 0, 24),
 )
 KINDS = (*(p[0] for p in PATTERNS), "learned")
+#: The known forms as Spark matches them, each with its least length.
+_SQL_FORMS = (
+    r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{6}""",
+    "AKIA[A-Z0-9]{16}",
+    "[0-9a-f]{24}",
+)
 _KEYWORDS = (b"password", b"passwd", b"secret", b"token", b"api")
 _SPANS = "array<struct<kind:string,start:int,end:int>>"
 
-#: Documents that the random field is fitted on at most, and tokens in a window.
-SAMPLE_DOCS, WINDOW = 8_000, 32
+#: Documents with known secrets, and as many others, that the random field is
+#: fitted on at most; windows of tokens from each, and tokens in a window.
+SAMPLE_DOCS, SAMPLE_WINDOWS, WINDOW = 2_000, 8, 32
 #: Neighbouring words that get weights of their own.
 CONTEXT_WORDS = 64
 
@@ -51,10 +60,16 @@ _FORM = np.select(
     [(_CODES >= 97) & (_CODES <= 122), LETTER, DIGIT, _CODES >= 128, _TOKEN], [1, 2, 4, 8, 16], 0
 ).astype(np.uint8)
 _LENGTHS = np.array([4, 8, 12, 16, 20, 24, 32, 40, 64])
+_CHANGES = np.array([2, 4])
 _LEADS = b" =:\"'"
 OUT, BEGIN, INSIDE = 0, 1, 2
 
 
+def _shape(length: np.ndarray, mixed: np.ndarray, form: np.ndarray) -> np.ndarray:
+    """One number for a token's range of length, how mixed it is and what it holds."""
+    return (length * (_CHANGES.size + 1) + mixed) * 32 + form
+
+
 def known_spans(text: str) -> list[tuple[int, int, int, int]]:
     """(start, kind, end, start of the secret) of the known forms, in order."""
     found = []
@@ -97,7 +112,11 @@ class Tokens:
         if not starts.size:
             return cls(starts, ends, starts, starts, data, at)
         form = np.bitwise_or.reduceat(_FORM[data], starts)
-        shape = np.searchsorted(_LENGTHS, ends - starts, side="right") * 32 + form
+        # Random strings change often between lower case, upper case and digits.
+        kind = _FORM[data] & 7
+        changes = np.append(0, np.cumsum((kind[1:] != kind[:-1]) & (kind[1:] > 0) & (kind[:-1] > 0)))
+        mixed = np.searchsorted(_CHANGES, changes[ends - 1] - changes[starts], side="right")
+        shape = _shape(np.searchsorted(_LENGTHS, ends - starts, side="right"), mixed, form)
         return cls(starts, ends, np.searchsorted(at, starts, side="right") - 1, shape, data, at)
 
     def _word(self, k: np.ndarray, step: int) -> np.ndarray:
@@ -113,6 +132,8 @@ class Tokens:
         """Columns: words before and after, mark before, digits in the file."""
         mark = np.full(k.size, len(_LEADS))
         before = self.starts[k] - 1
+        # One blank may stand between a mark and a token.
+        before -= (before > self.at[self.text[k]]) & (self.data[before] == 32)
         inside = before >= self.at[self.text[k]]
         for i, lead in enumerate(_LEADS):
             mark[inside & (self.data[before] == lead)] = i
@@ -160,7 +181,9 @@ def _windows(docs: DataFrame) -> DataFrame:
                     held = np.flatnonzero((tokens.starts < b) & (tokens.ends > a))
                     tags[held] = INSIDE
                     tags[held[:1]] = BEGIN
-            centre = np.unique(np.append(middle, np.flatnonzero(tags == BEGIN)))
+            secrets = np.flatnonzero(tags == BEGIN)
+            turn = np.arange(secrets.size) - np.searchsorted(tokens.text[secrets], tokens.text[secrets])
+            centre = np.unique(np.append(middle, secrets[turn < SAMPLE_WINDOWS - 1]))
             begin = np.clip(centre - WINDOW // 2, 0, max(0, tokens.starts.size - WINDOW))
             if tokens.starts.size < WINDOW:
                 continue
@@ -176,11 +199,15 @@ def _windows(docs: DataFrame) -> DataFrame:
 def fit(docs: DataFrame, key: str = "doc_id", text: str = "text", steps: int = 120) -> SecretModel | None:
     """Learn from the known forms in a bounded sample of ``docs``.
 
-    Returns None if the sample holds no known secret.
+    Half of the sample holds known secrets, however rare they are.  Null texts
+    count as empty and give nothing; repeated rows count each.  Returns None
+    if no document holds a known secret.
     """
-    sample = bounded_sample(docs.select(F.col(key), F.col(text).alias("text")), docs, SAMPLE_DOCS, key)
-    # At most a few windows for each sampled document.
-    cells = [r[0] for r in _windows(sample).collect()]
+    rows = docs.select(F.col(key), F.col(text).alias("text"))
+    known = F.coalesce(F.col("text").rlike("|".join(f"(?:{form})" for form in _SQL_FORMS)), F.lit(False))
+    parts = [bounded_sample(rows, rows.where(chosen), SAMPLE_DOCS, key) for chosen in (known, ~known)]
+    # At most SAMPLE_WINDOWS for each sampled document.
+    cells = [r[0] for r in _windows(parts[0].unionAll(parts[1])).collect()]
     if not cells:
         return None
     table = np.array(cells, dtype=np.int64).reshape(-1, WINDOW, 6)
@@ -191,11 +218,22 @@ def fit(docs: DataFrame, key: str = "doc_id", text: str = "text", steps: int = 1
     for column in (2, 3):
         near, count = np.unique(table[..., column][tags == BEGIN], return_counts=True)
         words.append(np.sort(near[np.argsort(-count, kind="stable")][:CONTEXT_WORDS]))
-    sizes = (32 * (_LENGTHS.size + 1), words[0].size + 1, words[1].size + 1, len(_LEADS) + 1, 4)
+    sizes = (32 * (_CHANGES.size + 1) * (_LENGTHS.size + 1), words[0].size + 1, words[1].size + 1, len(_LEADS) + 1, 4)
     model = SecretModel(tuple(words), tuple(np.zeros((n, 3)) for n in sizes), np.zeros((3, 3)))
-    flat = table.reshape(-1, 6)
+    hidden = table[(tags == BEGIN).any(axis=1)]
+    hidden[..., 2:4] = 0
+    # Strings of eight or more letters and digits, some with marks in between.
+    drawn, secret = np.random.default_rng(3), hidden[..., 0] == BEGIN
+    form = drawn.choice([5, 6, 7, 7], secret.sum()) + drawn.choice([0, 16], secret.sum())
+    hidden[secret, 1] = _shape(drawn.integers(2, _LENGTHS.size + 1, secret.sum()), _CHANGES.size, form)
+    hidden[secret, 4] = drawn.integers(0, len(_LEADS) + 1, secret.sum())
+    table = np.concatenate([table, hidden])
+    tags, flat = table[..., 0], table.reshape(-1, 6)
     columns = model.columns(flat[:, 1], flat[:, 2:])
     _ascend(model, columns, tags, steps)
+    # A shape that the sample lacks is no sign of a secret, whatever stands around it.
+    lacking = np.setdiff1d(np.arange(sizes[0]), columns[0])
+    model.weights[0][lacking, OUT] = 20
     return model
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import zlib
 from glob import glob
@@ -115,6 +116,22 @@ def test_items_with_a_new_first_sentence_are_found(length):
     assert [(i, item_id) for i, item_id, _, _ in index.find(*text_buffer(pa.array([text])))] == [(0, 5)]
 
 
+@pytest.mark.parametrize("length", [10, 20, 40, 100, 300])
+def test_recall_at_the_edit_limit(length):
+    """A fifth of the words of 200 made-up items is replaced."""
+    pick = random.Random(length)
+    items = [sentence(1000 * length + i, length) for i in range(200)]
+    index = decontamination.ItemIndex.of(list(range(200)), [" ".join(w) for w in items])
+    texts = []
+    for i, item in enumerate(items):
+        edited = list(item)
+        for k in pick.sample(range(length), length // 5):
+            edited[k] = f"new{pick.randrange(999)}"
+        texts.append(" ".join([*sentence(i, 20), *edited, *sentence(i + 500, 20)]))
+    found = {(text, item) for text, item, _, _ in index.find(*text_buffer(pa.array(texts)))}
+    assert sum((i, i) in found for i in range(200)) >= 0.95 * 200
+
+
 def test_short_items_are_found_word_for_word():
     index = decontamination.ItemIndex.of([5, 6, 7, 8], ["who was it", "who", "", "who was it then"])
     texts = ["", "so who was it? who was it", "who was", "was it"]
@@ -164,6 +181,37 @@ def test_known_and_learned_secrets(spark):
     assert {r.doc_id: r.text for r in masked}[92] == "é [secret]'"
 
 
+def test_secrets_of_other_forms_are_learned(spark):
+    """Made-up secrets after words that no pattern knows, and texts without any."""
+    pick = random.Random(9)
+    mixed = lambda n: "".join(pick.choices("ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz0123456789", k=n))
+    known = lambda i: f'token = "{pick.randbytes(20).hex()}"' if i % 4 == 0 else ""
+    rows = [(i, " ".join([*sentence(i, 60), known(i), *sentence(i + 5000, 60)])) for i in range(800)]
+    model = secret_scan.fit(spark.createDataFrame(rows, DOC))
+    forms = ["pwd = {}", "auth_key={}", "passphrase: {}", "credential='{}'"]
+    secrets = [mixed(14 + i % 20) for i in range(200)]
+    held = [(i, " ".join([*sentence(i + 9000, 50), forms[i % 4].format(s), *sentence(i + 9500, 50)])) for i, s in enumerate(secrets)]
+    clean = [(i, " ".join([*sentence(i + 20000, 80), "Room 12, 2024-05-01: mail7 costs 12.50"])) for i in range(200, 400)]
+    texts = spark.createDataFrame(held + clean, DOC)
+    found = {r.doc_id: r for r in texts.select("doc_id", "text", secret_scan.secret_spans(texts.text, model).alias("spans")).collect()}
+    caught = [any(secrets[i] in found[i].text[s.start : s.end] for s in found[i].spans) for i in range(200)]
+    assert sum(caught) >= 0.85 * 200
+    assert sum(bool(found[i].spans) for i in range(200, 400)) <= 2
+
+
+def test_decoding_equals_a_search_over_all_taggings():
+    random_ = np.random.default_rng(2)
+    for n in range(1, 7):
+        score, moves = random_.normal(size=(n, 3)), random_.normal(size=(3, 3))
+
+        def total(tags: tuple[int, ...]) -> float:
+            path = [0, *tags, 0]
+            return sum(score[i, t] for i, t in enumerate(tags)) + sum(moves[a, b] for a, b in zip(path, path[1:]))
+
+        best = max(itertools.product(range(3), repeat=n), key=total)
+        assert tuple(secret_scan._best_tags(score, moves).tolist()) == best
+
+
 def test_passages_that_repeat(spark):
     shared = sentence(50, 60)
     rows = [(i, " ".join(sentence(100 + i, 20 * i) + shared + sentence(200 + i, 30))) for i in range(1, 6)]
@@ -253,6 +301,29 @@ def test_surrogates_are_distinct_and_agree(spark):
     assert [out[i].text for i in (3, 4, 5)] == [None, "", rows[4][1]]
 
 
+def test_no_entity_is_its_own_surrogate(spark):
+    """All names of two letters, and addresses, under several keys."""
+    letters = "bcdfghjklmnpqrstvwxyz"
+    names = [f"Mr. {a.upper()}{b}" for a in letters for b in "aeiou"]
+    rows = spark.createDataFrame([(n,) for n in [*names, *(f"10.0.{i}.{i * 7 % 256}" for i in range(256))]], "text string")
+    for key in ("one", "two", "three"):
+        made = [r[0] for r in rows.select(surrogates.surrogate(F.col("text"), F.lit(key))).collect()]
+        assert len(set(made)) == len(made) and all(a != b.text for a, b in zip(made, rows.collect()))
+        assert set(made[: len(names)]) == set(names)
+
+
+def test_names_without_titles(spark):
+    # Invented people; the extra columns have names that the operator might use itself.
+    rows = spark.createDataFrame(
+        [(1, "My name is Anna Vole. Ask Ms. Vole.", "kept", 7), (2, None, None, 7)],
+        "doc_id long, text string, _found string, n_replaced int",
+    )
+    out = {r.doc_id: r for r in surrogates.with_surrogates(rows, "key").collect()}
+    words = out[1].text.split(" ")
+    assert words[:3] == ["My", "name", "is"] and words[3] != "Anna" and words[4] == words[7] != "Vole."
+    assert (out[1]["_found"], out[1].n_replaced, out[2].text, out[2].n_replaced) == ("kept", 2, None, 0)
+
+
 def test_preferences_share_one_prompt(spark):
     # The chat turns are made up for the test.
     turn = lambda side, n, role, text: (1, side, n, role, text)
