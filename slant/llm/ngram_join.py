@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slant.llm.components import components
+from slant.llm.marks import marked
 from slant.llm.textbytes import mix, plain_text, shingles, text_slices, words
 from slant.session import new_path, write_table
 
@@ -258,7 +259,7 @@ def similar_documents(
     members = write_table(
         members.select("doc", "component", "count", "copies"), new_path(spark, "alike")
     )
-    sets = _gram_lists(source.join(members, "doc"))
+    sets = _gram_lists(marked(source, members, "doc").join(members, "doc"))
     checked = _compare(_in_blocks(sets, "component"), "doc long, links long, name long", _similar(threshold))
     checked = write_table(checked, new_path(spark, "similar"))
     classes = components(checked.select(F.col("doc").alias("a"), F.col("name").alias("b")))
