@@ -19,8 +19,8 @@ from slant.operators.labels import index_to_name
 from slant.operators.split import hash_split, test_rows, train_rows
 from slant.plans import sql_fragments as sq
 from slant.plans.workflow import workflow
-from slant.session import new_path, write_table
-from slant.sources.tables import read_table
+from slant.session import keyed_path, latest_path, new_path, write_table
+from slant.sources.tables import input_stamp, read_table
 
 SWEEP_RATIOS = (0.80, 0.85, 0.90)
 # Runs fitted at the same time; each fit caches its own copy of the training rows.
@@ -156,32 +156,45 @@ def _holdout_metrics(rows: DataFrame) -> DataFrame:
     return metrics.select(F.lit(train.count()).cast("long").alias("n_train"), "*")
 
 
-def run_experiment_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every configured run's split sizes and test scores; best F1 marked.
-
-    ``run_configs`` is a small configuration table read whole; each run is a
-    distributed fit.  The log is written to the workspace and returned from
-    there.
-    """
-    configs = read_table(spark, data_dir, "run_configs").collect()
-    def one(cfg) -> DataFrame:
+def _run_log(spark: SparkSession, data_dir: str, cfg) -> DataFrame:
+    """One configured run's row of the log, from an earlier session if the
+    configuration and the tables are the same."""
+    settings = sorted((k, v) for k, v in cfg.asDict().items() if k not in ("run_id", "note"))
+    key = (data_dir.rstrip("/"), *settings, *input_stamp(spark, data_dir))
+    path = latest_path(spark, "experiment_runs", key)
+    if path is None:
+        path = keyed_path(spark, "experiment_runs", key)
         wf, pred = _run_predictions(spark, data_dir, cfg)
         n = dict(wf.split_counts())
-        return _metrics(pred).select(
-            F.lit(cfg["run_id"]).cast("int").alias("run_id"),
-            F.lit(cfg["model"]).alias("model"),
-            F.lit(cfg["train_ratio"]).cast("double").alias("train_ratio"),
-            F.lit(cfg["weighted"]).cast("boolean").alias("weighted"),
-            F.lit(cfg["tuned"]).cast("boolean").alias("tuned"),
+        metrics = _metrics(pred).select(
             F.lit(n.get("train", 0)).cast("long").alias("n_train"),
             F.col("n_test"),
             "accuracy", "weighted_f1", "weighted_precision", "weighted_recall",
         )
+        write_table(metrics, path)
+    return spark.read.parquet(path).select(
+        F.lit(cfg["run_id"]).cast("int").alias("run_id"),
+        F.lit(cfg["model"]).alias("model"),
+        F.lit(cfg["train_ratio"]).cast("double").alias("train_ratio"),
+        F.lit(cfg["weighted"]).cast("boolean").alias("weighted"),
+        F.lit(cfg["tuned"]).cast("boolean").alias("tuned"),
+        "*",
+    )
 
-    # Independent runs are fitted concurrently (runs on the same split share
-    # that split's fitted stages and take turns on them).
+
+def run_experiment_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every configured run's split sizes and test scores; best F1 marked.
+
+    ``run_configs`` is a small configuration table read whole; each run is a
+    distributed fit.  Runs are kept, so a later suite fits only what is new.
+    The log is written to the workspace and returned from there.
+    """
+    configs = sorted(read_table(spark, data_dir, "run_configs").collect(), key=lambda c: c["run_id"])
+    # A tuning run fits two candidates at a time itself, so it goes alone; of
+    # the others two at a time do.  No more copies of the rows are cached.
+    rows = [_run_log(spark, data_dir, c) for c in configs if c["tuned"]]
     with ThreadPoolExecutor(max_workers=PARALLEL_RUNS) as pool:
-        rows = list(pool.map(one, sorted(configs, key=lambda c: c["run_id"])))
+        rows += pool.map(lambda c: _run_log(spark, data_dir, c), [c for c in configs if not c["tuned"]])
     log = _union(rows)
     best = Window.orderBy(F.desc("weighted_f1"), F.asc("run_id"))
     log = log.withColumn("is_best", F.row_number().over(best) == 1)

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 WORKSPACE_NAME = "slant"
+#: Raised when what jobs write changes, so that older outputs aren't found again.
+LAYOUT = 1
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -41,7 +43,8 @@ def new_path(spark: SparkSession, kind: str) -> str:
 
 
 def _keyed_folder(spark: SparkSession, kind: str, key: tuple) -> str:
-    return f"{workspace(spark)}/{kind}/{hashlib.sha256(repr(key).encode()).hexdigest()[:32]}"
+    digest = hashlib.sha256(repr((LAYOUT, *key)).encode()).hexdigest()
+    return f"{workspace(spark)}/{kind}/{digest[:32]}"
 
 
 def keyed_path(spark: SparkSession, kind: str, key: tuple) -> str:
@@ -59,7 +62,10 @@ def latest_path(spark: SparkSession, kind: str, key: tuple, last: str = "") -> s
     pattern = jvm.org.apache.hadoop.fs.Path(f"{_keyed_folder(spark, kind, key)}/*{done}")
     found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
     newest = max(found or [], key=lambda status: status.getModificationTime(), default=None)
-    return newest and newest.getPath().toString().removesuffix(done)
+    if newest is None:
+        return None
+    output = newest.getPath().toString().removesuffix(done)
+    return f"{_keyed_folder(spark, kind, key)}/{output.rsplit('/', 1)[1]}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from slant.operators.explain import term_contributions
 from slant.operators.split import time_cutoff
-from slant.plans import models, review
+from slant.plans import experiments, models, review
 from slant.session import new_path
-from slant.sources.schemas import INCOMING_ARTICLES_SCHEMA, NEWS_ARTICLES_SCHEMA
+from slant.sources.schemas import INCOMING_ARTICLES_SCHEMA, NEWS_ARTICLES_SCHEMA, RUN_CONFIGS_SCHEMA
 
 WORDS = {"left": "union strike wages", "right": "border order duty", "center": "budget council report"}
 
@@ -154,3 +154,17 @@ def test_later_sessions_find_the_saved_model(spark, known, monkeypatch):
     more = spark.createDataFrame([tuple(known[0].get(f) for f in NEWS_ARTICLES_SCHEMA.names)], NEWS_ARTICLES_SCHEMA)
     more.write.mode("append").parquet(f"{root}/news_articles.parquet")
     assert path and models.saved_model_path(spark, root) is None
+
+
+def test_known_runs_are_not_fitted_again(spark, known, monkeypatch):
+    root = folder(spark, known)
+    config = (1, "naive_bayes", 0.8, False, False, None, None, None, None, None, 42, 500, "leaning", "made up")
+    write = lambda rows, mode: spark.createDataFrame(rows, RUN_CONFIGS_SCHEMA).write.mode(mode).parquet(f"{root}/run_configs.parquet")
+    write([config], "errorifexists")
+    first = experiments.run_experiment_suite(spark, root).collect()
+    fitted, fit = [], experiments._run_predictions
+    monkeypatch.setattr(experiments, "_run_predictions", lambda *args: fitted.append(args[2].run_id) or fit(*args))
+    write([(2, *config[1:2], 0.9, *config[3:])], "append")
+    second = experiments.run_experiment_suite(spark, root).orderBy("run_id").collect()
+    assert fitted == [2] and second[0][:-1] == first[0][:-1] and len(second) == 2
+    assert sum(r.is_best for r in second) == 1
