@@ -1,7 +1,8 @@
 """Turn raw documents into packed training sequences.
 
 Each stage takes what its predecessor kept and is written out before the next
-one begins, so a stopped run loses one stage at most:
+one begins, so a stopped run loses one stage at most.  Documents may have
+further columns of any name, which all stages but the last keep:
 
 1. drop toxic documents,
 2. keep one document of each group of near copies,
@@ -29,26 +30,34 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The row with the smallest doc_id of each group of similar ones."""
     # Rows may share a doc_id, so each gets a number, which has to be written to last.
-    rows = write_table(docs.withColumn("_row", F.monotonically_increasing_id()), new_path(spark, "corpus"))
-    classes = ngram_join.similar_documents(rows.select("_row", "text"), key="_row").select("_row", "class_id")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    first = rows.select("_row", "doc_id").join(classes, "_row").groupBy("class_id").agg(F.min(order)["_row"].alias("_row"))
-    return rows.join(first, "_row", "left_semi").select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number"))
+    rows = write_table(rows, new_path(spark, "corpus"))
+    texts = rows.select("number", F.col("row.text").alias("text"))
+    classes = ngram_join.similar_documents(texts, key="number").select("number", "class_id")
+    doc_id = F.col("row.doc_id")
+    order = F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), "number")
+    held = rows.select("number", order.alias("order")).join(classes, "number")
+    first = held.groupBy("class_id").agg(F.min("order")["number"].alias("number"))
+    return rows.join(first, "number", "left_semi").select("row.*")
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without a passage close to an item of ``benchmark``."""
-    found = decontamination.benchmark_leaks(docs, read_table(spark, data_dir, "benchmark"))
-    return found.where(F.size("leaks") == 0).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    found = decontamination.benchmark_leaks(rows, read_table(spark, data_dir, "benchmark"))
+    return found.where(F.size("leaks") == 0).select("row.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with a mask in place of each secret."""
     spans = secret_scan.secret_spans(F.col("text"), secret_scan.fit(docs))
-    found = docs.withColumn("_spans", spans)
-    masked = found.withColumn("text", secret_scan.without_secrets(F.col("text"), F.col("_spans")))
-    length = F.when(F.size("_spans") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
-    return masked.withColumn("n_chars", length).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "text", spans.alias("spans"))
+    masked = secret_scan.without_secrets(F.col("text"), F.col("spans"))
+    # Named apart from the documents' columns, as the mask's expression looks at those.
+    rows = rows.select("row", masked.alias("masked"), (F.size("spans") > 0).alias("found"))
+    length = F.when(F.col("found"), F.length("masked").cast("long")).otherwise(F.col("row.n_chars"))
+    new = {"text": F.col("masked"), "n_chars": length}
+    return rows.select(*(new.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
