@@ -289,6 +289,29 @@ def test_top_products_of_repeated_queries(spark):
         assert out[out.query_id == i].sort_values("rank").vec_id.tolist() == best
 
 
+def test_top_products_of_far_groups_and_long_vectors(spark):
+    """Groups far apart, so that queries skip most of them, and scores that no double holds."""
+    draw = np.random.default_rng(5)
+    centres = draw.integers(-1000, 1000, (40, 6)) * 1_000_000
+    vectors = np.repeat(centres, 20, axis=0) + draw.integers(-9, 9, (800, 6))
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    odd = [(None, rows[0][1]), (900, None), (901, []), (902, [None, 1, 1, 1, 1, 1])]
+    table = spark.createDataFrame(rows + odd, "id long, vector array<long>")
+    out = knn_join.top_products(table.where("id % 20 = 0 or id > 800"), table, 5).toPandas()
+    assert set(out.query_id) == set(range(0, 800, 20))
+    for i in range(0, 800, 20):
+        score = vectors @ vectors[i]
+        best = [j for j in np.lexsort((np.arange(800), -score)) if j != i][:5]
+        held = out[out.query_id == i].sort_values("rank")
+        assert held.vec_id.tolist() == best and held.score.tolist() == score[best].tolist()
+
+
+def test_top_products_need_vectors_of_one_length(spark):
+    table = spark.createDataFrame([(1, [1, 2]), (2, [1, 2, 3])], "id long, vector array<long>")
+    with pytest.raises(ValueError, match="one length, not 2 to 3"):
+        knn_join.top_products(table, table, 1)
+
+
 def test_surrogates_are_distinct_and_agree(spark):
     # All people and numbers here are made up for the test.
     text = "a.b@mail1.example.com A.B@mail1.example.com +1 (555) 555-0101 Mr. Vole, Dr. Ann Vole 10.1.2.3 4111111111111111"
