@@ -107,10 +107,9 @@ def incoming_arrivals_per_hour(
     rows arrive."""
     ledger = ledger or new_path(spark, "arrivals_ledger")
     checkpoint = checkpoint or new_path(spark, "checkpoints")
-    per_delivery = inc.hourly_arrivals(_incoming_stream(spark, data_dir, max_files_per_trigger))
-    drain(to_ledger(per_delivery, ledger, checkpoint))
+    drain(to_ledger(inc.hourly_arrivals(_incoming_stream(spark, data_dir, max_files_per_trigger)), ledger, checkpoint))
     empty = inc.hourly_arrivals(read_table(spark, data_dir, "incoming_articles").limit(0))
-    return inc.roll_up_hours(ledger_latest(spark, ledger, ["w", *inc.DELIVERY_KEY], empty))
+    return ledger_latest(spark, ledger, ["window_start", "window_end"], empty)
 
 
 def late_arrival_report(

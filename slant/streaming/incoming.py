@@ -42,26 +42,20 @@ def score_deliveries(deliveries: DataFrame, model: PipelineModel, labels: list[s
 
 
 def hourly_arrivals(deliveries: DataFrame) -> DataFrame:
-    """Per delivery and one-hour window of ``ingested_at``: copies received.
+    """Rows and distinct deliveries per one-hour window of ``ingested_at``.
 
-    Update mode re-emits a delivery's count when a copy arrives later; the
-    window totals are these counts rolled up (see :func:`roll_up_hours`).
+    Every row adds to the first total and the first copy of a delivery to the
+    second, so a stream keeps two numbers per hour and the delivery keys, and
+    re-emits an hour's totals when a late row arrives.
     """
-    return deliveries.groupBy(F.window("ingested_at", "1 hour").alias("w"), *DELIVERY_KEY).agg(
-        F.count(F.lit(1)).alias("copies")
+    keys = deliveries.select(*DELIVERY_KEY)
+    rows = keys.select("ingested_at", F.lit(1).alias("n_rows"), F.lit(0).alias("deliveries"))
+    firsts = distinct_deliveries(keys).select("ingested_at", F.lit(0).alias("n_rows"), F.lit(1).alias("deliveries"))
+    totals = rows.unionAll(firsts).groupBy(F.window("ingested_at", "1 hour").alias("w")).agg(
+        F.sum("n_rows").alias("n_rows"), F.sum("deliveries").alias("deliveries")
     )
-
-
-def roll_up_hours(per_delivery: DataFrame) -> DataFrame:
-    """Rows and distinct deliveries per hourly window from per-delivery copy counts."""
-    return per_delivery.groupBy("w").agg(
-        F.sum("copies").cast("long").alias("n_rows"),
-        F.count(F.lit(1)).alias("deliveries"),
-    ).select(
-        F.col("w.start").alias("window_start"),
-        F.col("w.end").alias("window_end"),
-        "n_rows",
-        "deliveries",
+    return totals.select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n_rows", "deliveries"
     )
 
 
