@@ -34,7 +34,7 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         d = tempfile.mkdtemp(prefix="slant-test-")
-        session.conf.set("spark.checkpoint.dir", d)
+        session.sparkContext.setCheckpointDir(d)
     yield session
 
 
