@@ -5,7 +5,8 @@ embedded quotes, and keeps leading and trailing spaces (Spark's writer
 trims them unless told not to).  Timestamps are written as ISO 8601 with
 microseconds and an offset, so the instant survives.  Reading uses
 ``multiLine``: a quoted field may span lines.  A multiline CSV file cannot
-be split, so write several part files to read them back in parallel.
+be split: one task reads all of it.  Exports are therefore cut into files of
+``ROWS_PER_FILE`` rows, so that a larger table gives more files, not longer ones.
 
 The format cannot tell an empty string from a missing value: both come
 back as NULL.
@@ -20,17 +21,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+#: Some 10 to 40 MB of articles.
+ROWS_PER_FILE = 2000
 
 _COMMON = {"header": "true", "quote": '"', "escape": '"', "timestampFormat": TIMESTAMP_FORMAT}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a headed, quoted CSV folder (one part file per partition)."""
+    """Write ``df`` as a headed, quoted CSV folder of files of at most ``ROWS_PER_FILE`` rows."""
     (
         df.write.mode("errorifexists")
         .options(**_COMMON)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
+        .option("maxRecordsPerFile", ROWS_PER_FILE)
         .csv(path)
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from slant.plans import audit, ingest, models
 from slant.session import new_path
-from slant.sources.csv import read_csv, write_csv
+from slant.sources.csv import ROWS_PER_FILE, read_csv, write_csv
 from slant.sources.tables import read_table
 
 
@@ -29,6 +29,19 @@ def test_csv_edge_rows_round_trip(spark, scratch):
     assert back == {r[0]: (r[1], r[2]) for r in rows}
 
 
+def test_csv_export_gives_more_files_for_more_rows(spark, scratch):
+    n = 2 * ROWS_PER_FILE + 1
+    rows = spark.range(1, n + 1, numPartitions=1).select(
+        "id", F.when(F.col("id") == n, F.lit("text")).otherwise(F.lit("7")).alias("a")
+    )
+    path = os.path.join(scratch, "long_csv")
+    write_csv(rows, path)
+    files = read_csv(spark, path, rows.schema).groupBy(F.input_file_name()).count()
+    assert sorted(r["count"] for r in files.collect()) == [1, ROWS_PER_FILE, ROWS_PER_FILE]
+    # Every file counts when types are inferred: only the last one holds text.
+    assert [f.dataType.simpleString() for f in read_csv(spark, path).schema.fields] == ["int", "string"]
+
+
 def test_csv_roundtrip_keeps_rows(spark, odd):
     news = read_table(spark, odd, "news_articles")
     back = ingest.csv_ingest_roundtrip(spark, odd)
