@@ -23,8 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from slant.llm.marks import marked
 from slant.llm.textbytes import mix, plain_text, shingles, text_slices, words
-from slant.session import new_path, write_table
+from slant.session import Scratch
 
 GRAM = 5
 #: Least words of a passage, and the least share of its grams that agree.
@@ -168,30 +169,32 @@ def _finer_windows(texts: DataFrame, common: DataFrame, least: int) -> DataFrame
                 )
 
     lists = common.groupBy("doc").agg(F.collect_list(F.struct("centre", "begin", "end")).alias("windows"))
+    texts = marked(texts, common, "doc").dropDuplicates(["doc"])
     return texts.join(lists, "doc").select("doc", "text", "windows").mapInArrow(each, _WINDOW)
 
 
-def _shared(windows: DataFrame) -> DataFrame:
+def _shared(windows: DataFrame, scratch: Scratch) -> DataFrame:
     """The windows whose signature several documents have, with the first of
     these and whether more than two windows have it."""
-    path = lambda: new_path(windows.sparkSession, "windows")
+    windows = scratch.write(windows)
     # Few signatures occur in several documents; only their windows go on.
     several = windows.groupBy("signature").agg(
         F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"), (F.count("*") > 2).alias("common")
     )
     # As a table of its own: Spark splits a frequent signature only where both sides are plain reads.
-    several = write_table(several.where("first_doc < last_doc").drop("last_doc"), path())
-    return write_table(windows.join(several, "signature"), path())
+    several = scratch.write(several.where("first_doc < last_doc").drop("last_doc"))
+    shared = scratch.write(marked(windows, several, "signature").join(several, "signature"))
+    scratch.drop(windows, several)
+    return shared
 
 
-def _links(shared: DataFrame, least: int) -> DataFrame:
+def _links(shared: DataFrame, least: int, scratch: Scratch) -> DataFrame:
     """(doc, first_doc, ahead, begin, end): where windows overlap with that of
     the first document by ``least`` grams, and how far ahead of it they are."""
     firsts = shared.where("doc = first_doc").groupBy("signature").agg(
         F.min(F.struct("centre", "begin", "end")).alias("first")
     )
-    firsts = write_table(firsts, new_path(shared.sparkSession, "windows"))
-    shared = shared.where("doc != first_doc").join(firsts, "signature")
+    shared = shared.where("doc != first_doc").join(scratch.write(firsts), "signature")
     low = F.greatest(F.col("begin") - F.col("centre"), F.col("first.begin") - F.col("first.centre"))
     high = F.least(F.col("end") - F.col("centre"), F.col("first.end") - F.col("first.centre"))
     return shared.where(high - low >= least).select(
@@ -226,6 +229,7 @@ def _stretches(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     some = F.pmod(F.xxhash64(*place), 1 + F.floor(F.col("count") / 1000))
     wanted = wanted.join(wanted.groupBy("doc").count(), "doc").withColumn("some", some)
     lists = wanted.groupBy("doc", "some").agg(F.collect_list(F.struct(*place)).alias("stretches"))
+    texts = marked(texts, wanted, "doc").dropDuplicates(["doc"])
     rows = texts.join(lists, "doc").select("doc", "text", "stretches")
     return rows.mapInArrow(each, "doc long, begin int, end int, first_doc long, ahead int, most int, grams array<int>")
 
@@ -305,16 +309,15 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     gives a row for each, not for each two.  Places count words.
     Null texts count as empty; rows that repeat a doc_id count as one document.
     """
-    spark = docs.sparkSession
+    scratch = Scratch(docs.sparkSession, "windows")
     least = least_words - GRAM + 1
     slack = int((1 - THRESHOLD) * least)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc"), plain_text(F.col("text")).alias("text"))
-    shared = _shared(write_table(_windows(texts, least), new_path(spark, "windows")))
-    finer = _finer_windows(texts.dropDuplicates(["doc"]), shared.where("common"), least)
-    finer = _shared(write_table(finer, new_path(spark, "windows")))
+    shared = _shared(_windows(texts, least), scratch)
+    finer = _shared(_finer_windows(texts, shared.where("common"), least), scratch)
     # All that two texts share at neighbouring distances is compared at once:
     # each word inserted or removed changes the distance.
-    links = _links(shared, least).unionAll(_links(finer, least)).groupBy("doc", "first_doc", "ahead").agg(
+    links = _links(shared, least, scratch).unionAll(_links(finer, least, scratch)).groupBy("doc", "first_doc", "ahead").agg(
         F.min("begin").alias("begin"), F.max("end").alias("end")
     )
     by_distance = Window.partitionBy("doc", "first_doc").orderBy("ahead")
@@ -326,14 +329,15 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
         F.min("ahead").alias("ahead"),
         F.max("ahead").alias("most"),
     )
-    links = write_table(links.select("doc", "begin", "end", "first_doc", "ahead", "most"), new_path(spark, "windows"))
+    links = scratch.write(links.select("doc", "begin", "end", "first_doc", "ahead", "most"))
+    scratch.drop_others(links)
     in_first = [
         F.greatest(F.col("begin") - F.col("most") - slack, F.lit(0)).alias("first_begin"),
         (F.col("end") - F.col("ahead") + slack).alias("first_end"),
     ]
     none = [F.lit(None).cast(kind) for kind in ("long", "int", "int")]
     firsts = links.select("first_doc", *in_first).distinct().select("*", *none)
-    cut = write_table(_stretches(texts.dropDuplicates(["doc"]), links.unionAll(firsts)), new_path(spark, "windows"))
+    cut = scratch.write(_stretches(texts, links.unionAll(firsts)))
     first = cut.where("first_doc is null").select(*(F.col(c).alias(f"first_{c}") for c in ("doc", "begin", "end", "grams")))
 
     @F.arrow_udf("array<struct<begin:int,end:int,first:int>>")

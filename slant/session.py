@@ -93,6 +93,55 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Whether Spark removes the shuffle files of a query as soon as it ends.
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+class Scratch:
+    """Tables between the steps of one job, each dropped when no step needs it.
+
+    Only folders that the same object wrote are ever removed.
+    """
+
+    def __init__(self, spark: SparkSession, kind: str):
+        self._spark, self._kind = spark, kind
+        self._written: list[tuple[DataFrame, str]] = []
+
+    def write(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` to a folder of its own and read it back.
+
+        ``df`` runs this once only, so its shuffle files go at once; else they
+        would stay until the driver happens to collect its garbage.
+        """
+        conf, path = self._spark.conf, new_path(self._spark, self._kind)
+        before = conf.get(_SHUFFLE_CLEANUP, None)
+        conf.set(_SHUFFLE_CLEANUP, "true")
+        try:
+            table = write_table(df, path)
+        finally:
+            if before is None:
+                conf.unset(_SHUFFLE_CLEANUP)
+            else:
+                conf.set(_SHUFFLE_CLEANUP, before)
+        self._written.append((table, path))
+        return table
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Remove ``tables``; nothing that is still to run may read them."""
+        self._keep([(t, path) for t, path in self._written if all(t is not x for x in tables)])
+
+    def drop_others(self, *tables: DataFrame) -> None:
+        """Remove all that was written but ``tables``."""
+        self._keep([(t, path) for t, path in self._written if any(t is x for x in tables)])
+
+    def _keep(self, kept: list[tuple[DataFrame, str]]) -> None:
+        context = self._spark.sparkContext
+        for path in {path for _, path in self._written} - {path for _, path in kept}:
+            folder = context._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+        self._written = kept
+
+
 def literal_rows(spark: SparkSession, rows: list[tuple], schema: T.StructType) -> DataFrame:
     """A small DataFrame of driver-known values (a schema report, a class
     dictionary), built from literals inside the JVM rather than by shipping

@@ -6,6 +6,7 @@ import itertools
 import random
 import zlib
 from glob import glob
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from slant.llm import (
 )
 from slant.llm.textbytes import text_buffer
 from slant.llm.tokens import TextEncoder, default_tokenizer
-from slant.session import new_path, write_table
+from slant.session import new_path, workspace, write_table
 
 DOC = "doc_id long, text string"
 
@@ -222,6 +223,17 @@ def test_passages_that_repeat(spark):
     ]
 
 
+def test_passages_drop_what_no_step_needs(spark):
+    folder = Path(workspace(spark).removeprefix("file:"), "windows")
+    before = set(folder.glob("*"))
+    shared = sentence(50, 60)
+    rows = [(i, " ".join(sentence(100 + i, 20) + shared)) for i in range(1, 6)]
+    out = passages.repeated_passages(spark.createDataFrame(rows, DOC))
+    left = [spark.read.parquet(str(path)).columns for path in set(folder.glob("*")) - before]
+    assert left and not any("signature" in columns for columns in left)
+    assert out.count() == 4
+
+
 def test_passages_with_an_inserted_word(spark):
     shared, long = sentence(50, 60), sentence(51, 400)
     often = [w for i in range(0, 400, 40) for w in [*long[i : i + 40], f"new{i}"]]
