@@ -183,7 +183,7 @@ def _shared(windows: DataFrame, scratch: Scratch) -> DataFrame:
     )
     # As a table of its own: Spark splits a frequent signature only where both sides are plain reads.
     several = scratch.write(several.where("first_doc < last_doc").drop("last_doc"))
-    shared = scratch.write(marked(windows, several, "signature").join(several, "signature"))
+    shared = scratch.write(windows.join(several, "signature"))
     scratch.drop(windows, several)
     return shared
 
@@ -234,13 +234,16 @@ def _stretches(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.mapInArrow(each, "doc long, begin int, end int, first_doc long, ahead int, most int, grams array<int>")
 
 
-def _places(x: np.ndarray, y: np.ndarray, shift: int) -> np.ndarray:
+def _places(x: np.ndarray, y: np.ndarray, shift: int, least: float) -> np.ndarray | None:
     """Where each gram of ``x`` is in ``y``, or -1: ``shift`` places on if it is
-    there, else nearest to where the last gram that ``y`` holds once leads."""
+    there, else nearest to where the last gram that ``y`` holds once leads.
+    None if ``y`` holds fewer than ``least`` of them."""
     here = np.arange(x.size)
     order = np.argsort(y, kind="stable")
     line = y[order]
     left, right = np.searchsorted(line, x), np.searchsorted(line, x, side="right")
+    if np.count_nonzero(right > left) < least:
+        return None
     once = np.flatnonzero(right - left == 1)
     ahead = np.append(order[left[once]] - once, shift)
     wanted = np.clip(here + ahead[np.searchsorted(once, here, side="right") - 1], 0, y.size)
@@ -262,9 +265,11 @@ def agreeing(x: np.ndarray, y: np.ndarray, shift: int, least: int) -> list[tuple
     """
     if min(x.size, y.size) < THRESHOLD * least or x.size < least:
         return []
-    if np.isin(x, y).sum() < THRESHOLD * least:
+    if 0 <= shift <= y.size - x.size and (y[shift : shift + x.size] == x).all():
+        return [(0, x.size, shift)]
+    place = _places(x, y, shift, THRESHOLD * least)
+    if place is None:
         return []
-    place = _places(x, y, shift)
     held = np.flatnonzero(place >= 0)
     starts = np.arange(x.size - least + 1)
     a, b = np.searchsorted(held, starts), np.searchsorted(held, starts + least)
