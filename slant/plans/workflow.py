@@ -194,9 +194,11 @@ class ArticleWorkflow:
     # -- learned from training rows only ------------------------------------
     @_shared
     def class_weights(self) -> DataFrame:
-        """Training rows and weight of each class, counted once from the split
-        rows; no text is tokenized for them."""
-        counted = weights.class_weights(split.train_rows(self.split), self.label)
+        """Training rows and weight of each class, counted once; from the hashed
+        table if it is there, which spares reading the texts.  No text is
+        tokenized for them."""
+        rows = self.hashed if "_hashed_path" in self.__dict__ else self.split
+        counted = weights.class_weights(split.train_rows(rows), self.label)
         return literal_rows(self.spark, [tuple(r) for r in counted.collect()], counted.schema)
 
     @_shared
